@@ -167,12 +167,28 @@ def _per_table(tables: Mapping[str, DataFrame], build) -> DataFrame:
     return out
 
 
-def distinct_estimate(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per column: approx_distinct (HyperLogLog++, non-NULL values compared
-    exactly in the column's type) and the exact n_rows. One scan per table."""
+def _sketchable(c: str, dt: T.DataType) -> Column:
+    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return F.col(c)
+    if isinstance(dt, (T.ByteType, T.ShortType, T.BooleanType)):
+        return F.col(c).cast("int")
+    # Text forms of times, dates and decimals are exact and injective.
+    return F.col(c).cast("string")
+
+
+def distinct_estimate(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """Per column: approx_distinct of non-NULL values and the exact n_rows.
+
+    One scan per table. Each column feeds a DataSketches HLL sketch with
+    2^lg_config_k buckets (relative standard error about 0.8% at 14), a
+    fixed-size binary buffer merged map-side, so the shuffle is a few
+    kilobytes per column and task. Small cardinalities are counted exactly.
+    """
     def build(name: str, df: DataFrame) -> DataFrame:
         aggs = [F.count("*").alias("__n")] + [
-            F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f.name, f.dataType),
+                                                   lg_config_k)).alias(f.name)
+            for f in df.schema.fields]
         wide = df.agg(*aggs)
         return (wide.unpivot(["__n"], df.columns, "column_name", "approx_distinct")
                 .select(F.lit(name).alias("table_name"), "column_name",
@@ -258,3 +274,52 @@ def suggest_code(email_hits: Column, phone_hits: Column) -> Column:
     """NULL without hits, else 1 when e-mail hits are at least phone hits, else 2."""
     return (F.when((email_hits == 0) & (phone_hits == 0), F.lit(None).cast("int"))
             .when(email_hits >= phone_hits, F.lit(1)).otherwise(F.lit(2)))
+
+
+def email_share_sample(spark: SparkSession, tables: Mapping[str, DataFrame],
+                       target: int = 12000, seed: int = 17) -> DataFrame:
+    """Estimated share of non-NULL values holding an e-mail address, per string
+    column, from a uniform Bernoulli sample of rows.
+
+    About ``target`` non-NULL values per column keep the absolute error under
+    one percentage point with 95% probability (1.96 * 0.5 / sqrt(n) <= 0.01
+    for n >= 9604). The first sample is sized from the table's row count; a
+    column that comes back with too few non-NULL values (mostly NULL) is
+    sampled again at a fraction scaled to its fill rate. Small tables are read
+    whole, so their share is exact.
+    """
+    out = []
+    for name, df in tables.items():
+        cols = string_columns(df)
+        if not cols:
+            continue
+        n = df.count()
+        frac = 1.0 if n == 0 else min(1.0, 1.5 * target / n)
+        first = _sample_shares(df, name, cols, frac, seed)
+        rows = first.collect()
+        short = {r.column_name: r.sampled for r in rows
+                 if frac < 1.0 and r.sampled < target}
+        keep = [r for r in rows if r.column_name not in short]
+        out.extend(tuple(r) for r in keep)
+        for c, got in short.items():
+            fill = max(got, 1) / (frac * n)
+            f2 = min(1.0, 1.5 * target / max(fill * n, 1.0))
+            out.extend(tuple(r) for r in _sample_shares(df, name, [c], f2, seed + 1).collect())
+    schema = T.StructType([T.StructField("table_name", T.StringType()),
+                           T.StructField("column_name", T.StringType()),
+                           T.StructField("est_share", T.DoubleType()),
+                           T.StructField("sampled", T.LongType())])
+    return spark.createDataFrame(out, schema)
+
+
+def _sample_shares(df: DataFrame, name: str, cols: list[str], frac: float,
+                   seed: int) -> DataFrame:
+    s = df.select(cols) if frac >= 1.0 else df.select(cols).sample(False, frac, seed)
+    wide = s.agg(*[F.struct(F.count(c).alias("n"),
+                            F.count_if(F.col(c).rlike(EMAIL_PATTERN)).alias("h")).alias(c)
+                   for c in cols])
+    return (wide.unpivot([], cols, "column_name", "x")
+            .select(F.lit(name).alias("table_name"), "column_name",
+                    F.when(F.col("x.n") > 0, F.col("x.h") / F.col("x.n"))
+                    .otherwise(F.lit(0.0)).alias("est_share"),
+                    F.col("x.n").cast("bigint").alias("sampled")))
