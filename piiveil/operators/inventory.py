@@ -92,8 +92,9 @@ def current_labels(columns: DataFrame, inventory: DataFrame, answers: DataFrame)
     Tables with an inventory entry take the entry's codes (vanished tables
     included); other database tables take each column's deciding answer.
     """
+    codes = F.when(F.size("pii") == 0, F.array(F.lit(0))).otherwise(F.col("pii"))
     from_inventory = (flatten_inventory(inventory)
-                      .select("table_name", "column_name", F.explode("pii").alias("pii_code"))
+                      .select("table_name", "column_name", F.explode(codes).alias("pii_code"))
                       .where(F.col("table_name").isNotNull()))
     entry_names = (inventory.select(F.col("name").alias("table_name"))
                    .where(F.col("table_name").isNotNull()).distinct())
