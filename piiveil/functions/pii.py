@@ -39,6 +39,12 @@ def as_text(c: str | Column) -> Column:
     return col_(c).cast("string")
 
 
+def normalized(c: str | Column) -> Column:
+    """Trimmed of leading and trailing spaces and lower-cased; plain equality
+    on this form is how masking rules and erasure matching compare e-mails."""
+    return F.lower(F.trim(col_(c)))
+
+
 def identity(c: str | Column) -> Column:
     """E-mail identity: trimmed of leading and trailing spaces, lower-cased;
     NULL for NULL and for an empty result."""

@@ -1,5 +1,5 @@
 WITH req AS (
-  SELECT request_id, scope, nullif(lower(trim(subject_email)), '') AS s
+  SELECT request_id, scope, lower(trim(subject_email)) AS s
   FROM erasure_requests WHERE status = 'open')
 SELECT DISTINCT r.request_id, 'property_contacts' AS table_name, c.contact_id AS row_id
 FROM req r JOIN property_contacts c ON lower(trim(c.email)) = r.s

@@ -3,5 +3,4 @@ FROM login_events l
 JOIN erasure_requests r
   ON lower(trim(l.login_name)) = lower(trim(r.subject_email))
 WHERE r.status = 'open' AND r.scope IN ('logins', 'all')
-  AND lower(trim(r.subject_email)) <> ''
   AND l.event_time >= r.received_at

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piiveil.functions.pii import identity
+from piiveil.functions.pii import identity, normalized
 
 # Where each scope's personal data lives: (table, row id, identity column).
 SCOPE_TARGETS = {
@@ -41,18 +41,21 @@ def open_requests(requests: DataFrame, scopes: tuple[str, ...] | None = None) ->
     return requests.where(cond)
 
 
-def subjects(requests: DataFrame) -> DataFrame:
-    """request_id with its subject identity, requests without one dropped."""
-    return (requests.select("request_id", "scope", "received_at",
-                            identity("subject_email").alias("subject"))
+def subjects(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """request_id with its subject identity; requests without one dropped.
+
+    ``keep_empty`` keeps subjects that are empty after trimming, for matching
+    by plain equality of the normalised forms (as masking rules do)."""
+    norm = normalized("subject_email") if keep_empty else identity("subject_email")
+    return (requests.select("request_id", "scope", "received_at", norm.alias("subject"))
             .where(F.col("subject").isNotNull()))
 
 
 def logins_after_request(logins: DataFrame, requests: DataFrame) -> DataFrame:
     """Every login row by a subject at or after their open logins request."""
-    req = subjects(open_requests(requests, ("logins", "all")))
+    req = subjects(open_requests(requests, ("logins", "all")), keep_empty=True)
     lg = logins.select("event_id", "property_id", "event_time",
-                       identity("login_name").alias("subject"))
+                       normalized("login_name").alias("subject"))
     return (lg.join(req, "subject")
             .where(F.col("event_time") >= F.col("received_at"))
             .select("request_id", "event_id", "property_id", "event_time"))
@@ -89,9 +92,10 @@ def audit_trail(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     through its scope on the unmasked tables."""
     parts = []
     for scope, (table, row_id, col) in SCOPE_TARGETS.items():
-        req = subjects(open_requests(requests, (scope, "all"))).select("request_id", "subject")
+        req = subjects(open_requests(requests, (scope, "all")), keep_empty=True).select(
+            "request_id", "subject")
         rows = tables[table].select(F.col(row_id).alias("row_id"),
-                                    identity(col).alias("subject"))
+                                    normalized(col).alias("subject"))
         parts.append(rows.join(req, "subject")
                      .select("request_id", F.lit(table).alias("table_name"), "row_id"))
     return reduce(lambda a, b: a.unionByName(b), parts).distinct()
@@ -118,8 +122,9 @@ def _residual_hits(requests: DataFrame, masked: dict[str, DataFrame]) -> DataFra
     identity of an open request whose scope covers the column."""
     parts = []
     for table, col, scopes in CHECKED_COLUMNS:
-        req = (subjects(open_requests(requests, scopes)).select("subject").distinct())
-        vals = masked[table].select(identity(col).alias("subject"))
+        req = (subjects(open_requests(requests, scopes), keep_empty=True)
+               .select("subject").distinct())
+        vals = masked[table].select(normalized(col).alias("subject"))
         parts.append(vals.join(req, "subject")
                      .groupBy("subject").agg(F.count("*").alias("n"))
                      .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),

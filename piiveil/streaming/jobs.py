@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piiveil.functions.pii import EMAIL_PATTERN, PHONE_PATTERN, identity, login_token
+from piiveil.functions.pii import EMAIL_PATTERN, PHONE_PATTERN, login_token, normalized
 from piiveil.operators.erasure import open_requests, subjects
 from piiveil.operators.quality import earliest_delivery
 from piiveil.session import new_run_dir
@@ -94,7 +94,7 @@ def mask_contacts(contacts: DataFrame, subject_ids: DataFrame) -> DataFrame:
     """Contacts whose e-mail identity is one of ``subject_ids.subject`` get
     full_name 'REDACTED', email NULL and phone NULL."""
     hits = subject_ids.select("subject").distinct().withColumn("hit", F.lit(True))
-    j = contacts.join(hits, identity("email") == hits["subject"], "left")
+    j = contacts.join(hits, normalized("email") == hits["subject"], "left")
     hit = F.col("hit").isNotNull()
     repl = {"full_name": F.lit("REDACTED"), "email": F.lit(None).cast("string"),
             "phone": F.lit(None).cast("string")}
@@ -123,7 +123,8 @@ def erasure_stream_contacts_mask(spark: SparkSession, root: str,
         if versions.is_committed(batch_id):
             return
         if not subj_sink.is_committed(batch_id):
-            new = subjects(open_requests(batch, ("contacts", "all"))).select("subject")
+            new = subjects(open_requests(batch, ("contacts", "all")), keep_empty=True).select(
+                "subject")
             subj_sink.write(new.distinct(), batch_id)
         everyone = subj_sink.read_all(subj_schema, upto=batch_id)
         versions.write(mask_contacts(contacts, everyone), batch_id)
@@ -146,11 +147,11 @@ def login_after_erasure_stream_alerts(spark: SparkSession, root: str,
     state in the checkpoint, into an exactly-once file sink."""
     out = _run_dir(spark, "stream-alerts", out_dir)
     req = subjects(open_requests(read_table(spark, root, "erasure_requests"),
-                                 ("logins", "all"))).select("request_id", "subject",
-                                                            "received_at")
+                                 ("logins", "all")), keep_empty=True).select(
+        "request_id", "subject", "received_at")
     s = read_stream(spark, root, "login_events", LOGIN_EVENTS, max_files)
     logins = s.select("event_id", "property_id", "event_time",
-                      identity("login_name").alias("subject"))
+                      normalized("login_name").alias("subject"))
     alerts = (logins.join(req, "subject")
               .where(F.col("event_time") >= F.col("received_at"))
               .select("request_id", "event_id", "property_id", "event_time")
