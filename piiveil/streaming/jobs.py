@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from piiveil.functions.pii import EMAIL_PATTERN, PHONE_PATTERN, login_token, normalized
 from piiveil.operators.erasure import open_requests, subjects
-from piiveil.operators.quality import earliest_delivery
 from piiveil.session import new_run_dir
 from piiveil.sources.database import read_table
 from piiveil.sources.schemas import ERASURE_REQUESTS, GUEST_REVIEWS, LOGIN_EVENTS, \
@@ -42,25 +42,36 @@ def login_events_stream_dedupe(spark: SparkSession, root: str, out_dir: str | No
                                max_files: int | None = None) -> DataFrame:
     """Emit each login event once: its earliest delivery.
 
-    Per micro-batch: keep the earliest delivery of each event in the batch,
-    drop events already emitted by committed batches (an anti join on
-    event_id), then commit. Deliveries arrive in ingestion order, so the first
-    batch that sees an event also sees its earliest delivery; there is no
-    watermark, so a copy arriving any time later is still recognised.
+    A streaming aggregation keeps, per event_id, the delivery with the
+    smallest ingested_at (``min`` over a struct led by ingested_at) in the
+    checkpointed state store (RocksDB), so each micro-batch costs in proportion
+    to its own rows, however long the history. There is no watermark: a copy
+    arriving any time later is still recognised. In update mode each batch
+    commits the events it touched with their current earliest delivery; the
+    result keeps, per event, the row of its latest committed batch, which is
+    the earliest delivery over the whole stream whatever the arrival order.
     """
     out = _run_dir(spark, "stream-dedupe", out_dir)
     sink = BatchSink(spark, f"{out}/sink")
+    cols = [f.name for f in LOGIN_EVENTS.fields]
+    others = [c for c in cols if c not in ("event_id", "ingested_at")]
+    s = read_stream(spark, root, "login_events", LOGIN_EVENTS, max_files)
+    best = (s.groupBy("event_id")
+            .agg(F.min(F.struct("ingested_at", *others)).alias("b")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if sink.is_committed(batch_id):
-            return
-        seen = sink.read_all(LOGIN_EVENTS, upto=batch_id - 1).select("event_id")
-        fresh = earliest_delivery(batch).join(seen, "event_id", "left_anti")
-        sink.write(fresh, batch_id)
+        if not sink.is_committed(batch_id):
+            rows = batch.select(*[F.col("event_id") if c == "event_id" else F.col(f"b.{c}")
+                                  for c in cols], F.lit(batch_id).cast("bigint").alias("_batch"))
+            sink.write(rows, batch_id)
 
-    s = read_stream(spark, root, "login_events", LOGIN_EVENTS, max_files)
-    run_batches(s, handle, f"{out}/checkpoint").awaitTermination()
-    return sink.read_all(LOGIN_EVENTS)
+    run_batches(best, handle, f"{out}/checkpoint", output_mode="update").awaitTermination()
+    stored = sink.read_all(T.StructType(LOGIN_EVENTS.fields
+                                        + [T.StructField("_batch", T.LongType())]))
+    latest = stored.groupBy("event_id").agg(
+        F.max_by(F.struct(*[c for c in cols if c != "event_id"]), "_batch").alias("r"))
+    return latest.select(*[F.col("event_id") if c == "event_id" else F.col(f"r.{c}")
+                           for c in cols])
 
 
 def review_pii_stream_monitor(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -85,9 +96,11 @@ def review_pii_stream_monitor(spark: SparkSession, root: str, out_dir: str | Non
             sink.write(batch, batch_id)
 
     run_batches(agg, handle, f"{out}/checkpoint", output_mode="complete").awaitTermination()
-    schema = "day date, language string, n_reviews bigint, n_email bigint, n_phone bigint"
-    from pyspark.sql.types import _parse_datatype_string
-    return sink.read_latest(_parse_datatype_string(schema))
+    schema = T.StructType([T.StructField("day", T.DateType()),
+                           T.StructField("language", T.StringType()),
+                           *[T.StructField(c, T.LongType()) for c in
+                             ("n_reviews", "n_email", "n_phone")]])
+    return sink.read_latest(schema)
 
 
 def mask_contacts(contacts: DataFrame, subject_ids: DataFrame) -> DataFrame:
@@ -116,8 +129,7 @@ def erasure_stream_contacts_mask(spark: SparkSession, root: str,
     subj_sink = BatchSink(spark, f"{out}/subjects")
     versions = BatchSink(spark, f"{out}/versions")
     contacts = read_table(spark, root, "property_contacts")
-    from pyspark.sql.types import StructType, StructField, StringType
-    subj_schema = StructType([StructField("subject", StringType())])
+    subj_schema = T.StructType([T.StructField("subject", T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if versions.is_committed(batch_id):

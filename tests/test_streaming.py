@@ -133,3 +133,10 @@ def test_contacts_mask_any_order_equals_plan(spark, sf001, tmp_path, reverse):
     show(hidden)
     got = rows(streams.erasure_stream_contacts_mask(spark, root, out_dir=out, max_files=1))
     assert got == rows(masking.masking_plan_contacts(spark, sf001))
+
+
+def test_dedupe_keeps_earliest_even_out_of_order(spark, sf001, tmp_path):
+    root, _ = make_root(tmp_path, sf001, "login_events", parts=5, reverse=True)
+    got = rows(streams.login_events_stream_dedupe(spark, root, out_dir=str(tmp_path / "o"),
+                                                  max_files=1))
+    assert got == rows(quality.login_events_dedupe(spark, sf001))
