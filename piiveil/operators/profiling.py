@@ -323,3 +323,14 @@ def _sample_shares(df: DataFrame, name: str, cols: list[str], frac: float,
                     F.when(F.col("x.n") > 0, F.col("x.h") / F.col("x.n"))
                     .otherwise(F.lit(0.0)).alias("est_share"),
                     F.col("x.n").cast("bigint").alias("sampled")))
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """All distinct values of one column in its own type, NULL included."""
+    return df.select(F.col(column).alias("value")).distinct()
+
+
+def column_samples(df: DataFrame, column: str, n: int = 5) -> DataFrame:
+    """The n smallest distinct values of one column in its own type, NULL
+    first; planned as a top-k (TakeOrderedAndProject) after the distinct."""
+    return distinct_values(df, column).orderBy(F.col("value").asc_nulls_first()).limit(n)

@@ -57,3 +57,29 @@ def load_database(spark: SparkSession, root: str,
 
 def database_only(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {n: tables[n] for n in DATABASE_TABLES if n in tables}
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A table of a relational database through Spark's JDBC source.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries that run in parallel; filters and column
+    selections on the result are pushed into the database's queries.
+    """
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=dict(properties))
+    return spark.read.jdbc(url, table, properties=dict(properties))
+
+
+def jdbc_base_tables(spark: SparkSession, url: str, catalog: str,
+                     properties: Mapping[str, str]) -> DataFrame:
+    """``(table_schema, table_name)`` of the base tables (no views) of a
+    database, from its information schema."""
+    q = ("(SELECT TABLE_SCHEMA, TABLE_NAME FROM information_schema.tables "
+         f"WHERE TABLE_CATALOG = '{catalog}' AND TABLE_TYPE = 'BASE TABLE') t")
+    return (spark.read.jdbc(url, q, properties=dict(properties))
+            .selectExpr("TABLE_SCHEMA AS table_schema", "TABLE_NAME AS table_name"))
