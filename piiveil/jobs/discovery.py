@@ -173,7 +173,9 @@ def pii_discovery_run(spark: SparkSession, root: str, run_id: str | None = None
 
 def pii_pattern_scan(spark: SparkSession, root: str) -> DataFrame:
     """Per column and code, non-NULL values and values containing a match."""
-    hits = P.pattern_hits(P.long_form(common.database(spark, root)))
+    tables = common.database(spark, root)
+    cols = {n: P.pattern_columns(df) for n, df in tables.items()}
+    hits = P.pattern_hits(P.long_form({n: tables[n] for n in tables if cols[n]}, cols))
     return (hits.select("table_name", "column_name", "n_values",
                         F.stack(F.lit(2), F.lit(1), "email_hits", F.lit(2), "phone_hits")
                         .alias("pii_code", "n_hits"))

@@ -52,6 +52,16 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
+_NO_PATTERN_TEXT = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType,
+                    T.TimestampNTZType)
+
+
+def pattern_columns(df: DataFrame) -> list[str]:
+    """Columns whose text form can hold an e-mail address or a '+' phone
+    number; numbers, booleans, dates and times never do, so scans skip them."""
+    return [f.name for f in df.schema.fields if not isinstance(f.dataType, _NO_PATTERN_TEXT)]
+
+
 def _rank_smallest(distinct_values: DataFrame, order: Column, n: int,
                    keys: tuple[str, ...] = ("table_name", "column_name")) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(order)

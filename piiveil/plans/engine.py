@@ -122,12 +122,24 @@ def mask_update(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
 def rule_counts(tables: Mapping[str, DataFrame], rule: Rule,
                 staged: DataFrame | None = None) -> DataFrame:
     """One report row: n_staged, n_affected and n_null_key of a rule against
-    ``tables``; a single job of two small aggregates."""
+    ``tables``.
+
+    Staged rows are first counted per key (a map-side combined aggregate, so
+    a hot key costs one row per task); the staged and NULL-key totals and the
+    semi join that counts reached target rows both read that one aggregate,
+    whose shuffle Spark reuses, so the staging is computed once.
+    """
     staged = stage(tables, rule) if staged is None else staged
     keys = _staged_keys(rule)
-    s = staged.agg(F.count("*").alias("n_staged"),
-                   F.count_if(_any_null(keys)).alias("n_null_key"))
-    a = reached_rows(tables[rule.table], staged, rule).agg(F.count("*").alias("n_affected"))
+    per_key = staged.groupBy(*keys).agg(F.count("*").alias("__n"))
+    s = per_key.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n_staged"),
+        F.coalesce(F.sum(F.when(_any_null(keys), F.col("__n")).otherwise(0)), F.lit(0))
+        .alias("n_null_key"))
+    present = per_key.where(~_any_null(keys)).select(*keys)
+    a = (tables[rule.table].alias("tbl").join(present.alias("stg"), _key_condition(rule),
+                                              "left_semi")
+         .agg(F.count("*").alias("n_affected")))
     zero = F.lit(0).cast("bigint")
     both = (s.select("n_staged", zero.alias("n_affected"), "n_null_key")
             .unionByName(a.select(zero.alias("n_staged"), "n_affected",
