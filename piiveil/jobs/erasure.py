@@ -46,22 +46,21 @@ def masking_residual_check(spark: SparkSession, root: str) -> DataFrame:
     return E.residual_check(original["erasure_requests"], masked, spark)
 
 
-def erasure_requests_close(spark: SparkSession, root: str) -> DataFrame:
+def erasure_requests_close(spark: SparkSession, root: str, run_id: str | None = None
+                           ) -> DataFrame:
     """After the real batch has published its tables, mark served open
     requests as done and write the requests as a new version.
 
     Served is decided on the published (masked) tables as read back."""
-    from piiveil.jobs.masking import publish_batch, run_plans
+    from piiveil.jobs.masking import real_batch
     original = common.database(spark, root)
-    result = run_plans(spark, original, common.rules(spark, root))
-    out = new_run_dir(spark, "close")
-    published = publish_batch(spark, root, result, f"{out}/batch").collect()
+    _, published = real_batch(spark, root, run_id)
     current = dict(original)
-    for r in published:
+    for r in published.collect():
         current[r.table_name] = spark.read.schema(original[r.table_name].schema).parquet(
             r.new_location)
     closed = E.close_served(original["erasure_requests"], current)
-    path = write_new(closed, f"{out}/erasure_requests")
+    path = write_new(closed, f"{new_run_dir(spark, 'close')}/erasure_requests")
     return spark.read.schema(original["erasure_requests"].schema).parquet(path)
 
 

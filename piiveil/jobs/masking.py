@@ -3,6 +3,7 @@ audits of what a real batch changed."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,28 +85,43 @@ def masking_batch(spark: SparkSession, root: str, dry_run: bool = True,
 
     A real run validates all rules first, masks in memory (staged rows are
     checkpointed), writes each changed table once to a new location after all
-    plans ran, then switches them together and saves the report. Rerunning
-    with the same ``run_id`` after a completed run returns the saved report
-    without masking again; after an interrupted run it masks the original
-    inputs again into new folders, so nothing is ever masked twice.
+    plans ran, then switches them together and commits the report. Rerunning
+    with the same ``run_id`` after a completed run returns the committed
+    report; after an interrupted one it masks the original inputs again, and
+    publishes only if the switch had not happened yet, so nothing is ever
+    masked twice or published twice.
     """
-    tables = common.database(spark, root)
-    rules = common.rules(spark, root)
     if dry_run:
-        return dry_run_report(spark, tables, rules)
-    out = new_run_dir(spark, "batch", run_id)
-    if read_manifest(spark, out) is not None:
-        return spark.read.parquet(f"{out}/report")
-    result = run_plans(spark, tables, rules)
-    publish_batch(spark, root, result, out)
-    return spark.read.parquet(f"{out}/report")
+        tables = common.database(spark, root)
+        return dry_run_report(spark, tables, common.rules(spark, root))
+    report, _ = real_batch(spark, root, run_id)
+    return report
 
 
-def publish_batch(spark: SparkSession, root: str, result, out: str) -> DataFrame:
-    changed = {t: result.tables[t] for t in result.changed}
-    old = {t: table_path(root, t) for t in changed}
-    write_new(result.report.coalesce(1), f"{out}/report")
-    return publish_tables(spark, changed, old, f"{out}/tables", inputs=[root])
+_COMMIT_SCHEMA = "report string"
+
+
+def real_batch(spark: SparkSession, root: str, run_id: str | None = None):
+    """(report, publication) of the real batch run ``run_id``."""
+    out = new_run_dir(spark, "batch", run_id)
+    try:
+        committed = spark.read.schema(_COMMIT_SCHEMA).json(f"{out}/_committed").first()
+    except Exception:
+        committed = None
+    if committed is not None:
+        return (spark.read.parquet(committed.report),
+                read_manifest(spark, f"{out}/tables"))
+    tables = common.database(spark, root)
+    result = run_plans(spark, tables, common.rules(spark, root))
+    report_path = write_new(result.report.coalesce(1), f"{out}/reports/v-{uuid.uuid4().hex}")
+    publication = read_manifest(spark, f"{out}/tables")
+    if publication is None:
+        changed = {t: result.tables[t] for t in result.changed}
+        old = {t: table_path(root, t) for t in changed}
+        publication = publish_tables(spark, changed, old, f"{out}/tables", inputs=[root])
+    (spark.createDataFrame([(report_path,)], _COMMIT_SCHEMA).coalesce(1).write
+     .mode("errorifexists").json(f"{out}/_committed"))
+    return spark.read.parquet(report_path), publication
 
 
 def masking_batch_run(spark: SparkSession, root: str) -> DataFrame:
@@ -117,13 +133,7 @@ def masked_tables_publish(spark: SparkSession, root: str, run_id: str | None = N
                           ) -> DataFrame:
     """Run the real batch and return where each changed table now lies and
     where its superseded data is."""
-    out = new_run_dir(spark, "batch", run_id)
-    manifest = read_manifest(spark, out)
-    if manifest is not None:
-        return manifest
-    tables = common.database(spark, root)
-    result = run_plans(spark, tables, common.rules(spark, root))
-    return publish_batch(spark, root, result, out)
+    return real_batch(spark, root, run_id)[1]
 
 
 def masking_rules_validate(spark: SparkSession, root: str) -> DataFrame:

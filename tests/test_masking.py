@@ -157,3 +157,32 @@ def test_publish_writes_all_before_switching(spark, tmp_path):
     assert spark.read.parquet(row.new_location).collect() == good.collect()
     with pytest.raises(ValueError):
         publish_tables(spark, {"a": good}, {"a": out}, out)
+
+
+def test_batch_restart_returns_the_saved_run(spark, sf001):
+    import uuid
+    from piiveil.jobs import masking
+    from piiveil.sources.database import load_database
+    rid = uuid.uuid4().hex
+    first = sorted(map(tuple, masking.masking_batch(spark, sf001, dry_run=False,
+                                                    run_id=rid).collect()))
+    work = spark.conf.get("piiveil.work.dir")
+    before = _files(work)
+    again = sorted(map(tuple, masking.masking_batch(spark, sf001, dry_run=False,
+                                                    run_id=rid).collect()))
+    assert first == again and _files(work) == before
+    published = masking.masked_tables_publish(spark, sf001, run_id=rid).collect()
+    originals = load_database(spark, sf001)
+    assert {r.table_name for r in published} == {
+        "property_contacts", "guest_reviews", "login_events", "payout_accounts"}
+    for r in published:
+        assert not r.new_location.startswith(sf001) and r.old_location.startswith(sf001)
+        masked = spark.read.parquet(r.new_location)
+        assert masked.schema.simpleString() == originals[r.table_name].schema.simpleString()
+        assert masked.count() == originals[r.table_name].count()
+
+
+def test_dry_run_is_the_default(spark, sf001):
+    import inspect
+    from piiveil.jobs import masking
+    assert inspect.signature(masking.masking_batch).parameters["dry_run"].default is True
