@@ -25,7 +25,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    # Names, order and types; nullability is not part of a Parquet file's contract.
+    # Names, order and types; Parquet files do not carry reliable nullability.
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 

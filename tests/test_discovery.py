@@ -23,6 +23,7 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def answers_df(spark, rows):
+    """Reviewer answers made up for the test."""
     return spark.createDataFrame(
         [(i + 1, t, c, a, "rev", T0 + dt.timedelta(minutes=m)) for i, (t, c, a, m) in enumerate(rows)],
         REVIEW_ANSWERS)
@@ -59,6 +60,7 @@ def test_inventory_round_trip_keeps_everything(spark, tmp_path):
 def test_malformed_inventory_fails(spark, tmp_path):
     p = tmp_path / "bad"
     p.mkdir()
+    # Deliberately corrupted inventory, made up for the test.
     (p / "part.json").write_text('{"name": "t", "columns": [{"name": "a", "pii": [1]}]}\n'
                                  '{"name": "u", "columns": [{"name": "b", "pii": "one"}]}\n')
     with pytest.raises(Exception):
