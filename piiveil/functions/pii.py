@@ -64,31 +64,49 @@ def phone_identifier(c: str | Column) -> Column:
     return F.when(v != "", v)
 
 
+# Every e-mail match holds an '@' and every phone match a '+'. Checking for
+# that character first (a plain substring search) spares the regular
+# expression on the many values, and long texts, that cannot match.
 def has_email(c: str | Column) -> Column:
-    return col_(c).rlike(EMAIL_PATTERN)
+    v = col_(c)
+    return v.contains("@") & v.rlike(EMAIL_PATTERN)
 
 
 def has_phone(c: str | Column) -> Column:
-    return col_(c).rlike(PHONE_PATTERN)
+    v = col_(c)
+    return v.contains("+") & v.rlike(PHONE_PATTERN)
 
 
 def is_email(c: str | Column) -> Column:
     """The whole value is one e-mail address."""
-    return col_(c).rlike("^" + EMAIL_PATTERN + "$")
+    v = col_(c)
+    return v.contains("@") & v.rlike("^" + EMAIL_PATTERN + "$")
+
+
+def _count(c: str | Column, marker: str, pattern: str) -> Column:
+    v = col_(c)
+    return (F.when(v.isNull(), F.lit(None).cast("int"))
+            .when(v.contains(marker), F.regexp_count(v, F.lit(pattern)))
+            .otherwise(F.lit(0)))
 
 
 def count_email(c: str | Column) -> Column:
-    return F.regexp_count(col_(c), F.lit(EMAIL_PATTERN))
+    """Non-overlapping e-mail matches, left to right."""
+    return _count(c, "@", EMAIL_PATTERN)
 
 
 def count_phone(c: str | Column) -> Column:
-    return F.regexp_count(col_(c), F.lit(PHONE_PATTERN))
+    """Non-overlapping telephone matches, left to right."""
+    return _count(c, "+", PHONE_PATTERN)
 
 
 def redact_text(c: str | Column) -> Column:
     """E-mail addresses become [email], then telephone numbers [phone]."""
-    step = F.regexp_replace(col_(c), EMAIL_PATTERN, EMAIL_PLACEHOLDER)
-    return F.regexp_replace(step, PHONE_PATTERN, PHONE_PLACEHOLDER)
+    v = col_(c)
+    step = F.when(v.contains("@"), F.regexp_replace(v, EMAIL_PATTERN, EMAIL_PLACEHOLDER)
+                  ).otherwise(v)
+    return F.when(step.contains("+"), F.regexp_replace(step, PHONE_PATTERN, PHONE_PLACEHOLDER)
+                  ).otherwise(step)
 
 
 def answer_code(answer: str | Column) -> Column:

@@ -196,8 +196,8 @@ def pii_review_with_suggestions(spark: SparkSession, root: str) -> DataFrame:
     v = F.col("value")
     hits = counts.groupBy("table_name", "column_name").agg(
         F.sum(F.when(v.isNotNull(), F.col("cnt")).otherwise(0)).alias("n_values"),
-        F.sum(F.when(v.rlike(P.EMAIL_PATTERN), F.col("cnt")).otherwise(0)).alias("email_hits"),
-        F.sum(F.when(v.rlike(P.PHONE_PATTERN), F.col("cnt")).otherwise(0)).alias("phone_hits"))
+        F.sum(F.when(P.has_email(v), F.col("cnt")).otherwise(0)).alias("email_hits"),
+        F.sum(F.when(P.has_phone(v), F.col("cnt")).otherwise(0)).alias("phone_hits"))
     z = F.lit(0).cast("bigint")
     return (P.sample_preview(samples, catalog_columns(spark, pending))
             .join(hits, ["table_name", "column_name"], "left")

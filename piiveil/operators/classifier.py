@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piiveil.functions.pii import EMAIL_PATTERN, PHONE_PATTERN
+from piiveil.functions.pii import EMAIL_PATTERN, has_email, has_phone
 
 FEATURES = ("f_email_whole", "f_email_any", "f_phone", "f_at", "f_plus",
             "f_digit_heavy", "f_len", "f_distinct", "f_fill")
@@ -30,8 +30,8 @@ def column_features(long: DataFrame) -> DataFrame:
     agg = long.groupBy("table_name", "column_name").agg(
         F.count("*").alias("n"), F.count(v).alias("nn"),
         F.count_if(v.rlike("^\\s*" + EMAIL_PATTERN + "\\s*$")).alias("email_whole"),
-        F.count_if(v.rlike(EMAIL_PATTERN)).alias("email_any"),
-        F.count_if(v.rlike(PHONE_PATTERN)).alias("phone"),
+        F.count_if(has_email(v)).alias("email_any"),
+        F.count_if(has_phone(v)).alias("phone"),
         F.count_if(v.contains("@")).alias("at"),
         F.count_if(F.trim(v).startswith("+")).alias("plus"),
         F.count_if(digits >= F.length(v) * 0.6).alias("digit_heavy"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piiveil.functions.pii import EMAIL_PATTERN, PHONE_PATTERN
+from piiveil.functions.pii import has_email, has_phone
 
 LONG_COLUMNS = ("table_name", "column_name", "value")
 
@@ -276,8 +276,8 @@ def pattern_hits(long: DataFrame) -> DataFrame:
     v = F.col("value")
     return long.groupBy("table_name", "column_name").agg(
         F.count(v).alias("n_values"),
-        F.count_if(v.rlike(EMAIL_PATTERN)).alias("email_hits"),
-        F.count_if(v.rlike(PHONE_PATTERN)).alias("phone_hits"))
+        F.count_if(has_email(v)).alias("email_hits"),
+        F.count_if(has_phone(v)).alias("phone_hits"))
 
 
 def suggest_code(email_hits: Column, phone_hits: Column) -> Column:
@@ -326,7 +326,7 @@ def _sample_shares(df: DataFrame, name: str, cols: list[str], frac: float,
                    seed: int) -> DataFrame:
     s = df.select(cols) if frac >= 1.0 else df.select(cols).sample(False, frac, seed)
     wide = s.agg(*[F.struct(F.count(c).alias("n"),
-                            F.count_if(F.col(c).rlike(EMAIL_PATTERN)).alias("h")).alias(c)
+                            F.count_if(has_email(c)).alias("h")).alias(c)
                    for c in cols])
     return (wide.unpivot([], cols, "column_name", "x")
             .select(F.lit(name).alias("table_name"), "column_name",

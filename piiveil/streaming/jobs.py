@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piiveil.functions.pii import EMAIL_PATTERN, PHONE_PATTERN, login_token, normalized
+from piiveil.functions.pii import has_email, has_phone, login_token, normalized
 from piiveil.operators.erasure import open_requests, subjects
 from piiveil.session import new_run_dir
 from piiveil.sources.database import read_table
@@ -88,8 +88,8 @@ def review_pii_stream_monitor(spark: SparkSession, root: str, out_dir: str | Non
     text = F.coalesce(F.col("review_text"), F.lit(""))
     agg = (s.groupBy(F.to_date("submitted_at").alias("day"), "language")
            .agg(F.count("*").alias("n_reviews"),
-                F.count_if(text.rlike(EMAIL_PATTERN)).alias("n_email"),
-                F.count_if(text.rlike(PHONE_PATTERN)).alias("n_phone")))
+                F.count_if(has_email(text)).alias("n_email"),
+                F.count_if(has_phone(text)).alias("n_phone")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not sink.is_committed(batch_id):
