@@ -30,8 +30,14 @@ PHONE_PLACEHOLDER = "[phone]"
 VALID_ANSWER = r"^\s*[012]\s*$"
 
 
+def column(name: str) -> Column:
+    """A column by its exact name; dots, spaces and backticks are quoted, so
+    ``a.b`` is the column named ``a.b``, not field ``b`` of ``a``."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def col_(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def as_text(c: str | Column) -> Column:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from piiveil.functions.pii import column
 from piiveil.jobs import common
 from piiveil.plans.engine import (
     dry_run_report, has_matches, reached_rows, run_plans, run_rules, stage)
@@ -91,6 +92,8 @@ def masking_batch(spark: SparkSession, root: str, dry_run: bool = True,
     publishes only if the switch had not happened yet, so nothing is ever
     masked twice or published twice.
     """
+    if not isinstance(dry_run, bool):
+        raise TypeError("dry_run must be True or False")
     if dry_run:
         tables = common.database(spark, root)
         return dry_run_report(spark, tables, common.rules(spark, root))
@@ -189,12 +192,12 @@ def masked_cells_diff(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name, key in KEYED_TABLES.items():
         cols = original[name].columns
-        o = original[name].select([F.col(c).alias(f"o_{c}") for c in cols])
+        o = original[name].select([column(c).alias(f"o_{c}") for c in cols])
         m = masked[name]
         pair = m.join(o, m[key] == o[f"o_{key}"])
-        wide = pair.agg(*[F.count_if(~F.col(c).eqNullSafe(F.col(f"o_{c}"))).alias(c)
+        wide = pair.agg(*[F.count_if(~column(c).eqNullSafe(column(f"o_{c}"))).alias(c)
                           for c in cols])
-        parts.append(wide.unpivot([], cols, "column_name", "n_changed")
+        parts.append(wide.unpivot([], [column(c) for c in cols], "column_name", "n_changed")
                      .select(F.lit(name).alias("table_name"), "column_name",
                              F.col("n_changed").cast("bigint")))
     return reduce(lambda a, b: a.unionByName(b), parts)

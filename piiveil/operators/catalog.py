@@ -37,11 +37,14 @@ def catalog_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     return spark.createDataFrame(column_rows(tables), CATALOG_COLUMNS)
 
 
-def pending_tables(catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+def pending_tables(catalog: DataFrame, inventory: DataFrame | None) -> DataFrame:
     """Catalog rows whose table has no inventory entry of exactly its name.
 
-    An entry with an empty or NULL column list still marks its table finished.
+    An entry with an empty or NULL column list still marks its table finished;
+    without an inventory (``None``) every table is pending.
     """
+    if inventory is None:
+        return catalog
     done = inventory.select(F.col("name").alias("table_name")).where(
         F.col("table_name").isNotNull())
     return catalog.join(done, "table_name", "left_anti")

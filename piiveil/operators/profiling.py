@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piiveil.functions.pii import has_email, has_phone
+from piiveil.functions.pii import column, has_email, has_phone
 
 LONG_COLUMNS = ("table_name", "column_name", "value")
 
@@ -37,8 +37,8 @@ def long_form(tables: Mapping[str, DataFrame],
         cols = list(columns[name]) if columns and name in columns else df.columns
         if not cols:
             continue
-        text = df.select([F.col(c).cast("string").alias(c) for c in cols])
-        parts.append(text.unpivot([], cols, "column_name", "value")
+        text = df.select([column(c).cast("string").alias(c) for c in cols])
+        parts.append(text.unpivot([], [column(c) for c in cols], "column_name", "value")
                      .select(F.lit(name).alias("table_name"), "column_name", "value"))
     if not parts:
         raise ValueError("no columns to profile")
@@ -114,15 +114,13 @@ def smallest_typed_samples(df: DataFrame, n: int = 5) -> DataFrame:
         fields = []
         for kname, kdt in keys:
             if kdt.simpleString() == fam:
-                v = F.col(f.name) if fam != "string" or isinstance(f.dataType, T.StringType) \
-                    else F.col(f.name).cast("string")
-                fields.append(v.cast(kdt).alias(kname))
+                fields.append(column(f.name).cast(kdt).alias(kname))
             else:
                 fields.append(F.lit(None).cast(kdt).alias(kname))
-        cols.append(F.struct(F.col(f.name).isNotNull().alias("present"), *fields,
-                             F.col(f.name).cast("string").alias("text")).alias(f.name))
+        cols.append(F.struct(column(f.name).isNotNull().alias("present"), *fields,
+                             column(f.name).cast("string").alias("text")).alias(f.name))
     names = df.columns
-    long = df.select(cols).unpivot([], names, "column_name", "v")
+    long = df.select(cols).unpivot([], [column(n) for n in names], "column_name", "v")
     ranked = _rank_smallest(long.distinct(), F.col("v").asc(), n, keys=("column_name",))
     return ranked.select("column_name", "sample_rank",
                          F.col("v.text").alias("sample_value"))
@@ -179,11 +177,11 @@ def _per_table(tables: Mapping[str, DataFrame], build) -> DataFrame:
 
 def _sketchable(c: str, dt: T.DataType) -> Column:
     if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
-        return F.col(c)
+        return column(c)
     if isinstance(dt, (T.ByteType, T.ShortType, T.BooleanType)):
-        return F.col(c).cast("int")
+        return column(c).cast("int")
     # Text forms of times, dates and decimals are exact and injective.
-    return F.col(c).cast("string")
+    return column(c).cast("string")
 
 
 def distinct_estimate(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
@@ -200,7 +198,8 @@ def distinct_estimate(tables: Mapping[str, DataFrame], lg_config_k: int = 14) ->
                                                    lg_config_k)).alias(f.name)
             for f in df.schema.fields]
         wide = df.agg(*aggs)
-        return (wide.unpivot(["__n"], df.columns, "column_name", "approx_distinct")
+        return (wide.unpivot([column("__n")], [column(c) for c in df.columns],
+                             "column_name", "approx_distinct")
                 .select(F.lit(name).alias("table_name"), "column_name",
                         F.col("approx_distinct").cast("bigint").alias("approx_distinct"),
                         F.col("__n").cast("bigint").alias("n_rows")))
@@ -214,9 +213,9 @@ def length_quantiles(tables: Mapping[str, DataFrame], accuracy: int = 10000) ->
         cols = string_columns(df)
         if not cols:
             return None
-        wide = df.agg(*[F.percentile_approx(F.length(c), [0.5, 0.9, 0.99], accuracy).alias(c)
-                        for c in cols])
-        return (wide.unpivot([], cols, "column_name", "q")
+        wide = df.agg(*[F.percentile_approx(F.length(column(c)), [0.5, 0.9, 0.99], accuracy)
+                        .alias(c) for c in cols])
+        return (wide.unpivot([], [column(c) for c in cols], "column_name", "q")
                 .select(F.lit(name).alias("table_name"), "column_name",
                         F.col("q")[0].cast("int").alias("p50"),
                         F.col("q")[1].cast("int").alias("p90"),
@@ -246,7 +245,9 @@ def frequent_values(spark: SparkSession, tables: Mapping[str, DataFrame],
         if not cols:
             continue
         per_table_cols[name] = cols
-        items = df.select(cols).freqItems(cols, support).first()
+        renamed = df.select([column(c).alias(f"c{i}") for i, c in enumerate(cols)])
+        items = renamed.freqItems(renamed.columns, support).first()
+        items = {f"{c}_freqItems": items[f"c{i}_freqItems"] for i, c in enumerate(cols)}
         for c in cols:
             for v in items[f"{c}_freqItems"] or []:
                 if v is not None:
@@ -324,23 +325,24 @@ def email_share_sample(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 def _sample_shares(df: DataFrame, name: str, cols: list[str], frac: float,
                    seed: int) -> DataFrame:
-    s = df.select(cols) if frac >= 1.0 else df.select(cols).sample(False, frac, seed)
-    wide = s.agg(*[F.struct(F.count(c).alias("n"),
+    picked = df.select([column(c) for c in cols])
+    s = picked if frac >= 1.0 else picked.sample(False, frac, seed)
+    wide = s.agg(*[F.struct(F.count(column(c)).alias("n"),
                             F.count_if(has_email(c)).alias("h")).alias(c)
                    for c in cols])
-    return (wide.unpivot([], cols, "column_name", "x")
+    return (wide.unpivot([], [column(c) for c in cols], "column_name", "x")
             .select(F.lit(name).alias("table_name"), "column_name",
                     F.when(F.col("x.n") > 0, F.col("x.h") / F.col("x.n"))
                     .otherwise(F.lit(0.0)).alias("est_share"),
                     F.col("x.n").cast("bigint").alias("sampled")))
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
+def distinct_values(df: DataFrame, name: str) -> DataFrame:
     """All distinct values of one column in its own type, NULL included."""
-    return df.select(F.col(column).alias("value")).distinct()
+    return df.select(column(name).alias("value")).distinct()
 
 
-def column_samples(df: DataFrame, column: str, n: int = 5) -> DataFrame:
+def column_samples(df: DataFrame, name: str, n: int = 5) -> DataFrame:
     """The n smallest distinct values of one column in its own type, NULL
     first; planned as a top-k (TakeOrderedAndProject) after the distinct."""
-    return distinct_values(df, column).orderBy(F.col("value").asc_nulls_first()).limit(n)
+    return distinct_values(df, name).orderBy(F.col("value").asc_nulls_first()).limit(n)

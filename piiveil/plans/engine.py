@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from piiveil.functions.pii import column
 from piiveil.plans.rules import Plan, Rule, group_plans
 from piiveil.plans.validate import require_valid
 
@@ -57,7 +58,7 @@ def _staged_keys(rule: Rule) -> list[str]:
 
 
 def _any_null(cols: list[str]) -> Column:
-    return reduce(or_, [F.col(c).isNull() for c in cols])
+    return reduce(or_, [column(c).isNull() for c in cols])
 
 
 def _uses_staged(rule: Rule) -> bool:
@@ -74,26 +75,27 @@ def staged_per_key(staged: DataFrame, rule: Rule) -> DataFrame:
     """
     keys = _staged_keys(rule)
     present = staged.where(~_any_null(keys))
+    key_cols = [column(k) for k in keys]
     if not _uses_staged(rule):
-        return present.select(*keys).distinct().withColumn(_HIT, F.lit(True))
+        return present.select(*key_cols).distinct().withColumn(_HIT, F.lit(True))
     others = [c for c in staged.columns if c not in keys]
     if not others:
-        return present.select(*keys).distinct().withColumn(_HIT, F.lit(True))
+        return present.select(*key_cols).distinct().withColumn(_HIT, F.lit(True))
     order = []
     for c in others:
-        order += [F.col(c).isNull(), F.col(c)]
-    best = F.min(F.struct(*order, F.struct(*others).alias("row"))).alias("best")
-    return (present.groupBy(*keys).agg(best)
-            .select(*keys, "best.row.*").withColumn(_HIT, F.lit(True)))
+        order += [column(c).isNull(), column(c)]
+    best = F.min(F.struct(*order, F.struct(*[column(c) for c in others]).alias("row")))
+    return (present.groupBy(*key_cols).agg(best.alias("best"))
+            .select(*key_cols, "best.row.*").withColumn(_HIT, F.lit(True)))
 
 
 def _key_condition(rule: Rule) -> Column:
-    return reduce(and_, [F.col(f"tbl.{t}") == F.col(f"stg.{s}") for t, s in rule.keys])
+    return reduce(and_, [F.col(f"tbl.`{t}`") == F.col(f"stg.`{s}`") for t, s in rule.keys])
 
 
 def reached_rows(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
     """Target rows whose key equals a staged key, each as often as it occurs."""
-    keys = staged_per_key(staged.select(*_staged_keys(rule)), rule)
+    keys = staged_per_key(staged.select(*[column(k) for k in _staged_keys(rule)]), rule)
     return target.alias("tbl").join(keys.alias("stg"), _key_condition(rule), "left_semi")
 
 
@@ -107,7 +109,7 @@ def mask_update(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
     assigned = dict(rule.assign())
     stg = staged_per_key(staged, rule)
     joined = target.alias("tbl").join(stg.alias("stg"), _key_condition(rule), "left")
-    hit = F.col(f"stg.{_HIT}").isNotNull()
+    hit = F.col(f"stg.`{_HIT}`").isNotNull()
     out = []
     for f in target.schema.fields:
         old = F.col(f"tbl.`{f.name}`")
@@ -131,12 +133,12 @@ def rule_counts(tables: Mapping[str, DataFrame], rule: Rule,
     """
     staged = stage(tables, rule) if staged is None else staged
     keys = _staged_keys(rule)
-    per_key = staged.groupBy(*keys).agg(F.count("*").alias("__n"))
+    per_key = staged.groupBy(*[column(k) for k in keys]).agg(F.count("*").alias("__n"))
     s = per_key.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).alias("n_staged"),
         F.coalesce(F.sum(F.when(_any_null(keys), F.col("__n")).otherwise(0)), F.lit(0))
         .alias("n_null_key"))
-    present = per_key.where(~_any_null(keys)).select(*keys)
+    present = per_key.where(~_any_null(keys)).select(*[column(k) for k in keys])
     a = (tables[rule.table].alias("tbl").join(present.alias("stg"), _key_condition(rule),
                                               "left_semi")
          .agg(F.count("*").alias("n_affected")))

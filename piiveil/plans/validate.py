@@ -80,6 +80,9 @@ def rule_problems(tables: Mapping[str, DataFrame], rule: Rule) -> list[str]:
 
     target_cols = set(tables[rule.table].columns)
     staged_names = rule.staged_names()
+    for _, s in rule.keys:
+        if staged_names.count(s) > 1:
+            problems.append(f"staged key {s!r} names more than one field")
     for t, s in rule.keys:
         if t not in target_cols:
             problems.append(f"key {t!r} is not a column of {rule.table}")

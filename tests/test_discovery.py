@@ -147,3 +147,27 @@ def test_preview_lines(spark):
     got = {r.column_name: r.preview for r in
            P.sample_preview(samples, catalog_columns(spark, tables)).collect()}
     assert got == {"x": ", a, b", "y": "1, 2, 3", "z": ""}
+
+
+def test_odd_column_names_are_quoted(spark):
+    from piiveil.operators.catalog import catalog_columns, pending_tables, catalog_tables
+    df = spark.createDataFrame([(1, "a@b.cc", None), (2, "x", "y"), (2, None, "y")],
+                               "`a.b` int, `sp ace` string, `c``d` string")
+    tables = {"t": df}
+    samples = {(r.column_name, r.sample_rank): r.sample_value
+               for r in P.smallest_samples(P.long_form(tables)).collect()}
+    assert samples[("a.b", 1)] == "1" and samples[("sp ace", 1)] is None
+    typed = {(r.column_name, r.sample_rank): r.sample_value
+             for r in P.smallest_typed_samples(df).collect()}
+    assert typed[("a.b", 2)] == "2" and typed[("c`d", 2)] == "y"
+    est = {r.column_name: r.approx_distinct for r in P.distinct_estimate(tables).collect()}
+    assert est == {"a.b": 2, "sp ace": 2, "c`d": 1}
+    q = {r.column_name: r.p50 for r in P.length_quantiles(tables).collect()}
+    assert set(q) == {"sp ace", "c`d"}
+    top = {(r.column_name, r.value) for r in P.frequent_values(spark, tables).collect()}
+    assert ("c`d", "y") in top
+    shares = {r.column_name: r.est_share for r in P.email_share_sample(spark, tables).collect()}
+    assert shares["sp ace"] == 0.5
+    assert [r.value for r in P.column_samples(df, "a.b").collect()] == [1, 2]
+    assert pending_tables(catalog_tables(spark, tables), None).count() == 1
+    assert catalog_columns(spark, tables).count() == 3
