@@ -201,3 +201,58 @@ def masked_cells_diff(spark: SparkSession, root: str) -> DataFrame:
                      .select(F.lit(name).alias("table_name"), "column_name",
                              F.col("n_changed").cast("bigint")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def masking_exposure_change(spark: SparkSession, root: str, run_id: str | None = None
+                            ) -> DataFrame:
+    """How much personal data the real batch removed, per labelled PII column
+    of every table it published.
+
+    For each column labelled e-mail (1) or telephone (2) by the saved
+    inventory or the reviewers' deciding answers, counts rows before and after
+    masking and the rows whose text still matches that code's pattern. Row
+    counts must not change; pattern hits should only go down. One pass over
+    the original and one over the published version of each table.
+    """
+    from piiveil.functions.pii import has_email, has_phone
+    from piiveil.operators.catalog import catalog_columns
+    from piiveil.operators.inventory import pii_columns
+
+    tables = common.database(spark, root)
+    cols = catalog_columns(spark, tables)
+    labelled = (pii_columns(cols, common.inventory(spark, root), common.answers(spark, root))
+                .join(cols.select("table_name", "column_name"), ["table_name", "column_name"])
+                .collect())
+    published = {r.table_name: r.new_location for r in real_batch(spark, root, run_id)[1].collect()}
+    parts = []
+    for name, location in published.items():
+        mine = [(r.column_name, r.pii_code) for r in labelled if r.table_name == name]
+        if not mine:
+            continue
+        masked = spark.read.schema(tables[name].schema).parquet(location)
+
+        def hits(df: DataFrame, tag: str) -> DataFrame:
+            aggs = [F.count("*").alias(f"rows_{tag}")]
+            for c, code in mine:
+                test = has_email(c) if code == 1 else has_phone(c)
+                aggs.append(F.count_if(test).alias(f"{c}|{code}"))
+            wide = df.agg(*aggs)
+            keys = [f"{c}|{code}" for c, code in mine]
+            return wide.unpivot([column(f"rows_{tag}")], [column(k) for k in keys],
+                                "col_code", f"hits_{tag}")
+
+        before, after = hits(tables[name], "before"), hits(masked, "after")
+        both = before.join(after, "col_code")
+        parts.append(both.select(
+            F.lit(name).alias("table_name"),
+            F.split("col_code", "[|]")[0].alias("column_name"),
+            F.split("col_code", "[|]")[1].cast("int").alias("pii_code"),
+            F.col("rows_before").cast("bigint").alias("n_rows_before"),
+            F.col("rows_after").cast("bigint").alias("n_rows_after"),
+            F.col("hits_before").cast("bigint").alias("n_hits_before"),
+            F.col("hits_after").cast("bigint").alias("n_hits_after")))
+    if not parts:
+        return spark.createDataFrame(
+            [], "table_name string, column_name string, pii_code int, n_rows_before bigint, "
+                "n_rows_after bigint, n_hits_before bigint, n_hits_after bigint")
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -186,3 +186,14 @@ def test_dry_run_is_the_default(spark, sf001):
     import inspect
     from piiveil.jobs import masking
     assert inspect.signature(masking.masking_batch).parameters["dry_run"].default is True
+
+
+def test_exposure_change_keeps_rows_and_never_adds_hits(spark, sf001):
+    from piiveil.jobs import masking
+    rows = masking.masking_exposure_change(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.n_rows_before == r.n_rows_after
+        assert r.n_hits_after <= r.n_hits_before
+    texts = [r for r in rows if (r.table_name, r.column_name) == ("guest_reviews", "review_text")]
+    assert texts and texts[0].n_hits_after == 0
