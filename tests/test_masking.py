@@ -197,3 +197,25 @@ def test_exposure_change_keeps_rows_and_never_adds_hits(spark, sf001):
         assert r.n_hits_after <= r.n_hits_before
     texts = [r for r in rows if (r.table_name, r.column_name) == ("guest_reviews", "review_text")]
     assert texts and texts[0].n_hits_after == 0
+
+
+def test_three_table_rule_on_customers(spark, sf001):
+    """Mask the name and balance of European customers in the building segment."""
+    from piiveil.sources.database import read_table
+    from pyspark.sql import types as T
+    names = {"customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "
+                         "c_mktsegment string",
+             "nation": "n_nationkey int, n_name string, n_regionkey int",
+             "region": "r_regionkey int, r_name string"}
+    tables = {n: read_table(spark, sf001, n, T._parse_datatype_string(s)) for n, s in names.items()}
+    rule = Rule("eu", 1, "customer", "c", "european_builders",
+                ("c.c_custkey", "c.c_name", "n.n_name"),
+                ("r.r_name = 'EUROPE'", "c.c_mktsegment = 'BUILDING'"),
+                ("c_name = 'REDACTED'", "c_acctbal = 0.0"), (("c_custkey", "c_custkey"),),
+                (Join("nation", "n", ("c.c_nationkey = n.n_nationkey",)),
+                 Join("region", "r", ("n.n_regionkey = r.r_regionkey",))))
+    r = rule_counts(tables, rule).first()
+    assert (r.n_staged, r.n_affected, r.n_null_key) == (55, 55, 0)
+    out = mask_update(tables["customer"], stage(tables, rule), rule)
+    assert out.count() == 1500
+    assert out.where("c_name = 'REDACTED' AND c_acctbal = 0.0").count() == 55
