@@ -9,4 +9,4 @@ SELECT property_id,
   CAST(count(DISTINCT s) FILTER (WHERE src = 'guest') AS BIGINT) AS n_guest,
   CAST(count(DISTINCT s) FILTER (WHERE src = 'login') AS BIGINT) AS n_login,
   CAST(count(DISTINCT s) AS BIGINT) AS n_all
-FROM ids WHERE s IS NOT NULL GROUP BY property_id
+FROM ids GROUP BY property_id

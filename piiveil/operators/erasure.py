@@ -202,11 +202,18 @@ def email_overlap(spark, sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def subjects_per_property(sources: dict[str, DataFrame]) -> DataFrame:
-    """Per property_id: distinct identities per source and over all sources.
+    """Per property_id occurring in any source: distinct identities per source
+    and over all sources (zeros for a property whose rows hold none).
 
     Two aggregations: per (property, identity) flags, then per property sums;
     both combine map-side, so a hot property is pre-aggregated in every task."""
     flags = _presence(sources, ("property_id",))
-    return flags.groupBy("property_id").agg(
+    counts = flags.groupBy("property_id").agg(
         *[F.count_if(F.col(name)).cast("bigint").alias(f"n_{name}") for name in sources],
         F.count("*").cast("bigint").alias("n_all"))
+    ids = reduce(lambda a, b: a.unionByName(b),
+                 [df.select("property_id") for df, _ in sources.values()]).distinct()
+    z = F.lit(0).cast("bigint")
+    return ids.join(counts, "property_id", "left").select(
+        "property_id", *[F.coalesce(f"n_{name}", z).alias(f"n_{name}") for name in sources],
+        F.coalesce("n_all", z).alias("n_all"))
