@@ -229,7 +229,3 @@ def run_plans(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
     """All plans in plan order, rules in rule_index order."""
     ordered = [r for p in group_plans(rules) for r in p.rules]
     return run_rules(spark, tables, ordered, snapshot)
-
-
-def plans_of(rules: list[Rule]) -> list[Plan]:
-    return group_plans(rules)

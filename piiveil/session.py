@@ -8,7 +8,6 @@ Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,12 +78,3 @@ def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str
     used, so nothing is ever written over an input or an earlier output."""
     rid = run_id or uuid.uuid4().hex
     return f"{work_dir(spark)}/{job}/run-{rid}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

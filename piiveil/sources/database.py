@@ -55,10 +55,6 @@ def load_database(spark: SparkSession, root: str,
     return {n: read_table(spark, root, n) for n in names}
 
 
-def database_only(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {n: tables[n] for n in DATABASE_TABLES if n in tables}
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def _ddl(schema: T.StructType, char_limits: Mapping[str, int] | None = None) -> str:
     cols = []
     for f in schema.fields:
@@ -120,11 +119,3 @@ def read_manifest(spark: SparkSession, out_root: str) -> DataFrame | None:
         return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_root.rstrip('/')}/_published")
     except Exception:
         return None
-
-
-def quarantine(df: DataFrame, condition, path: str) -> DataFrame:
-    """Write the rows of ``df`` meeting ``condition`` to the new folder ``path``
-    and return the rows that pass."""
-    cond = F.expr(condition) if isinstance(condition, str) else condition
-    write_new(df.where(cond), path)
-    return df.where(~cond | cond.isNull())

@@ -4,11 +4,9 @@ appends, samples against brute force."""
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from piiveil.jobs import discovery
 from piiveil.operators import profiling as P
