@@ -65,28 +65,41 @@ def _uses_staged(rule: Rule) -> bool:
     return any(re.search(r"\bstg\s*\.", e) for _, e in rule.assign())
 
 
-def staged_per_key(staged: DataFrame, rule: Rule) -> DataFrame:
-    """The staged side of the update, one row per non-NULL key.
+_ROWS = "__staged_rows"
+
+
+def reduce_staged(staged: DataFrame, rule: Rule) -> DataFrame:
+    """The staged rows reduced to one row per key value, NULL keys included:
+    the key columns, how many staged rows carry that key, and, when the
+    assignments read ``stg``, the other staged columns of the key's first row
+    (ascending by those columns, NULL last).
 
-    When assignments read ``stg``, the row kept for a key is the first by the
-    other staged columns ascending, NULL last; it is chosen with a ``min``
-    aggregate, which combines map-side, so a hot key never gathers in one task.
-    Otherwise only the distinct keys are kept.
+    One aggregation that combines map-side, so a key shared by a third of the
+    staged rows costs one row per task; everything a rule needs afterwards,
+    the update and its report, reads this reduction.
     """
     keys = _staged_keys(rule)
-    present = staged.where(~_any_null(keys))
     key_cols = [column(k) for k in keys]
-    if not _uses_staged(rule):
-        return present.select(*key_cols).distinct().withColumn(_HIT, F.lit(True))
+    count = F.count("*").alias(_ROWS)
     others = [c for c in staged.columns if c not in keys]
-    if not others:
-        return present.select(*key_cols).distinct().withColumn(_HIT, F.lit(True))
+    if not (_uses_staged(rule) and others):
+        return staged.groupBy(*key_cols).agg(count)
     order = []
     for c in others:
         order += [column(c).isNull(), column(c)]
     best = F.min(F.struct(*order, F.struct(*[column(c) for c in others]).alias("row")))
-    return (present.groupBy(*key_cols).agg(best.alias("best"))
-            .select(*key_cols, "best.row.*").withColumn(_HIT, F.lit(True)))
+    return (staged.groupBy(*key_cols).agg(count, best.alias("best"))
+            .select(*key_cols, _ROWS, "best.row.*"))
+
+
+def staged_per_key(staged: DataFrame, rule: Rule) -> DataFrame:
+    """The staged side of the update: one row per non-NULL key with a hit flag."""
+    return _present(reduce_staged(staged, rule), rule)
+
+
+def _present(reduced: DataFrame, rule: Rule) -> DataFrame:
+    return (reduced.where(~_any_null(_staged_keys(rule))).drop(_ROWS)
+            .withColumn(_HIT, F.lit(True)))
 
 
 def _key_condition(rule: Rule) -> Column:
@@ -99,16 +112,10 @@ def reached_rows(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
     return target.alias("tbl").join(keys.alias("stg"), _key_condition(rule), "left_semi")
 
 
-def mask_update(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
-    """The whole target with the assignments applied to reached rows.
-
-    Keeps every row, the row count, the column order and the column types;
-    assigned values are cast to the column type with ANSI casts, so a value
-    that does not fit fails the run.
-    """
+def _apply(target: DataFrame, reduced: DataFrame, rule: Rule) -> DataFrame:
     assigned = dict(rule.assign())
-    stg = staged_per_key(staged, rule)
-    joined = target.alias("tbl").join(stg.alias("stg"), _key_condition(rule), "left")
+    joined = target.alias("tbl").join(_present(reduced, rule).alias("stg"),
+                                      _key_condition(rule), "left")
     hit = F.col(f"stg.`{_HIT}`").isNotNull()
     out = []
     for f in target.schema.fields:
@@ -121,26 +128,24 @@ def mask_update(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
     return joined.select(out)
 
 
-def rule_counts(tables: Mapping[str, DataFrame], rule: Rule,
-                staged: DataFrame | None = None) -> DataFrame:
-    """One report row: n_staged, n_affected and n_null_key of a rule against
-    ``tables``.
+def mask_update(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
+    """The whole target with the assignments applied to reached rows.
 
-    Staged rows are first counted per key (a map-side combined aggregate, so
-    a hot key costs one row per task); the staged and NULL-key totals and the
-    semi join that counts reached target rows both read that one aggregate,
-    whose shuffle Spark reuses, so the staging is computed once.
+    Keeps every row, the row count, the column order and the column types;
+    assigned values are cast to the column type with ANSI casts, so a value
+    that does not fit fails the run.
     """
-    staged = stage(tables, rule) if staged is None else staged
+    return _apply(target, reduce_staged(staged, rule), rule)
+
+
+def _counts(target: DataFrame, reduced: DataFrame, rule: Rule) -> DataFrame:
     keys = _staged_keys(rule)
-    per_key = staged.groupBy(*[column(k) for k in keys]).agg(F.count("*").alias("__n"))
-    s = per_key.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).alias("n_staged"),
-        F.coalesce(F.sum(F.when(_any_null(keys), F.col("__n")).otherwise(0)), F.lit(0))
+    s = reduced.agg(
+        F.coalesce(F.sum(_ROWS), F.lit(0)).alias("n_staged"),
+        F.coalesce(F.sum(F.when(_any_null(keys), F.col(_ROWS)).otherwise(0)), F.lit(0))
         .alias("n_null_key"))
-    present = per_key.where(~_any_null(keys)).select(*[column(k) for k in keys])
-    a = (tables[rule.table].alias("tbl").join(present.alias("stg"), _key_condition(rule),
-                                              "left_semi")
+    present = reduced.where(~_any_null(keys)).select(*[column(k) for k in keys])
+    a = (target.alias("tbl").join(present.alias("stg"), _key_condition(rule), "left_semi")
          .agg(F.count("*").alias("n_affected")))
     zero = F.lit(0).cast("bigint")
     both = (s.select("n_staged", zero.alias("n_affected"), "n_null_key")
@@ -153,6 +158,20 @@ def rule_counts(tables: Mapping[str, DataFrame], rule: Rule,
         F.lit(rule.table).alias("table_name"), "n_staged", "n_affected", "n_null_key")
 
 
+def rule_counts(tables: Mapping[str, DataFrame], rule: Rule,
+                staged: DataFrame | None = None) -> DataFrame:
+    """One report row: n_staged, n_affected and n_null_key of a rule against
+    ``tables``.
+
+    The staged rows are reduced per key once; the staged and NULL-key totals
+    and the semi join that counts reached target rows all read that
+    reduction, whose shuffle Spark reuses, so the staging is computed once.
+    """
+    staged = stage(tables, rule) if staged is None else staged
+    keys_only = staged.select(*[column(k) for k in _staged_keys(rule)])
+    return _counts(tables[rule.table], reduce_staged(keys_only, rule), rule)
+
+
 def has_matches(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     """One row: whether the rule stages at least one row. ``limit(1)`` lets the
     scan stop at the first match."""
@@ -190,8 +209,9 @@ Snapshot = Callable[[DataFrame], DataFrame]
 
 
 def reliable_snapshot(df: DataFrame) -> DataFrame:
-    """Materialise staged rows in the session's checkpoint folder; the copy
-    survives executor loss and cuts the lineage between rules."""
+    """Materialise the reduced staged rows in the session's checkpoint
+    folder; the copy survives executor loss and cuts the lineage between
+    rules."""
     return df.checkpoint(eager=True)
 
 
@@ -199,8 +219,9 @@ def run_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
               snapshot: Snapshot = reliable_snapshot) -> RunResult:
     """Apply rules in order; each sees the tables as changed by earlier ones.
 
-    Every rule's staged rows are snapshotted before its update (the snapshot
-    keeps the plan of long rule chains linear). A rule without staged rows
+    Every rule's staged rows, reduced to one row per key, are snapshotted
+    before its update (the snapshot keeps the plan of long rule chains
+    linear and is all the update and the report read). A rule without staged rows
     changes nothing. Returns the new table mapping, the tables some rule
     reached at least one row of, and the per-rule report (rules with staged
     rows only).
@@ -212,12 +233,12 @@ def run_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
     changed: list[str] = []
     rows = []
     for rule in rules:
-        staged = snapshot(stage(current, rule))
-        counts = rule_counts(current, rule, staged).first()
+        reduced = snapshot(reduce_staged(stage(current, rule), rule))
+        counts = _counts(current[rule.table], reduced, rule).first()
         if counts["n_staged"] == 0:
             continue
         rows.append(tuple(counts))
-        current[rule.table] = mask_update(current[rule.table], staged, rule)
+        current[rule.table] = _apply(current[rule.table], reduced, rule)
         if counts["n_affected"] > 0 and rule.table not in changed:
             changed.append(rule.table)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
