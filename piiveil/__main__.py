@@ -28,7 +28,9 @@ def available_jobs() -> dict:
             if fn.__module__ != m.__name__ or name.startswith("_"):
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "root"] and \
+            params = list(sig.parameters.values())
+            if [q.name for q in params[:2]] == ["spark", "root"] and \
+                    all(q.default is not inspect.Parameter.empty for q in params[2:]) and \
                     str(sig.return_annotation) == "DataFrame":
                 out[name] = fn
     return out
