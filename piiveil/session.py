@@ -27,13 +27,29 @@ DEFAULT_CONF = {
 }
 
 
+# Starting point for large clusters (about 1000 executors, 100 TB of input):
+# many initial shuffle partitions that AQE coalesces to about 256 MB each,
+# skewed partitions split above 1 GB, 256 MB scan splits, and a broadcast
+# threshold that AQE applies to measured, not estimated, sizes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "piiveil",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs are tuned for;
+    ``cluster`` adds :data:`CLUSTER_CONF`."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
