@@ -18,6 +18,10 @@ from piiveil.session import new_run_dir
 from piiveil.sources.database import table_path
 from piiveil.sources.sinks import publish_tables, read_manifest, write_new
 
+# When set, a real batch also points the tables of this catalog database at
+# their masked locations (creating them as external tables when missing).
+CATALOG_CONF = "piiveil.catalog.database"
+
 # Keyed tables whose masked rows can be paired with their originals.
 KEYED_TABLES = {"property_contacts": "contact_id", "guest_reviews": "review_id",
                 "payout_accounts": "account_id"}
@@ -121,7 +125,8 @@ def real_batch(spark: SparkSession, root: str, run_id: str | None = None):
     if publication is None:
         changed = {t: result.tables[t] for t in result.changed}
         old = {t: table_path(root, t) for t in changed}
-        publication = publish_tables(spark, changed, old, f"{out}/tables", inputs=[root])
+        publication = publish_tables(spark, changed, old, f"{out}/tables", inputs=[root],
+                                     catalog_database=spark.conf.get(CATALOG_CONF, None))
     (spark.createDataFrame([(report_path,)], _COMMIT_SCHEMA).coalesce(1).write
      .mode("errorifexists").json(f"{out}/_committed"))
     return spark.read.parquet(report_path), publication

@@ -219,3 +219,22 @@ def test_three_table_rule_on_customers(spark, sf001):
     out = mask_update(tables["customer"], stage(tables, rule), rule)
     assert out.count() == 1500
     assert out.where("c_name = 'REDACTED' AND c_acctbal = 0.0").count() == 55
+
+
+def test_real_batch_switches_catalog_tables(spark, sf001):
+    import uuid
+    from piiveil.jobs import masking
+    db = f"masked_{uuid.uuid4().hex[:8]}"
+    spark.conf.set(masking.CATALOG_CONF, db)
+    try:
+        first = masking.masked_tables_publish(spark, sf001).collect()
+        published = masking.masked_tables_publish(spark, sf001).collect()
+    finally:
+        spark.conf.unset(masking.CATALOG_CONF)
+    assert {r.new_location for r in first}.isdisjoint({r.new_location for r in published})
+    for r in published:
+        t = spark.table(f"{db}.{r.table_name}")
+        assert t.count() == spark.read.parquet(r.new_location).count()
+        loc = [x for x in spark.sql(f"DESCRIBE TABLE EXTENDED {db}.{r.table_name}").collect()
+               if x.col_name == "Location"][0].data_type
+        assert loc.rstrip("/").endswith(r.new_location.rsplit("/", 1)[-1])
