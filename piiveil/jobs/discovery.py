@@ -226,9 +226,9 @@ def pii_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
     cols = catalog_columns(spark, tables)
     labelled = (pii_columns(cols, common.inventory(spark, root), common.answers(spark, root))
                 .join(cols.select("table_name", "column_name"), ["table_name", "column_name"]))
-    wanted = {r.table_name: sorted({x.column_name for x in labelled.collect()
-                                    if x.table_name == r.table_name})
-              for r in labelled.select("table_name").distinct().collect()}
+    wanted: dict[str, list[str]] = {}
+    for r in labelled.select("table_name", "column_name").distinct().collect():
+        wanted.setdefault(r.table_name, []).append(r.column_name)
     if not wanted:
         return labelled.select("table_name", "column_name", "pii_code").withColumn(
             "n_rows", F.lit(0).cast("bigint"))
