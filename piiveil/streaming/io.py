@@ -30,14 +30,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+DEFAULT_MAX_FILES = 1000
+
+
 def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """``<root>/<name>.parquet`` as a stream; a folder table streams its files,
-    a single-file table streams that file."""
+    a single-file table streams that file.
+
+    Micro-batches take at most ``max_files`` files (default
+    :data:`DEFAULT_MAX_FILES`), so a large backlog is worked off in bounded
+    batches even when a run processes everything available."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
+              .option("maxFilesPerTrigger", str(max_files or DEFAULT_MAX_FILES)))
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
