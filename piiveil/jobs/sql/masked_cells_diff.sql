@@ -67,7 +67,7 @@ l2 AS (
     CASE WHEN h THEN NULL ELSE session_info END AS session_info
   FROM (SELECT *, event_id IN (SELECT event_id FROM s_auth) AS h FROM l1)),
 d AS (
-  SELECT 'property_contacts', 'contact_id', CAST(0 AS BIGINT)
+  SELECT 'property_contacts' AS table_name, 'contact_id' AS column_name, CAST(0 AS BIGINT) AS n_changed
   UNION ALL
   SELECT 'property_contacts' AS table_name, 'property_id' AS column_name, CAST(count(*) FILTER (WHERE m.property_id IS DISTINCT FROM o.property_id) AS BIGINT) AS n_changed FROM c2 m JOIN property_contacts o USING (contact_id)
   UNION ALL
