@@ -23,6 +23,28 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+MARK_BITS = 1 << 26
+
+
+def marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key`` isn't in ``wanted``, before they are shuffled.
+
+    The keys are hashed into a bit table of fixed size (8 MB), which is broadcast.
+    No wanted row is ever dropped; the join that follows decides on the rest. With
+    very many keys the table fills up and simply stops helping.
+    """
+    def bit(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(MARK_BITS))
+
+    marks = wanted.select(F.bitmap_bucket_number(bit(key)).alias("_bucket"),
+                          F.bitmap_bit_position(bit(key)).alias("_bit")).groupBy("_bucket").agg(
+        F.bitmap_construct_agg("_bit").alias("_marks"))
+    place = F.bitmap_bit_position(bit(key))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(bit(key)) == F.col("_bucket")).where(
+        F.getbit(byte, F.pmod(place, 8).cast("int")) == 1).drop("_bucket", "_marks")
+
+
 def tiled(rows: DataFrame, group: str, member: str, tile_rows: int) -> DataFrame:
     """Split large groups into square tiles so that no task holds a whole group.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from piiveil.llm.groups import stored
+from piiveil.llm.groups import marked, stored
 from piiveil.llm.text_spans import Texts, mix, span_hashes, text_slices
 
 MIN_LINES = 2
@@ -143,7 +143,8 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
 
     wanted = repeated.where("place = first").groupBy("_id").agg(
         F.collect_list(F.struct("chunk", "start", "end")).alias("wanted"))
-    contents = texts.join(wanted, "_id").select("_text", "wanted").mapInArrow(
+    firsts = repeated.where("place = first").select("_id")
+    contents = marked(texts, "_id", firsts).join(wanted, "_id").select("_text", "wanted").mapInArrow(
         _contents, "chunk long, content binary")
     repeats = repeated.where("place != first").join(contents, "chunk").groupBy("_id").agg(
         F.collect_list(F.struct("start", "content")).alias("_repeats"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piiveil.llm.groups import by_tile, local_components, stored, tiled, whole_groups
+from piiveil.llm.groups import by_tile, local_components, marked, stored, tiled, whole_groups
 from piiveil.llm.text_spans import mix, shingle_sets
 from piiveil.operators.components import connected_components
 
@@ -147,7 +147,7 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     clusters = stored(connected_components(near, "doc_id", "head").withColumnRenamed("node", "doc_id"))
 
     tiles = tiled(clusters, "component", "doc_id", TILE_DOCUMENTS).select("doc_id", "tile", "side", "pair")
-    links = by_tile(texts.join(tiles, "doc_id")).mapInArrow(
+    links = by_tile(marked(texts, "doc_id", clusters).join(tiles, "doc_id")).mapInArrow(
         _links(min_similarity_percent), "doc_id long, other long")
     components = connected_components(links, "doc_id", "other").withColumnRenamed("node", "class_id")
 
