@@ -19,18 +19,18 @@ def stored(df: DataFrame) -> DataFrame:
     back: later steps read it, prune its columns and never repeat its work, even
     if executors are lost."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 MARK_BITS = 1 << 26
 
 
-def marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``key`` isn't in ``wanted``, before they are shuffled.
+def marked(rows: DataFrame, key: str, wanted: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: false only for rows whose ``key`` surely isn't in ``wanted``.
 
-    The keys are hashed into a bit table of fixed size (8 MB), which is broadcast.
-    No wanted row is ever dropped; the join that follows decides on the rest. With
+    Rows with a false flag need not be shuffled to be joined with ``wanted``. The
+    keys are hashed into a bit table of fixed size (8 MB), which is broadcast. With
     very many keys the table fills up and simply stops helping.
     """
     def bit(column: str):
@@ -41,8 +41,8 @@ def marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         F.bitmap_construct_agg("_bit").alias("_marks"))
     place = F.bitmap_bit_position(bit(key))
     byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(bit(key)) == F.col("_bucket")).where(
-        F.getbit(byte, F.pmod(place, 8).cast("int")) == 1).drop("_bucket", "_marks")
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(bit(key)) == F.col("_bucket"), "left").withColumn(
+        flag, F.coalesce(F.getbit(byte, F.pmod(place, 8).cast("int")) == 1, F.lit(False))).drop("_bucket", "_marks")
 
 
 def tiled(rows: DataFrame, group: str, member: str, tile_rows: int) -> DataFrame:

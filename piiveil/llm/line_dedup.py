@@ -139,20 +139,25 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         "place", F.monotonically_increasing_id()))
     several = chunks.groupBy("chunk").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(
         "n > 1").drop("n")
-    repeated = stored(chunks.join(several, "chunk"))
+    several = stored(several)
+    repeated = stored(marked(chunks, "chunk", several, "_again").where("_again").drop("_again").join(several, "chunk"))
 
     wanted = repeated.where("place = first").groupBy("_id").agg(
         F.collect_list(F.struct("chunk", "start", "end")).alias("wanted"))
     firsts = repeated.where("place = first").select("_id")
-    contents = marked(texts, "_id", firsts).join(wanted, "_id").select("_text", "wanted").mapInArrow(
+    contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select("_text", "wanted").mapInArrow(
         _contents, "chunk long, content binary")
     repeats = repeated.where("place != first").join(contents, "chunk").groupBy("_id").agg(
         F.collect_list(F.struct("start", "content")).alias("_repeats"))
     repeats = repeats.withColumnRenamed("_id", "_repeated_in")
-    joined = documents.join(repeats, F.col(id_column) == F.col("_repeated_in"), "left").drop("_repeated_in")
+    later = repeated.where("place != first").select(F.col("_id").alias(id_column))
+    split = marked(documents, id_column, later, "_changes")
+    joined = split.where("_changes").drop("_changes").join(
+        repeats, F.col(id_column) == F.col("_repeated_in"), "left").drop("_repeated_in")
     span = StructType().add("start", IntegerType()).add("end", IntegerType())
     schema = StructType(documents.schema.fields + [StructField("_removed", ArrayType(span))])
-    return joined.mapInArrow(_clean(text_column, copy_share), schema)
+    untouched = split.where("not _changes").drop("_changes").withColumn("_removed", F.array().cast(schema["_removed"].dataType))
+    return joined.mapInArrow(_clean(text_column, copy_share), schema).unionByName(untouched)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

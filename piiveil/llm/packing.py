@@ -27,40 +27,70 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 1 << 15
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 150_000
+
+ASCII_LETTER = np.zeros(256, dtype=bool)
+ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+MARK = np.zeros(256, dtype=bool)
+MARK[[ord(c) for c in ".,;:!?"]] = True
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class _Words:
+    """A tokenizer that remembers the ids of the words it met lately, by their hash."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.recent: dict[int, list[int]] = {}
+        self.older: dict[int, list[int]] = {}
+
+    def ids(self, words: list[int], spell) -> list[list[int]]:
+        """Ids of each word; ``spell`` gives the strings of the positions asked for."""
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.recent, self.older = {}, self.recent
+        found = [self.recent.get(word) or self.older.get(word) for word in words]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            for i, new in zip(missing, self.tokenizer.encode_batch_fast(spell(missing), add_special_tokens=False)):
+                found[i] = new.ids
+        self.recent.update(zip(words, found))
+        return found
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    """The tokenizer and the ids of words met so far, by hash of the word."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path), {}
+def _words(path: str) -> _Words:
+    return _Words(path)
+
+
+def _word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of the texts that no token reaches across: words between ASCII white
+    space, cut again where a punctuation mark follows an ASCII letter."""
+    start, end, _ = runs(texts, ~SPACE[texts.data])
+    cut = np.flatnonzero(ASCII_LETTER[texts.data[:-1]] & MARK[texts.data[1:]]) + 1
+    places = np.zeros((2, len(texts.data) + 1), bool)
+    places[0, start], places[1, end], places[:, cut] = True, True, True
+    start = np.flatnonzero(places[0])
+    return start, np.flatnonzero(places[1]), np.searchsorted(texts.starts, start, side="right") - 1
 
 
 def _token_ids(texts: Texts, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row and the number of each text. Tokens never reach
-    across ASCII white space, so each distinct word is tokenized once."""
-    tokenizer, known = _tokenizer(path)
-    start, end, owner = runs(texts, ~SPACE[texts.data])
+    """Ids of all texts in a row and the number of ids of each text. Each distinct
+    word is tokenized once."""
+    start, end, owner = _word_spans(texts)
     codes, words = pd.factorize(span_hashes(texts.data, start, end, lower=False))
-    words = words.tolist()
-    missing = [i for i, word in enumerate(words) if word not in known]
-    if missing:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            missing = range(len(words))
-        first = np.zeros(len(words), np.int64)
-        first[codes[::-1]] = np.arange(len(codes))[::-1]
+    first = np.zeros(len(words), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+
+    def spell(which: list[int]) -> list[str]:
         data = texts.data.tobytes()
-        strings = [data[start[first[i]]:end[first[i]]].decode("utf-8", "replace") for i in missing]
-        for i, found in zip(missing, tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-            known[words[i]] = found.ids
-    ids = [known[word] for word in words]
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(start[first[which]].tolist(), end[first[which]].tolist())]
+
+    ids = _words(path).ids(words.tolist(), spell)
     sizes = np.array([len(x) for x in ids], np.int64)
     flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
     begin = np.concatenate(([0], np.cumsum(sizes)))[:-1]

@@ -147,7 +147,8 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     clusters = stored(connected_components(near, "doc_id", "head").withColumnRenamed("node", "doc_id"))
 
     tiles = tiled(clusters, "component", "doc_id", TILE_DOCUMENTS).select("doc_id", "tile", "side", "pair")
-    links = by_tile(marked(texts, "doc_id", clusters).join(tiles, "doc_id")).mapInArrow(
+    clustered = marked(texts, "doc_id", clusters, "_near").where("_near").drop("_near")
+    links = by_tile(clustered.join(tiles, "doc_id")).mapInArrow(
         _links(min_similarity_percent), "doc_id long, other long")
     components = connected_components(links, "doc_id", "other").withColumnRenamed("node", "class_id")
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from piiveil.llm.samples import held_out, labelled_sample
 from piiveil.llm.text_spans import LETTER, Texts, runs, span_hashes, text_slices
 
-SAMPLE_PER_LABEL = 1000
+SAMPLE_PER_LABEL = 700
+FIT_BYTES = 1 << 19
 FREQUENT_FEATURES = 500
 BEGINNINGS = (4, 5)
 MIN_DOCUMENTS = 3
@@ -163,35 +164,43 @@ def fit(sample: pa.Table) -> Field:
                      np.array([4.0 if len(label) and label.all() else -4.0, 0.0, 0.0]))
     hashed, owners, at = [], [], 0
     for chunk in sample["text"].chunks:
-        for texts in text_slices(chunk):
+        for texts in text_slices(chunk, FIT_BYTES):
             _, _, owner, words = _words(texts)
-            hashed.append(words)
-            owners.append(owner + texts.first + at)
+            if len(owner):
+                hashed.append(words)
+                owners.append(owner + texts.first + at)
         at += len(chunk)
-    hashed, owner = np.concatenate(hashed, axis=1), np.concatenate(owners)
-    lexicon = _explaining_features(hashed, owner, label)
-    features, counts = np.unique(hashed, return_counts=True)
+    lexicon = _explaining_features(np.concatenate(hashed, axis=1), np.concatenate(owners), label)
+    features, counts = np.unique(np.concatenate(hashed, axis=1), return_counts=True)
     features = np.union1d(lexicon, features[np.argsort(-counts, kind="stable")[:FREQUENT_FEATURES]])
-    size = len(features) + 1
-    tags = (_places(lexicon, hashed) < len(lexicon)).any(axis=0) & label[owner]
-    place = _places(features, hashed)
-    first = np.concatenate(([True], owner[1:] != owner[:-1]))
-    count = lambda values: sum(np.bincount(row, values, size) for row in place)
-    wanted = count(tags)
-    seen = np.stack([[(~first[1:] & (tags[:-1] == i) & (tags[1:] == j)).sum() for j in (0, 1)] for i in (0, 1)])
+    size, words = len(features) + 1, sum(map(len, owners))
+    count = lambda place, values: sum(np.bincount(row, values, size) for row in place)
+    wanted, seen, parts = np.zeros(size), np.zeros((2, 2)), []
+    for found, owner in zip(hashed, owners):
+        tags = (_places(lexicon, found) < len(lexicon)).any(axis=0) & label[owner]
+        place = _places(features, found).astype(np.int32)
+        first = np.concatenate(([True], owner[1:] != owner[:-1]))
+        wanted += count(place, tags)
+        seen += [[(~first[1:] & (tags[:-1] == i) & (tags[1:] == j)).sum() for j in (0, 1)] for i in (0, 1)]
+        parts.append((place, first))
+    del hashed
 
     weights, pairs = np.full(size, -1.0), np.zeros((2, 2))
     power, pair_power = np.full(size, 1e-8), np.full((2, 2), 1e-8)
     for _ in range(STEPS):
-        toxic, joint = marginals(weights[place].sum(axis=0), pairs, first)
-        slope = wanted - count(toxic) - SHRINK * len(owner) / size * weights
-        pair_slope = seen - joint.sum(axis=2) - SHRINK * len(owner) * pairs
+        slope = wanted - SHRINK * words / size * weights
+        pair_slope = seen - SHRINK * words * pairs
+        for place, first in parts:
+            toxic, joint = marginals(weights[place].sum(axis=0), pairs, first)
+            slope -= count(place, toxic)
+            pair_slope -= joint.sum(axis=2)
         power += slope ** 2
         pair_power += pair_slope ** 2
         weights += STEP_SIZE * slope / np.sqrt(power)
         pairs += STEP_SIZE * pair_slope / np.sqrt(pair_power)
 
-    seen_by = _summary(marginals(weights[place].sum(axis=0), pairs, first)[0], owner, len(label))
+    toxic = np.concatenate([marginals(weights[place].sum(axis=0), pairs, first)[0] for place, first in parts])
+    seen_by = _summary(toxic, np.concatenate(owners), len(label))
     document = np.zeros(3)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-document @ seen_by))
