@@ -106,12 +106,14 @@ def _clean(text_column: str, copy_share: float | None):
             removed: list[list] = [[] for _ in range(batch.num_rows)]
             column = batch.column(place)
             if len(changed):
-                texts = column.cast(pa.binary()).to_pylist()
+                texts = list(column.cast(pa.binary()))
                 for i in changed.tolist():
-                    spans = _repeated_spans(texts[i], repeats[i].as_py(), copy_share)
+                    text = texts[i].as_py()
+                    spans = _repeated_spans(text, repeats[i].as_py(), copy_share)
                     removed[i] = [{"start": a, "end": b} for a, b in spans]
                     for a, b in reversed(spans):
-                        texts[i] = texts[i][:a] + texts[i][b:]
+                        text = text[:a] + text[b:]
+                    texts[i] = text
                 column = pa.array(texts, pa.binary()).cast(pa.string())
             arrays = [column if k == place else batch.column(k) for k in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(

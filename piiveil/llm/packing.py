@@ -10,9 +10,9 @@ sequences, so what it may leave open at its end hardly counts.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 1 << 15
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 
 ASCII_LETTER = np.zeros(256, dtype=bool)
 ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -46,18 +46,19 @@ class _Words:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent: dict[int, list[int]] = {}
-        self.older: dict[int, list[int]] = {}
+        self.recent: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
-    def ids(self, words: list[int], spell) -> list[list[int]]:
-        """Ids of each word; ``spell`` gives the strings of the positions asked for."""
+    def ids(self, words: list[int], spell) -> list[bytes]:
+        """Ids of each word as 32-bit numbers; ``spell`` gives the strings of the
+        positions asked for."""
         if len(self.recent) > REMEMBERED_WORDS:
             self.recent, self.older = {}, self.recent
-        found = [self.recent.get(word) or self.older.get(word) for word in words]
+        found = [self.recent.get(word, self.older.get(word)) for word in words]
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
             for i, new in zip(missing, self.tokenizer.encode_batch_fast(spell(missing), add_special_tokens=False)):
-                found[i] = new.ids
+                found[i] = array("I", new.ids).tobytes()
         self.recent.update(zip(words, found))
         return found
 
@@ -91,8 +92,8 @@ def _token_ids(texts: Texts, path: str) -> tuple[np.ndarray, np.ndarray]:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(start[first[which]].tolist(), end[first[which]].tolist())]
 
     ids = _words(path).ids(words.tolist(), spell)
-    sizes = np.array([len(x) for x in ids], np.int64)
-    flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+    sizes = np.array([len(x) for x in ids], np.int64) // 4
+    flat = np.frombuffer(b"".join(ids), np.uint32)
     begin = np.concatenate(([0], np.cumsum(sizes)))[:-1]
     if not len(codes):
         return flat, np.zeros(len(texts.starts), np.int64)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -52,8 +52,17 @@ _LOWER_BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
 _PLACE = mix(np.arange(1000, 1000 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
-@lru_cache(maxsize=4)
 def _powers(length: int, base: int) -> np.ndarray:
+    """Powers of ``base``; the table for slices of the usual size is kept."""
+    return _usual_powers(base)[:length] if length <= SLICE_BYTES + 1 else _new_powers(length, base)
+
+
+@lru_cache(maxsize=2)
+def _usual_powers(base: int) -> np.ndarray:
+    return _new_powers(SLICE_BYTES + 1, base)
+
+
+def _new_powers(length: int, base: int) -> np.ndarray:
     out = np.full(length, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -100,10 +109,10 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     """A 64-bit hash of each span of bytes; ``lower`` treats A-Z as a-z."""
     if not len(start):
         return np.zeros(0, np.uint64)
-    size = max(SLICE_BYTES + 1, 1 << int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * _powers(size, _FACTOR)[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(size, _INVERSE)[start] + (end - start).astype(np.uint64))
+    np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * _powers(len(data), _FACTOR), out=sums[1:])
+    back = _powers(len(data), _INVERSE)[start]
+    return mix((sums[end] - sums[start]) * back + (end - start).astype(np.uint64))
 
 
 def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:

@@ -65,13 +65,14 @@ def _places(features: np.ndarray, hashed: np.ndarray) -> np.ndarray:
     return out
 
 
-def marginals(scores: np.ndarray, pairs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, pairs: np.ndarray, first: np.ndarray,
+              with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Forward-backward for two labels over many texts in one pass.
 
     ``scores`` is the advantage of the toxic label at each word, ``pairs`` the
     scores of neighbouring labels, ``first`` marks the first word of each text.
-    Returns the probability of the toxic label at each word, and of each label
-    pair with the word before (zero at first words).
+    Returns the probability of the toxic label at each word and, on request, of each
+    label pair with the word before (zero at first words).
 
     The words form one chain of 2x2 steps; the step into a first word forgets what
     came before. The chain is cut into columns that advance together.
@@ -116,6 +117,8 @@ def marginals(scores: np.ndarray, pairs: np.ndarray, first: np.ndarray) -> tuple
         behind /= behind.sum(axis=0)
     both = forward * backward
     toxic = (both[:, 1] / both.sum(axis=1)).T.reshape(-1)[:n]
+    if not with_pairs:
+        return toxic, None
     joint = before.transpose(1, 0, 2)[:, None] * step * backward.transpose(1, 0, 2)[None]
     joint = (joint / joint.sum(axis=(0, 1))).transpose(0, 1, 3, 2).reshape(2, 2, -1)[:, :, :n]
     return toxic, np.where(first, 0, joint)
@@ -191,7 +194,7 @@ def fit(sample: pa.Table) -> Field:
         slope = wanted - SHRINK * words / size * weights
         pair_slope = seen - SHRINK * words * pairs
         for place, first in parts:
-            toxic, joint = marginals(weights[place].sum(axis=0), pairs, first)
+            toxic, joint = marginals(weights[place].sum(axis=0), pairs, first, with_pairs=True)
             slope -= count(place, toxic)
             pair_slope -= joint.sum(axis=2)
         power += slope ** 2
