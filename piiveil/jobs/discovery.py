@@ -3,6 +3,8 @@ inventory and pattern-based suggestions."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from piiveil.operators.labeling import (
     answer_conflicts, label_columns, review_progress, validate_answers)
 from piiveil.session import new_run_dir
 from piiveil.sources.inventory_file import read_inventory, write_inventory
+from piiveil.sources.markers import first_record, put_record
 from piiveil.sources.sinks import create_typed_table, append_batch, write_new
 from piiveil.sources.database import read_table
 from piiveil.sources.schemas import REVIEW_ANSWERS
@@ -60,13 +63,13 @@ def pii_review_sheet(spark: SparkSession, root: str) -> DataFrame:
     """Five smallest distinct values (as text) of each column of every pending
     table; one scan per pending table."""
     _, pending = _pending(spark, root)
-    return P.smallest_samples(P.long_form(pending))
+    return P.smallest_samples(P.task_samples(pending))
 
 
 def table_profile_samples(spark: SparkSession, root: str) -> DataFrame:
     """Five smallest distinct values (as text) of every login_events column."""
     le = read_table(spark, root, "login_events")
-    return P.smallest_samples(P.long_form({"login_events": le}))
+    return P.smallest_samples(P.task_samples({"login_events": le}))
 
 
 def column_smallest_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +81,7 @@ def column_smallest_samples(spark: SparkSession, root: str) -> DataFrame:
 def column_sample_preview(spark: SparkSession, root: str) -> DataFrame:
     """One preview line per column of each pending table."""
     _, pending = _pending(spark, root)
-    samples = P.smallest_samples(P.long_form(pending))
+    samples = P.smallest_samples(P.task_samples(pending))
     return P.sample_preview(samples, catalog_columns(spark, pending))
 
 
@@ -151,24 +154,24 @@ def pii_discovery_run(spark: SparkSession, root: str, run_id: str | None = None
        as read back.
 
     Rerunning with the same ``run_id`` after step 4 returns the written
-    inventory unchanged.
+    inventory unchanged; after a stop at any earlier point it starts again.
     """
     out = new_run_dir(spark, "discovery", run_id)
-    try:
-        return read_inventory(spark, f"{out}/inventory").cache()
-    except Exception:
-        pass
+    finished = first_record(spark, f"{out}/_finished", "inventory string")
+    if finished is not None:
+        return read_inventory(spark, finished.inventory)
     saved = common.inventory(spark, root)
     tables = common.database(spark, root)
     pending = pending_tables(catalog_tables(spark, tables), saved)
     names = [r.table_name for r in pending.collect()]
     pending_tabs = {n: tables[n] for n in tables if n in names}
     if pending_tabs:
-        write_new(P.smallest_samples(P.long_form(pending_tabs)), f"{out}/review_sheet")
+        write_new(P.smallest_samples(P.task_samples(pending_tabs)), f"{out}/review_sheets/v-{uuid.uuid4().hex}")
     cols = catalog_columns(spark, tables).join(pending, "table_name", "left_semi")
     new = nest_labels(label_columns(cols, common.answers(spark, root)))
-    path = write_inventory(merge_inventory(saved, new), f"{out}/inventory")
-    return read_inventory(spark, path)
+    path = write_inventory(merge_inventory(saved, new), f"{out}/inventories/v-{uuid.uuid4().hex}")
+    put_record(spark, f"{out}/_finished", (path,), "inventory string")
+    return read_inventory(spark, first_record(spark, f"{out}/_finished", "inventory string").inventory)
 
 
 def pii_pattern_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -187,17 +190,11 @@ def pii_pattern_scan(spark: SparkSession, root: str) -> DataFrame:
 def pii_review_with_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Review sheet of pending tables with pattern hit counts and a suggested code.
 
-    One scan per table: distinct cells with their row counts serve both the
-    preview (smallest values) and the hit counts (patterns run once per
-    distinct value, weighted by its count)."""
+    Each table is scanned once for the preview and once for the hits; both
+    scans shuffle only a few rows per column and task."""
     _, pending = _pending(spark, root)
-    counts = P.value_counts(P.long_form(pending))
-    samples = P.smallest_samples(counts)
-    v = F.col("value")
-    hits = counts.groupBy("table_name", "column_name").agg(
-        F.sum(F.when(v.isNotNull(), F.col("cnt")).otherwise(0)).alias("n_values"),
-        F.sum(F.when(P.has_email(v), F.col("cnt")).otherwise(0)).alias("email_hits"),
-        F.sum(F.when(P.has_phone(v), F.col("cnt")).otherwise(0)).alias("phone_hits"))
+    samples = P.smallest_samples(P.task_samples(pending))
+    hits = P.pattern_hits(P.long_form(pending))
     z = F.lit(0).cast("bigint")
     return (P.sample_preview(samples, catalog_columns(spark, pending))
             .join(hits, ["table_name", "column_name"], "left")
@@ -229,9 +226,10 @@ def pii_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
     wanted: dict[str, list[str]] = {}
     for r in labelled.select("table_name", "column_name").distinct().collect():
         wanted.setdefault(r.table_name, []).append(r.column_name)
+    counts = ("n_rows", "n_filled", "n_distinct", "n_distinct_norm")
     if not wanted:
-        return labelled.select("table_name", "column_name", "pii_code").withColumn(
-            "n_rows", F.lit(0).cast("bigint"))
+        return labelled.select("table_name", "column_name", F.col("pii_code").cast("int"),
+                               *(F.lit(0).cast("bigint").alias(c) for c in counts))
     long = P.long_form({t: tables[t] for t in wanted}, wanted)
     vc = P.value_counts(long)
     norm = F.lower(F.trim("value"))
@@ -240,10 +238,9 @@ def pii_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(0)).alias("n_filled"),
         F.count("value").alias("n_distinct"),
         F.count_distinct(F.when(norm != "", norm)).alias("n_distinct_norm"))
-    return labelled.join(stats, ["table_name", "column_name"]).select(
+    return labelled.join(stats, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.col("pii_code").cast("int"),
-        *[F.col(c).cast("bigint") for c in ("n_rows", "n_filled", "n_distinct",
-                                             "n_distinct_norm")])
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def column_stats_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +271,7 @@ def review_answers_append(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "answers")
     name = f"review_answers_{out.rsplit('-', 1)[-1]}"
     create_typed_table(spark, name, REVIEW_ANSWERS, f"{out}/table")
-    append_batch(spark, name, answers.where(F.col("answer_id") % 2 == 1))
+    append_batch(spark, name, answers.where(F.col("answer_id") % 2 != 0))
     append_batch(spark, name, answers.where(F.col("answer_id") % 2 == 0))
     return spark.table(name)
 

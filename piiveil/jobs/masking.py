@@ -13,9 +13,11 @@ from piiveil.functions.pii import column
 from piiveil.jobs import common
 from piiveil.plans.engine import (
     dry_run_report, has_matches, reached_rows, run_plans, run_rules, stage)
+from piiveil.plans.rules import Join, Rule
 from piiveil.plans.validate import require_valid, validate_rules
 from piiveil.session import new_run_dir
 from piiveil.sources.database import table_path
+from piiveil.sources.markers import first_record, put_record
 from piiveil.sources.sinks import publish_tables, read_manifest, write_new
 
 # When set, a real batch also points the tables of this catalog database at
@@ -27,24 +29,62 @@ KEYED_TABLES = {"property_contacts": "contact_id", "guest_reviews": "review_id",
                 "payout_accounts": "account_id"}
 
 
+def run_plan_tables(spark: SparkSession, tables: dict[str, DataFrame], rules: list[Rule],
+                    out: str) -> dict[str, DataFrame]:
+    """Run the rules of one plan for real and return every target as written.
+
+    All rules are validated before anything runs. Each target is written whole to
+    a new folder below ``out``, also if no row was reached, and read back.
+    """
+    require_valid(tables, rules)
+    result = run_rules(spark, tables, rules)
+    targets = dict.fromkeys(rule.table for rule in rules)
+    written = {t: write_new(result.tables[t], f"{out}/{t}") for t in targets}
+    return {t: spark.read.schema(tables[t].schema).parquet(path) for t, path in written.items()}
+
+
 def run_plan(spark: SparkSession, root: str, plan_name: str,
              out_dir: str | None = None) -> DataFrame:
-    """Run one masking plan for real and return its target as written.
+    """Run one saved masking plan and return its only target as written.
 
-    The plan's rules are read from ``masking_rules`` and validated before
-    anything runs; the masked table is written to a new folder (never over its
-    input) and read back. Masking is idempotent on its own output.
+    Masking is idempotent on its own output. Plans with several targets go
+    through :func:`run_plan_tables`.
     """
-    tables = common.database(spark, root)
     rules = common.rules(spark, root, plan_name)
     if not rules:
         raise ValueError(f"no rules for plan {plan_name!r}")
-    require_valid(tables, rules)
-    result = run_rules(spark, tables, rules)
-    target = rules[0].table
-    out = out_dir or new_run_dir(spark, f"plan-{plan_name}")
-    path = write_new(result.tables[target], f"{out}/{target}")
-    return spark.read.schema(tables[target].schema).parquet(path)
+    if len({rule.table for rule in rules}) > 1:
+        raise ValueError(f"plan {plan_name!r} changes several tables")
+    written = run_plan_tables(spark, common.database(spark, root), rules,
+                              out_dir or new_run_dir(spark, f"plan-{plan_name}"))
+    return written[rules[0].table]
+
+
+def masking_plan_offboarding(spark: SparkSession, root: str) -> DataFrame:
+    """Blank the personal data kept about properties that are no longer active:
+    contacts, account holders and owners, in one plan over three tables. Returns
+    the rows of all three tables after the plan."""
+    def rule(index: int, table: str, key: str, joins: tuple, assignments: tuple) -> Rule:
+        return Rule("offboarding", index, table, "t", f"offboarded_{table}", fields=(f"t.{key}",),
+                    where=("p.is_active = false" if joins else "t.is_active = false",),
+                    assignments=assignments, keys=((key, key),), joins=joins)
+
+    inactive = (Join("properties", "p", ("p.property_id = t.property_id",)),)
+    rules = [
+        rule(1, "property_contacts", "contact_id", inactive,
+             ("full_name = 'REDACTED'", "email = NULL", "phone = NULL", "notes = NULL")),
+        rule(2, "payout_accounts", "account_id", inactive, ("holder_name = 'REDACTED'",)),
+        rule(3, "properties", "property_id", (),
+             ("owner_name = 'REDACTED'", "owner_email = NULL", "owner_phone = NULL"))]
+    written = run_plan_tables(spark, common.database(spark, root), rules, new_run_dir(spark, "plan-offboarding"))
+    none = "cast(null as string)"
+    shown = {"property_contacts": ("contact_id", "full_name", "email", "phone", "notes"),
+             "payout_accounts": ("account_id", "holder_name", none, none, none),
+             "properties": ("property_id", "owner_name", "owner_email", "owner_phone", none)}
+    names = ("row_id", "person", "email", "phone", "notes")
+    return reduce(lambda a, b: a.unionByName(b), [
+        written[t].select(F.lit(t).alias("table_name"), *(F.expr(c).alias(n) for c, n in zip(columns, names)))
+        for t, columns in shown.items()])
 
 
 def masking_plan_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -111,10 +151,7 @@ _COMMIT_SCHEMA = "report string"
 def real_batch(spark: SparkSession, root: str, run_id: str | None = None):
     """(report, publication) of the real batch run ``run_id``."""
     out = new_run_dir(spark, "batch", run_id)
-    try:
-        committed = spark.read.schema(_COMMIT_SCHEMA).json(f"{out}/_committed").first()
-    except Exception:
-        committed = None
+    committed = first_record(spark, f"{out}/_committed", _COMMIT_SCHEMA)
     if committed is not None:
         return (spark.read.parquet(committed.report),
                 read_manifest(spark, f"{out}/tables"))
@@ -127,8 +164,7 @@ def real_batch(spark: SparkSession, root: str, run_id: str | None = None):
         old = {t: table_path(root, t) for t in changed}
         publication = publish_tables(spark, changed, old, f"{out}/tables", inputs=[root],
                                      catalog_database=spark.conf.get(CATALOG_CONF, None))
-    (spark.createDataFrame([(report_path,)], _COMMIT_SCHEMA).coalesce(1).write
-     .mode("errorifexists").json(f"{out}/_committed"))
+    put_record(spark, f"{out}/_committed", (report_path,), _COMMIT_SCHEMA)
     return spark.read.parquet(report_path), publication
 
 

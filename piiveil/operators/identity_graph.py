@@ -1,13 +1,7 @@
 """Person clusters: e-mail addresses and telephone numbers that stand on one
 row are linked, and connected identifiers form one person's cluster.
 
-Connected components are computed with min-label propagation plus pointer
-jumping, entirely as DataFrame joins and aggregations: every round each node
-takes the smallest label among itself and its neighbours, then the label of
-its label. Rounds grow with the logarithm of the cluster diameter in practice;
-each round's labels are checkpointed to the shared checkpoint folder, so the
-lineage stays flat and a lost executor recomputes one round at most. A hub
-identifier with many links only adds rows to map-side combined aggregations.
+The clusters are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -18,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piiveil.functions.pii import email_identifier, phone_identifier
+from piiveil.operators.components import connected_components
 
 
 def identifier_pairs(sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
@@ -32,36 +27,6 @@ def identifier_pairs(sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                         snapshot=lambda df: df.checkpoint(eager=True)) -> DataFrame:
-    """``(node, label)`` with label the smallest node of its component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction). Raises if the labels do not settle in ``max_rounds``.
-    """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = snapshot(both)
-    labels = snapshot(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        # Smallest label among a node and its neighbours.
-        msgs = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        step = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of the label.
-        jump = step.join(step.select(F.col("node").alias("label"),
-                                     F.col("label").alias("label2")), "label", "left")
-        nxt = snapshot(jump.select("node", F.least("label", F.coalesce("label2", "label"))
-                                   .alias("label")))
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not settle")
-
-
 def identity_clusters(sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
     """One row per identifier: kind, normalised value and cluster (the
     smallest member written as kind:value)."""
@@ -69,9 +34,9 @@ def identity_clusters(sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
     nodes = (pairs.select(F.col("a").alias("node"))
              .unionByName(pairs.select(F.col("b").alias("node")))
              .where(F.col("node").isNotNull()))
-    edges = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
-    labels = connected_components(nodes, edges)
+    links = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull()).unionByName(
+        nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
+    labels = connected_components(links, "a", "b")
     return labels.select(F.split("node", ":", 2)[0].alias("kind"),
                          F.split("node", ":", 2)[1].alias("value"),
-                         F.col("label").alias("cluster"))
+                         F.col("component").alias("cluster"))

@@ -14,8 +14,11 @@ frequent values) aggregate partially and shuffle only fixed-size buffers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +73,29 @@ def _rank_smallest(distinct_values: DataFrame, order: Column, n: int,
             .withColumn("sample_rank", F.col("sample_rank").cast("int")))
 
 
+def task_samples(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
+    """``(table_name, column_name, value)`` with at most the ``n`` smallest distinct
+    text values, NULL first, of each column and task: all that :func:`smallest_samples`
+    can need. Each table is scanned once and nothing is shuffled."""
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, pa.Array] = {}
+        for batch in batches:
+            for name, values in zip(batch.schema.names, batch.columns):
+                known = pa.concat_arrays([kept[name], values]) if name in kept else values
+                known = pc.unique(known)
+                kept[name] = known.take(pc.array_sort_indices(known, null_placement="at_start")[:n])
+        for name, values in kept.items():
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), values],
+                                             names=["column_name", "value"])
+
+    parts = [df.select([column(c).cast("string").alias(c) for c in df.columns]).mapInArrow(
+        smallest, "column_name string, value string").select(F.lit(name).alias("table_name"), "column_name", "value")
+        for name, df in tables.items() if df.columns]
+    if not parts:
+        raise ValueError("no columns to profile")
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def smallest_samples(long: DataFrame, n: int = 5) -> DataFrame:
     """Per column the n smallest distinct text values, NULL first, then binary
     (code point) order: table_name, column_name, sample_rank, sample_value."""
@@ -190,12 +216,16 @@ def distinct_estimate(tables: Mapping[str, DataFrame], lg_config_k: int = 14) ->
     One scan per table. Each column feeds a DataSketches HLL sketch with
     2^lg_config_k buckets (relative standard error about 0.8% at 14), a
     fixed-size binary buffer merged map-side, so the shuffle is a few
-    kilobytes per column and task. Small cardinalities are counted exactly.
+    kilobytes per column and task. Small cardinalities are counted exactly. The
+    sketch leaves out empty strings, so a column that holds one counts it extra.
     """
     def build(name: str, df: DataFrame) -> DataFrame:
         aggs = [F.count("*").alias("__n")] + [
             F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f.name, f.dataType),
-                                                   lg_config_k)).alias(f.name)
+                                                   lg_config_k)).alias(f.name) if not isinstance(
+                f.dataType, T.StringType) else (F.hll_sketch_estimate(F.hll_sketch_agg(
+                    _sketchable(f.name, f.dataType), lg_config_k))
+                    + F.coalesce(F.max((column(f.name) == "").cast("int")), F.lit(0))).alias(f.name)
             for f in df.schema.fields]
         wide = df.agg(*aggs)
         return (wide.unpivot([column("__n")], [column(c) for c in df.columns],
@@ -294,47 +324,24 @@ def email_share_sample(spark: SparkSession, tables: Mapping[str, DataFrame],
 
     About ``target`` non-NULL values per column keep the absolute error under
     one percentage point with 95% probability (1.96 * 0.5 / sqrt(n) <= 0.01
-    for n >= 9604). The first sample is sized from the table's row count; a
-    column that comes back with too few non-NULL values (mostly NULL) is
-    sampled again at a fraction scaled to its fill rate. Small tables are read
-    whole, so their share is exact.
+    for n >= 9604). One pass counts each column's non-NULL values, which sets the
+    fraction of each column, so sparse columns give as many values as full ones.
+    Columns with few values are read whole, so their share is exact.
     """
-    out = []
-    for name, df in tables.items():
+    def build(name: str, df: DataFrame) -> DataFrame | None:
         cols = string_columns(df)
         if not cols:
-            continue
-        n = df.count()
-        frac = 1.0 if n == 0 else min(1.0, 1.5 * target / n)
-        first = _sample_shares(df, name, cols, frac, seed)
-        rows = first.collect()
-        short = {r.column_name: r.sampled for r in rows
-                 if frac < 1.0 and r.sampled < target}
-        keep = [r for r in rows if r.column_name not in short]
-        out.extend(tuple(r) for r in keep)
-        for c, got in short.items():
-            fill = max(got, 1) / (frac * n)
-            f2 = min(1.0, 1.5 * target / max(fill * n, 1.0))
-            out.extend(tuple(r) for r in _sample_shares(df, name, [c], f2, seed + 1).collect())
-    schema = T.StructType([T.StructField("table_name", T.StringType()),
-                           T.StructField("column_name", T.StringType()),
-                           T.StructField("est_share", T.DoubleType()),
-                           T.StructField("sampled", T.LongType())])
-    return spark.createDataFrame(out, schema)
-
-
-def _sample_shares(df: DataFrame, name: str, cols: list[str], frac: float,
-                   seed: int) -> DataFrame:
-    picked = df.select([column(c) for c in cols])
-    s = picked if frac >= 1.0 else picked.sample(False, frac, seed)
-    wide = s.agg(*[F.struct(F.count(column(c)).alias("n"),
-                            F.count_if(has_email(c)).alias("h")).alias(c)
-                   for c in cols])
-    return (wide.unpivot([], [column(c) for c in cols], "column_name", "x")
-            .select(F.lit(name).alias("table_name"), "column_name",
-                    F.when(F.col("x.n") > 0, F.col("x.h") / F.col("x.n"))
-                    .otherwise(F.lit(0.0)).alias("est_share"),
-                    F.col("x.n").cast("bigint").alias("sampled")))
+            return None
+        filled = df.agg(*[F.count(column(c)).alias(c) for c in cols]).first()
+        picked = df.select(F.rand(seed).alias("__draw"), *[column(c) for c in cols])
+        wide = picked.agg(*[F.struct(F.count(drawn).alias("n"), F.count_if(has_email(drawn)).alias("h")).alias(c)
+                            for c in cols
+                            for drawn in [F.when(F.col("__draw") < min(1.0, 1.2 * target / max(filled[c], 1)), column(c))]])
+        return (wide.unpivot([], [column(c) for c in cols], "column_name", "x")
+                .select(F.lit(name).alias("table_name"), "column_name",
+                        F.when(F.col("x.n") > 0, F.col("x.h") / F.col("x.n")).otherwise(F.lit(0.0)).alias("est_share"),
+                        F.col("x.n").cast("bigint").alias("sampled")))
+    return _per_table(tables, build)
 
 
 def distinct_values(df: DataFrame, name: str) -> DataFrame:

@@ -79,14 +79,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for everything the jobs write.
 
-    ``piiveil.work.dir`` wins when set; otherwise a ``piiveil`` folder next to
-    the checkpoints inside the shared checkpoint folder.
+    ``piiveil.work.dir`` wins when set; otherwise a ``piiveil`` folder inside the
+    folder that ``spark.checkpoint.dir`` names. Both are the same in every
+    application, so a restarted job finds what it had finished.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/piiveil"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/piiveil"
 
 
 def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:

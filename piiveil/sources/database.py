@@ -8,8 +8,11 @@ changed file never turns into silently NULL columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,6 +38,39 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
             f"{what}: found {actual.simpleString()}, declared {declared.simpleString()}")
 
 
+def _columns_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for uri in batch["file"].to_pylist():
+            system, path = fs.FileSystem.from_uri(uri)
+            schema = pq.read_schema(path, filesystem=system)
+            found.append(str([(f.name, str(f.type)) for f in schema]))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["columns"])
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Fail unless every file of the table has the declared columns.
+
+    The footers of a table with several files are read in tasks. On storage that only
+    Spark itself can open, Spark merges the schemas of all files instead, which finds
+    renamed, added and retyped columns."""
+    table = spark.read.parquet(path)
+    check_schema(table.schema, declared, path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    try:
+        fs.FileSystem.from_uri(files[0])
+    except pa.ArrowInvalid:
+        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, declared, path)
+        return
+    tasks = min(len(files), spark.sparkContext.defaultParallelism)
+    shapes = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks).mapInArrow(
+        _columns_of_files, "columns string").distinct().limit(2).collect()
+    if len(shapes) > 1:
+        raise SchemaMismatchError(f"{path}: files differ: {shapes[0].columns} and {shapes[1].columns}")
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None, strict: bool = True) -> DataFrame:
     """Read ``name`` below ``root`` with its declared schema.
@@ -45,7 +81,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     declared = schema if schema is not None else ALL_SCHEMAS[name]
     path = table_path(root, name)
     if strict:
-        check_schema(spark.read.parquet(path).schema, declared, path)
+        check_files(spark, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -75,6 +111,7 @@ def jdbc_base_tables(spark: SparkSession, url: str, catalog: str,
                      properties: Mapping[str, str]) -> DataFrame:
     """``(table_schema, table_name)`` of the base tables (no views) of a
     database, from its information schema."""
+    catalog = catalog.replace("'", "''")
     q = ("(SELECT TABLE_SCHEMA, TABLE_NAME FROM information_schema.tables "
          f"WHERE TABLE_CATALOG = '{catalog}' AND TABLE_TYPE = 'BASE TABLE') t")
     return (spark.read.jdbc(url, q, properties=dict(properties))

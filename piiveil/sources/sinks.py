@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from piiveil.sources.markers import first_record, put_record
+
 
 def _ddl(schema: T.StructType, char_limits: Mapping[str, int] | None = None) -> str:
     cols = []
@@ -72,7 +74,7 @@ def publish_tables(spark: SparkSession, changed: Mapping[str, DataFrame],
     2. Only when every write has committed are the tables switched: with
        ``catalog_database`` each ``<db>.<table>`` is pointed at its new folder
        (created as an external table when missing); a manifest
-       ``_published.json`` in ``out_root`` records the switch either way.
+       record below ``_published`` in ``out_root`` keeps the switch either way.
 
     A failure before step 2 leaves every old table readable and unchanged.
     Returns ``(table_name, new_location, old_location)``; the old locations
@@ -106,16 +108,16 @@ MANIFEST_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True)
                                for c in ("table_name", "new_location", "old_location")])
 
 
+_MANIFEST = "tables array<struct<table_name:string,new_location:string,old_location:string>>"
+
+
 def _write_manifest(spark: SparkSession, out_root: str,
                     rows: list[tuple[str, str, str | None]]) -> None:
-    # A committed Spark write is the switch record; it works on any file system.
-    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write
-     .mode("errorifexists").json(f"{out_root.rstrip('/')}/_published"))
+    # One record holds the whole switch, so it is known whole or not at all.
+    put_record(spark, f"{out_root.rstrip('/')}/_published", (rows,), _MANIFEST)
 
 
 def read_manifest(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The switch recorded by :func:`publish_tables`, or None before it."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_root.rstrip('/')}/_published")
-    except Exception:
-        return None
+    found = first_record(spark, f"{out_root.rstrip('/')}/_published", _MANIFEST)
+    return None if found is None else spark.createDataFrame([tuple(r) for r in found.tables], MANIFEST_SCHEMA)

@@ -9,9 +9,9 @@ Sinks:
   exactly-once.
 * :class:`BatchSink` - for ``foreachBatch`` logic (per-batch de-duplication,
   versioned tables). Each micro-batch writes into a fresh attempt folder and
-  then commits a small marker naming that attempt; a replayed batch whose
-  marker exists is skipped, and readers only see committed attempts. Nothing
-  is ever deleted or overwritten.
+  then commits a small record naming that attempt. A replayed batch is worked
+  off again, so its state is always computed, and readers take one committed
+  attempt of each batch. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -19,9 +19,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from piiveil.sources.database import check_files
+from piiveil.sources.markers import folder_exists, put_record, records
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -42,6 +49,7 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
     :data:`DEFAULT_MAX_FILES`), so a large backlog is worked off in bounded
     batches even when a run processes everything available."""
     path = f"{root.rstrip('/')}/{name}.parquet"
+    check_files(spark, path, schema)
     reader = (spark.readStream.schema(schema).option("latestFirst", "false")
               .option("maxFilesPerTrigger", str(max_files or DEFAULT_MAX_FILES)))
     if _is_dir(spark, path):
@@ -58,63 +66,56 @@ def to_parquet(stream: DataFrame, out: str, checkpoint: str,
     return w.start(out)
 
 
-_COMMIT = T.StructType([T.StructField("batch_id", T.LongType()),
-                        T.StructField("attempt", T.StringType())])
+_COMMIT = "batch_id long, attempt string"
 
 
 class BatchSink:
-    """Committed per-batch outputs below ``root``."""
+    """Committed per-batch outputs below ``root``.
+
+    Every call of :meth:`write` makes a new attempt, also for a batch that is
+    replayed after a stop, and commits it with a record once it is complete.
+    Readers take one committed attempt of each batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/batch={batch_id}"
-
-    def committed(self, upto: int | None = None) -> list[tuple[int, str]]:
-        """(batch_id, attempt folder) of committed batches, oldest first."""
-        try:
-            rows = self.spark.read.schema(_COMMIT).json(f"{self.root}/_commits/*").collect()
-        except Exception:
-            return []
-        out = sorted({(r.batch_id, r.attempt) for r in rows})
-        if upto is not None:
-            out = [x for x in out if x[0] <= upto]
-        return out
-
-    def is_committed(self, batch_id: int) -> bool:
-        try:
-            self.spark.read.schema(_COMMIT).json(self._marker(batch_id)).first()
-            return True
-        except Exception:
-            return False
-
-    def write(self, df: DataFrame, batch_id: int) -> str:
-        """Write one batch's output and commit it; returns the attempt folder."""
-        folder = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
-        (self.spark.createDataFrame([(batch_id, folder)], _COMMIT).coalesce(1)
-         .write.mode("errorifexists").json(self._marker(batch_id)))
-        return folder
+    def committed(self) -> DataFrame:
+        """``batch_id`` and the ``attempt`` to read, one row per committed batch."""
+        return records(self.spark, f"{self.root}/commits", _COMMIT).groupBy("batch_id").agg(
+            F.min("attempt").alias("attempt"))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/data/batch_id={batch_id}/attempt={attempt}")
+        put_record(self.spark, f"{self.root}/commits", (batch_id, attempt), _COMMIT)
+
+    def _read(self, schema: T.StructType, wanted: DataFrame) -> DataFrame:
+        if not folder_exists(self.spark, f"{self.root}/data"):
+            return self.spark.createDataFrame([], schema)
+        placed = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+        stored = self.spark.read.schema(placed).parquet(f"{self.root}/data")
+        return stored.join(F.broadcast(wanted), ["batch_id", "attempt"], "left_semi").select(
+            [f.name for f in schema.fields])
 
     def read_all(self, schema: T.StructType, upto: int | None = None) -> DataFrame:
         """Union of committed outputs (an empty frame before the first commit)."""
-        folders = [f for _, f in self.committed(upto)]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        wanted = self.committed()
+        return self._read(schema, wanted if upto is None else wanted.where(F.col("batch_id") <= upto))
 
     def read_latest(self, schema: T.StructType) -> DataFrame:
-        folders = self.committed()
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(folders[-1][1])
+        """Output of the last committed batch."""
+        last = self.committed().agg(F.max_by(F.struct("batch_id", "attempt"), "batch_id").alias("last"))
+        return self._read(schema, last.where("last is not null").select("last.*"))
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
                 available_now: bool = True) -> StreamingQuery:
-    """Drive ``handler(batch_df, batch_id)`` over the stream."""
+    """Drive ``handler(batch_df, batch_id)`` over the stream, with its state in
+    RocksDB whatever the session was built with."""
+    stream.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     w = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(handler))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")

@@ -60,10 +60,8 @@ def login_events_stream_dedupe(spark: SparkSession, root: str, out_dir: str | No
             .agg(F.min(F.struct("ingested_at", *others)).alias("b")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not sink.is_committed(batch_id):
-            rows = batch.select(*[F.col("event_id") if c == "event_id" else F.col(f"b.{c}")
-                                  for c in cols], F.lit(batch_id).cast("bigint").alias("_batch"))
-            sink.write(rows, batch_id)
+        sink.write(batch.select(*[F.col("event_id") if c == "event_id" else F.col(f"b.{c}")
+                                  for c in cols], F.lit(batch_id).cast("bigint").alias("_batch")), batch_id)
 
     run_batches(best, handle, f"{out}/checkpoint", output_mode="update").awaitTermination()
     stored = sink.read_all(T.StructType(LOGIN_EVENTS.fields
@@ -92,8 +90,7 @@ def review_pii_stream_monitor(spark: SparkSession, root: str, out_dir: str | Non
                 F.count_if(has_phone(text)).alias("n_phone")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not sink.is_committed(batch_id):
-            sink.write(batch, batch_id)
+        sink.write(batch, batch_id)
 
     run_batches(agg, handle, f"{out}/checkpoint", output_mode="complete").awaitTermination()
     schema = T.StructType([T.StructField("day", T.DateType()),
@@ -132,18 +129,14 @@ def erasure_stream_contacts_mask(spark: SparkSession, root: str,
     subj_schema = T.StructType([T.StructField("subject", T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if versions.is_committed(batch_id):
-            return
-        if not subj_sink.is_committed(batch_id):
-            new = subjects(open_requests(batch, ("contacts", "all")), keep_empty=True).select(
-                "subject")
-            subj_sink.write(new.distinct(), batch_id)
+        new = subjects(open_requests(batch, ("contacts", "all")), keep_empty=True).select("subject")
+        subj_sink.write(new.distinct(), batch_id)
         everyone = subj_sink.read_all(subj_schema, upto=batch_id)
         versions.write(mask_contacts(contacts, everyone), batch_id)
 
     s = read_stream(spark, root, "erasure_requests", ERASURE_REQUESTS, max_files)
     run_batches(s, handle, f"{out}/checkpoint").awaitTermination()
-    if not versions.committed():
+    if versions.committed().isEmpty():
         return contacts
     return versions.read_latest(PROPERTY_CONTACTS)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from piiveil.jobs import erasure
-from piiveil.operators.identity_graph import connected_components
+from piiveil.operators.components import connected_components
 from piiveil.sources.database import load_database
 
 
@@ -26,13 +30,20 @@ def union_find(pairs, nodes):
     return {n: min(g) for g in groups.values() for n in g}
 
 
-def test_long_chain_settles(spark):
-    n = 200
-    edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(n - 1)],
-                                  "src string, dst string")
-    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)] + [("solo",)], "node string")
-    got = {r.node: r.label for r in connected_components(nodes, edges).collect()}
-    assert set(got.values()) == {"n0000", "solo"} and len(got) == n + 1
+@pytest.mark.parametrize("n", [75, 400])
+def test_long_chain_with_small_nodes_at_both_ends_settles(spark, n):
+    order = [0, *range(2, n), 1]
+    edges = spark.createDataFrame([*zip(order, order[1:]), (n, n)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(n), 0), n: n}
+
+
+def test_random_graphs_match_union_find(spark):
+    rng = random.Random(3)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)]
+    edges = spark.createDataFrame([*pairs, (None, 4), (5, None)], "src long, dst long")
+    nodes = {x for pair in pairs for x in pair}
+    assert {r.node: r.component for r in connected_components(edges).collect()} == union_find(pairs, nodes)
 
 
 def _norm_email(v):
