@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piiveil.llm.samples import held_out, labelled_sample
+from piiveil.llm.samples import fit_on_sample, held_out
 from piiveil.llm.text_spans import Texts, characters, text_slices
 
 ORDERS = (1, 2, 3)
@@ -181,9 +181,10 @@ def fit_from_documents(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
     """Fit on at most ``per_language`` documents of each language outside the
     held-out fifth; document frequencies cover all documents outside it."""
     open_rows = documents.where(~held_out())
-    sample = labelled_sample(documents.select("doc_id", "text"),
-                             open_rows.select("doc_id", F.col("lang").alias("label")), per_language)
-    return fit(sample, inverse_frequencies(open_rows))
+    inverse = inverse_frequencies(open_rows)
+    return fit_on_sample(documents.select("doc_id", "text"),
+                         open_rows.select("doc_id", F.col("lang").alias("label")), per_language,
+                         lambda sample: fit(sample, inverse))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
+T = TypeVar("T")
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -14,14 +19,26 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % FOLDS == 0
 
 
-def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int) -> pa.Table:
-    """At most ``per_label`` rows of each label as an Arrow table of ``text`` and
-    ``label``, chosen and ordered by a hash of the id, so reruns agree.
+def fit_on_sample(texts: DataFrame, labels: DataFrame, per_label: int, fit: Callable[[pa.Table], T]) -> T:
+    """Fit a model on at most ``per_label`` rows of each label, in one task.
 
-    ``texts`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``.
+    ``texts`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``. The
+    rows are chosen and ordered by a hash of the id, so reruns agree. ``fit`` gets
+    them as ``text`` and ``label``; only the model comes back to the driver.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.where("label is not null").withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= per_label)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label"), "place")
-    return rows.toArrow().sort_by([("place", "ascending"), ("label", "ascending")]).select(["text", "label"])
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "place")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        table = pa.Table.from_batches(found) if found else _NOTHING
+        ordered = table.sort_by([("place", "ascending"), ("label", "ascending")])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(ordered))], pa.binary())], names=["model"])
+
+    model = rows.repartition(1).mapInArrow(run, "model binary").first()
+    return fit(_NOTHING) if model is None else pickle.loads(model.model)
+
+
+_NOTHING = pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.string()), "place": pa.array([], pa.int32())})

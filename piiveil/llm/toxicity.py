@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piiveil.llm.samples import held_out, labelled_sample
+from piiveil.llm.samples import fit_on_sample, held_out
 from piiveil.llm.text_spans import LETTER, Texts, runs, span_hashes, text_slices
 
 SAMPLE_PER_LABEL = 700
@@ -254,7 +254,7 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, per_label: int = SA
     """Fit on at most ``per_label`` toxic and as many clean documents outside the
     held-out fifth."""
     known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return fit(labelled_sample(documents.select("doc_id", "text"), known, per_label))
+    return fit_on_sample(documents.select("doc_id", "text"), known, per_label, fit)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
