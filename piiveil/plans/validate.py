@@ -29,7 +29,7 @@ def _analyse(df: DataFrame, exprs: list[str]) -> str | None:
     try:
         df.select([F.expr(e) for e in exprs]).schema
     except Exception as exc:  # analysis and parse errors
-        return str(exc).strip().splitlines()[0][:300]
+        return str(exc).strip()
     return None
 
 
@@ -37,7 +37,7 @@ def _analyse_filter(df: DataFrame, pred: str) -> str | None:
     try:
         df.where(F.expr(pred)).schema
     except Exception as exc:
-        return str(exc).strip().splitlines()[0][:300]
+        return str(exc).strip()
     return None
 
 
