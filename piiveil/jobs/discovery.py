@@ -4,6 +4,7 @@ inventory and pattern-based suggestions."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,39 @@ from piiveil.session import new_run_dir
 from piiveil.sources.inventory_file import read_inventory, write_inventory
 from piiveil.sources.markers import first_record, put_record
 from piiveil.sources.sinks import create_typed_table, append_batch, write_new
-from piiveil.sources.database import read_table
-from piiveil.sources.schemas import REVIEW_ANSWERS
+from piiveil.sources.database import folder_tables, read_table
+from piiveil.sources.schemas import JOB_INPUT_SCHEMAS, REVIEW_ANSWERS
+
+
+def _uncovered(spark: SparkSession, tables: Mapping[str, DataFrame],
+               inventory: DataFrame | None) -> dict[str, DataFrame]:
+    names = {r.table_name for r in pending_tables(catalog_tables(spark, tables), inventory).collect()}
+    return {n: tables[n] for n in tables if n in names}
 
 
 def _pending(spark: SparkSession, root: str):
     tables = common.database(spark, root)
-    names = [r.table_name for r in pending_tables(
-        catalog_tables(spark, tables), common.inventory(spark, root)).collect()]
-    return tables, {n: tables[n] for n in tables if n in names}
+    return tables, _uncovered(spark, tables, common.inventory(spark, root))
+
+
+def review_sheet(spark: SparkSession, tables: Mapping[str, DataFrame],
+                 inventory: DataFrame | None = None) -> DataFrame:
+    """Five smallest distinct values (as text) of each column of the given tables
+    that ``inventory`` doesn't cover yet; empty if it covers all. The tables can come
+    from any source, see :mod:`piiveil.sources.database`."""
+    pending = _uncovered(spark, tables, inventory)
+    if not pending:
+        return spark.createDataFrame(
+            [], "table_name string, column_name string, sample_rank int, sample_value string")
+    return P.smallest_samples(P.task_samples(pending))
+
+
+def folder_review_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Review sheet of every Parquet table below ``root``, whatever its name, that the
+    saved inventory (if there is one) doesn't cover yet."""
+    tables = folder_tables(spark, root)
+    saved = common.inventory(spark, root) if "column_inventory" in tables else None
+    return review_sheet(spark, {n: t for n, t in tables.items() if n not in JOB_INPUT_SCHEMAS}, saved)
 
 
 def catalog_base_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +87,7 @@ def inventory_save(spark: SparkSession, root: str) -> DataFrame:
 def pii_review_sheet(spark: SparkSession, root: str) -> DataFrame:
     """Five smallest distinct values (as text) of each column of every pending
     table; one scan per pending table."""
-    _, pending = _pending(spark, root)
-    return P.smallest_samples(P.task_samples(pending))
+    return review_sheet(spark, common.database(spark, root), common.inventory(spark, root))
 
 
 def table_profile_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +105,7 @@ def column_smallest_samples(spark: SparkSession, root: str) -> DataFrame:
 def column_sample_preview(spark: SparkSession, root: str) -> DataFrame:
     """One preview line per column of each pending table."""
     _, pending = _pending(spark, root)
-    samples = P.smallest_samples(P.task_samples(pending))
-    return P.sample_preview(samples, catalog_columns(spark, pending))
+    return P.sample_preview(review_sheet(spark, pending), catalog_columns(spark, pending))
 
 
 def column_distinct_values(spark: SparkSession, root: str) -> DataFrame:

@@ -260,7 +260,8 @@ def frequent_values(spark: SparkSession, tables: Mapping[str, DataFrame],
 
     Pass 1 finds candidates per column with Spark's frequent-items sketch
     (bounded memory of 1/support entries per column and task, never a false
-    negative above the support). Pass 2 counts only the candidates exactly,
+    negative above the support). Pass 2 counts each candidate exactly, and all
+    other values of the column together, which also gives its total. Candidates are
     joined as a broadcast of proven size (at most 1/support values per column).
     A value is reported when its exact count reaches the midpoint between the
     two bounds, so every value above ``min_share`` is listed and none below
@@ -291,13 +292,14 @@ def frequent_values(spark: SparkSession, tables: Mapping[str, DataFrame],
         raise RuntimeError("frequent-items sketch returned more candidates than its bound")
     candidates = spark.createDataFrame(cand_rows, schema)
     long = long_form({n: tables[n] for n in per_table_cols}, per_table_cols)
-    totals = (long.where(F.col("value").isNotNull())
-              .groupBy("table_name", "column_name").agg(F.count("*").alias("n")))
-    counts = (long.join(F.broadcast(candidates), list(LONG_COLUMNS), "left_semi")
-              .groupBy(*LONG_COLUMNS).agg(F.count("*").alias("approx_count")))
-    return (counts.join(totals, ["table_name", "column_name"])
-            .where(F.col("approx_count") >= F.col("n") * threshold)
-            .select(*LONG_COLUMNS, F.col("approx_count").cast("bigint")))
+    known = candidates.withColumn("candidate", F.col("value"))
+    counts = (long.where(F.col("value").isNotNull()).join(F.broadcast(known), list(LONG_COLUMNS), "left")
+              .groupBy("table_name", "column_name", "candidate").agg(F.count("*").alias("approx_count")))
+    total = F.sum("approx_count").over(Window.partitionBy("table_name", "column_name"))
+    return (counts.withColumn("n", total)
+            .where(F.col("candidate").isNotNull() & (F.col("approx_count") >= F.col("n") * threshold))
+            .select("table_name", "column_name", F.col("candidate").alias("value"),
+                    F.col("approx_count").cast("bigint")))
 
 
 def pattern_hits(long: DataFrame) -> DataFrame:

@@ -231,14 +231,20 @@ def run_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
     checkpoint_dir(spark)
     current = dict(tables)
     changed: list[str] = []
+    assigned: set[tuple[str, str]] = set()
     rows = []
     for rule in rules:
         reduced = snapshot(reduce_staged(stage(current, rule), rule))
-        counts = _counts(current[rule.table], reduced, rule).first()
+        # Reached rows are counted by key alone. Until a rule assigns a key column, the
+        # original table has the same keys, and no earlier update has to run again.
+        keys = {(rule.table, t.lower()) for t, _ in rule.keys}
+        counted = tables if keys.isdisjoint(assigned) else current
+        counts = _counts(counted[rule.table], reduced, rule).first()
         if counts["n_staged"] == 0:
             continue
         rows.append(tuple(counts))
         current[rule.table] = _apply(current[rule.table], reduced, rule)
+        assigned |= {(rule.table, c.lower()) for c, _ in rule.assign()}
         if counts["n_affected"] > 0 and rule.table not in changed:
             changed.append(rule.table)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)

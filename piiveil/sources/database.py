@@ -9,11 +9,13 @@ changed file never turns into silently NULL columns.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piiveil.sources.schemas import ALL_SCHEMAS, DATABASE_TABLES
@@ -91,6 +93,29 @@ def load_database(spark: SparkSession, root: str,
     return {n: read_table(spark, root, n) for n in names}
 
 
+def folder_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table ``<name>.parquet`` below ``root``, whatever its name and columns.
+
+    All files of a table must have the same columns. Spark lists the folder, so any
+    storage that it can read will do; file contents aren't opened for that."""
+    below = F.split_part("path", F.lit(urlparse(root).path.rstrip("/") + "/"), F.lit(2))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    found = files.select(F.regexp_extract(below, r"^([^/]+)\.parquet(/|$)", 1).alias("name")).distinct()
+    names = sorted(r.name for r in found.where("name != ''").collect())
+    tables = {name: spark.read.parquet(table_path(root, name)) for name in names}
+    for name, table in tables.items():
+        check_files(spark, table_path(root, name), table.schema)
+    return tables
+
+
+def catalog_database_tables(spark: SparkSession, databases: Iterable[str]) -> dict[str, DataFrame]:
+    """The base tables of catalog databases, without views, as ``<database>.<table>``,
+    so tables of the same name in two databases stay apart."""
+    return {f"{database}.{t.name}": spark.table(f"`{database}`.`{t.name}`")
+            for database in databases for t in spark.catalog.listTables(database)
+            if t.tableType in ("MANAGED", "EXTERNAL")}
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
