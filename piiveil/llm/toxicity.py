@@ -212,28 +212,34 @@ def fit(sample: pa.Table) -> Field:
     return Field(features, weights, pairs, document)
 
 
+def _judge(column: pa.Array, field: Field) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score of each text, start and end of every toxic word, and how many each text has."""
+    scores, spans, counts = [np.zeros(0)], [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
+    for texts in text_slices(column):
+        start, end, owner, hashed = _words(texts)
+        toxic = np.zeros(0)
+        if len(start):
+            first = np.concatenate(([True], owner[1:] != owner[:-1]))
+            scored = field.weights[_places(field.features, hashed)].sum(axis=0)
+            toxic, _ = marginals(scored, field.pairs, first)
+        size = len(texts.starts)
+        scores.append(1 / (1 + np.exp(-field.document @ _summary(toxic, owner, size))))
+        bad = np.flatnonzero(toxic >= 0.5)
+        base = texts.starts[owner[bad]]
+        spans.append(np.stack([start[bad] - base, end[bad] - base], axis=1))
+        counts.append(np.bincount(owner[bad], minlength=size))
+    return np.concatenate(scores), np.concatenate(spans), np.concatenate(counts)
+
+
 def _tag(field: Field):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, spans, counts = [], [], []
-            for texts in text_slices(batch["text"]):
-                start, end, owner, hashed = _words(texts)
-                toxic = np.zeros(0)
-                if len(start):
-                    first = np.concatenate(([True], owner[1:] != owner[:-1]))
-                    scored = field.weights[_places(field.features, hashed)].sum(axis=0)
-                    toxic, _ = marginals(scored, field.pairs, first)
-                size = len(texts.starts)
-                scores.append(1 / (1 + np.exp(-field.document @ _summary(toxic, owner, size))))
-                bad = np.flatnonzero(toxic >= 0.5)
-                base = texts.starts[owner[bad]]
-                spans.append(np.stack([start[bad] - base, end[bad] - base], axis=1))
-                counts.append(np.bincount(owner[bad], minlength=size))
-            bounds = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
-            place = np.concatenate(spans).astype(np.int32)
+            scores, spans, counts = _judge(batch["text"], field)
+            bounds = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            place = spans.astype(np.int32)
             pairs = pa.StructArray.from_arrays([pa.array(place[:, 0]), pa.array(place[:, 1])], names=["start", "end"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.concatenate(scores)), pa.ListArray.from_arrays(bounds, pairs)],
+                [batch["doc_id"], pa.array(scores), pa.ListArray.from_arrays(bounds, pairs)],
                 names=["doc_id", "score", "spans"])
     return run
 
@@ -266,9 +272,21 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
+def without_toxic(documents: DataFrame, field: Field) -> DataFrame:
+    """The rows of ``documents`` whose text scores below 0.5, with all their columns.
+
+    Each row is judged by its own text, so NULL and repeated ids don't matter, and
+    the rows stay where they are: nothing is shuffled. NULL and empty texts are
+    scored as texts without toxic words.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_judge(batch["text"], field)[0] < 0.5))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: drop the documents that score 0.5 or more."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    field = fit_from_labels(documents, spark.read.parquet(f"{root}/labels.parquet"))
-    rejected = toxicity(docs.where(F.col("doc_id").isNotNull()), field).where("score >= 0.5").select("doc_id")
-    return docs.join(rejected.distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_toxic(docs, fit_from_labels(documents, spark.read.parquet(f"{root}/labels.parquet")))

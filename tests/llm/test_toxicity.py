@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from piiveil.llm.toxicity import fit, fit_from_labels, marginals, toxicity
+from piiveil.llm.toxicity import fit, fit_from_labels, marginals, toxicity, without_toxic
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -53,10 +53,14 @@ def test_held_out_documents_and_spans(spark):
         assert [text.encode()[s.start:s.end].decode().lower() in ("grumbol", "zorkify") for s in found[i].spans] == [True] * toxic
     assert [found[i].score >= 0.5 for i in range(10_000, 10_004)] == [False, False, False, True]
 
+    repeated = [(None, "zorkify now", "a"), (7, "zorkify", "b"), (7, "calm", None), (7, "calm", None), (None, None, "c")]
+    kept = without_toxic(spark.createDataFrame(repeated, SCHEMA), field).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(repeated[2:], key=repr)
+
 
 def test_without_labels_nothing_is_toxic(spark):
     empty = spark.createDataFrame([], SCHEMA)
     field = fit_from_labels(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity(spark.createDataFrame([(1, "a b", "")], SCHEMA), field).first().score < 0.5
-    assert toxicity(empty, field).count() == 0
+    assert toxicity(empty, field).count() == 0 and without_toxic(empty, field).count() == 0
     assert fit(pa.table({"text": ["a"], "label": [1]})).document[0] > 0
