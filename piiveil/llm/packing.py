@@ -10,7 +10,6 @@ sequences, so what it may leave open at its end hardly counts.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +27,7 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 1 << 15
 REMEMBERED_WORDS = 100_000
+BETWEEN_WORDS = " \0 "
 
 ASCII_LETTER = np.zeros(256, dtype=bool)
 ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -48,17 +48,31 @@ class _Words:
         self.tokenizer = Tokenizer.from_file(path)
         self.recent: dict[int, bytes] = {}
         self.older: dict[int, bytes] = {}
+        self.between = self._read(BETWEEN_WORDS)
+
+    def _read(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Reading them as one text is faster; the token between
+        them shows where each ends. If a word holds that token too, each is read alone."""
+        ids = self._read(BETWEEN_WORDS.join(words))
+        ends = np.flatnonzero(np.isin(ids, self.between)) * 4
+        if len(ends) != len(words) - 1:
+            return [self._read(word).tobytes() for word in words]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(data)])]
 
     def ids(self, words: list[int], spell) -> list[bytes]:
         """Ids of each word as 32-bit numbers; ``spell`` gives the strings of the
         positions asked for."""
         if len(self.recent) > REMEMBERED_WORDS:
             self.recent, self.older = {}, self.recent
-        found = [self.recent.get(word, self.older.get(word)) for word in words]
+        found = [self.recent.get(word) or self.older.get(word) for word in words]
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
-            for i, new in zip(missing, self.tokenizer.encode_batch_fast(spell(missing), add_special_tokens=False)):
-                found[i] = array("I", new.ids).tobytes()
+            for i, ids in zip(missing, self._encode(spell(missing))):
+                found[i] = ids
         self.recent.update(zip(words, found))
         return found
 

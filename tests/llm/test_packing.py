@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, offset string"
 def test_pieces_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
     texts = ["Hello, WORLD it's  fine\n\n'll we\t10,000.5  x y \x0b\x0c\x1c\x85 é ́a",
-             None, "", "a " * 300, "<|endoftext|> and<|startoftext|>x Über ÉÀ ß", "Hello, WORLD it's  fine", "\n"]
+             None, "", "a " * 300, "<|endoftext|> and<|startoftext|>x Über ÉÀ ß", "Hello, WORLD it's  fine", "\n", "new\0word \0 \0\0"]
     found = pack_pieces(tokenized_pieces(
         spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA), TOKENIZER, 64), 64).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
