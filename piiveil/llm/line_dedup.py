@@ -1,10 +1,10 @@
-"""Remove passages of several lines that repeat anywhere in the corpus.
+"""Remove passages that repeat anywhere in the corpus.
 
-A text is a row of lines, where a line ends at a line break or a punctuation mark,
-so wrapped and unwrapped text behave alike. A rolling hash over neighbouring lines
-chooses chunk boundaries from the content alone: an inserted or missing line moves
-only the boundaries next to it. Chunks with equal hashes are compared byte by byte
-with the first of them before anything is removed, and that first one stays.
+Of the runs of 15 words in a text, the one with the smallest hash in every window
+of 36 neighbouring runs is an anchor. The choice depends on the words alone, so two
+texts that share 50 words in a row share an anchor there, with or without line ends.
+Anchors with equal hashes are compared word by word with the first of them, and the
+match grows in both directions as far as the words agree. That first one stays.
 """
 
 from __future__ import annotations
@@ -18,89 +18,106 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from piiveil.llm.groups import marked, stored
-from piiveil.llm.text_spans import Texts, mix, span_hashes, text_slices
+from piiveil.llm.text_spans import SPACE, Texts, run_hashes, runs, span_hashes, text_slices
 
-MIN_LINES = 2
 MIN_WORDS = 15
+SURE_WORDS = 50
+WINDOW = SURE_WORDS - MIN_WORDS + 1
 COPY_SHARE = 0.8
 
-LINE_END = np.zeros(256, dtype=bool)
-LINE_END[[ord(c) for c in "\n.,;:!?"]] = True
-
-
-def _first_line(closes: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """Number of the first line of the text that each given line belongs to."""
-    first = np.concatenate(([0], np.flatnonzero(closes) + 1))
-    return first[np.searchsorted(first, line, side="right") - 1]
-
-
-def _chunks_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text of every chunk. One begins after each boundary, and it
-    ends at the first boundary that gives it at least ``MIN_LINES`` lines."""
-    last = np.zeros(len(texts.data), bool)
-    last[texts.ends[texts.ends > texts.starts] - 1] = True
-    end = np.flatnonzero(LINE_END[texts.data] | last) + 1
-    start = np.concatenate(([0], end[:-1]))[:len(end)]
-    hashed = span_hashes(texts.data, start, end, lower=False)
-    closes = last[end - 1]
-    before = np.where(np.concatenate(([True], closes[:-1]))[:len(end)], np.uint64(0), np.roll(hashed, 1))
-    boundary = np.flatnonzero((mix(hashed + before * np.uint64(3)) & np.uint64(1) == 0) | closes)
-    owner = np.searchsorted(texts.starts, start[boundary], side="right") - 1
-    begin = np.concatenate(([-1], boundary[:-1])) + 1
-    after = np.arange(len(boundary)) + (boundary - begin + 1 < MIN_LINES)
-    # A closing line that stands alone joins the line before it, unless a chunk begins there already.
-    alone = closes[boundary] & (begin == boundary) & (begin > _first_line(closes, boundary))
-    alone[1:] &= begin[:-1] < begin[1:] - 1
-    begin, after = begin - alone, np.where(alone, np.arange(len(boundary)), after)
-    inside = after < len(boundary)
-    begin, after, owner = begin[inside], after[inside], owner[inside]
-    same = owner == np.searchsorted(texts.starts, start[boundary[after]], side="right") - 1
-    return start[begin[same]], end[boundary[after[same]]], owner[same]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _anchors_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and hash of every anchor. A text too short for a whole
+    window has one anchor, and one of fewer than ``MIN_WORDS`` words has none."""
+    start, end, owner = runs(texts, ~SPACE[texts.data])
+    hashed = run_hashes(span_hashes(texts.data, start, end, lower=False), MIN_WORDS)
+    first = np.searchsorted(owner, np.arange(len(texts.starts) + 1))
+    count = np.diff(first) - MIN_WORDS + 1
+    # The upper half orders the runs, the lower half is the place; of equal runs the last one wins.
+    low = np.uint64(0xFFFFFFFF)
+    least = (hashed & ~low) | (low - np.arange(len(hashed), dtype=np.uint64))
+    short = np.flatnonzero((count > 0) & (count < WINDOW))
+    bounds = np.stack([first[short], first[short] + count[short]], axis=1).ravel()
+    chosen = [np.minimum.reduceat(np.append(least, low), bounds)[::2] if len(short) else least[:0]]
+    width = 1
+    while width < WINDOW and len(least) > 0:
+        step = min(width, WINDOW - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    begin = np.arange(len(least))
+    chosen.append(least[begin + WINDOW + MIN_WORDS - 1 <= first[owner[begin] + 1]])
+    place = np.unique((low - (np.concatenate(chosen) & low)).astype(np.int64))
+    return owner[place], place - first[owner[place]], hashed[place]
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch["_text"]):
-            start, end, owner = _chunks_of(texts)
-            base = texts.starts[owner]
+            owner, at, hashed = _anchors_of(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"].take(pa.array(owner + texts.first)), pa.array((start - base).astype(np.int32)),
-                 pa.array((end - base).astype(np.int32)),
-                 pa.array(span_hashes(texts.data, start, end, lower=False).view(np.int64))],
-                names=["_id", "start", "end", "chunk"])
+                [batch["_id"].take(pa.array(owner + texts.first)), pa.array(at.astype(np.int32)),
+                 pa.array(hashed.view(np.int64))], names=["_id", "at", "anchor"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted chunks of each text."""
+    """The words of the wanted anchors of each text, with those around them that a
+    match can grow over before it meets another anchor."""
     for batch in batches:
-        found = [(w["chunk"], text[w["start"]:w["end"]])
-                 for text, wanted in zip(batch["_text"].cast(pa.binary()).to_pylist(), batch["wanted"].to_pylist())
-                 for w in wanted]
-        yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.int64()),
-                                          pa.array([b for _, b in found], pa.binary())], names=["chunk", "content"])
-
-
-def _repeated_spans(text: bytes, repeats: list[dict], copy_share: float | None) -> list[tuple[int, int]]:
-    """Merged spans of ``text`` whose bytes equal an earlier chunk, if long enough."""
-    spans: list[list[int]] = []
-    for r in sorted(repeats, key=lambda r: r["start"]):
-        a, b = r["start"], r["start"] + len(r["content"])
-        if text[a:b] != r["content"]:
+        found = []
+        for i, (text, wanted) in enumerate(zip(batch["_text"].cast(pa.binary()).to_pylist(), batch["wanted"].to_pylist())):
+            words = text.split()
+            found += [(w["anchor"], i, w["at"], len(words),
+                       b" ".join(words[max(0, w["at"] - WINDOW):w["at"] + MIN_WORDS + WINDOW])) for w in wanted]
+        anchor, row, at, size, content = zip(*found) if found else [()] * 5
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchor, pa.int64()), batch["_id"].take(pa.array(row, pa.int64())), pa.array(at, pa.int32()),
+             pa.array(size, pa.int32()), pa.array(content, pa.binary())],
+            names=["anchor", "source", "source_at", "source_size", "content"])
+
+
+def _matches(own: object, words: list[bytes], repeats: list[dict]) -> Iterator[tuple[object, int, int, int]]:
+    """Source, its size, and first and last word of each confirmed match, grown as
+    far as the words agree. Inside one text, a match never grows into its source."""
+    for r in sorted(repeats, key=lambda r: r["at"]):
+        there, k = r["content"].split(), min(r["source_at"], WINDOW)
+        a, b = r["at"], r["at"] + MIN_WORDS
+        least = r["source_at"] + MIN_WORDS if r["source"] == own else 0
+        if a < least or words[a:b] != there[k:k + MIN_WORDS]:
             continue
-        if spans and a <= spans[-1][1]:
-            spans[-1][1] = max(b, spans[-1][1])
+        end = k + MIN_WORDS
+        while b < len(words) and end < len(there) and words[b] == there[end]:
+            b, end = b + 1, end + 1
+        while a > least and k > 0 and words[a - 1] == there[k - 1]:
+            a, k = a - 1, k - 1
+        yield r["source"], r["source_size"], a, b
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
         else:
-            spans.append([a, b])
-    kept = [(a, b) for a, b in spans if len(text[a:b].split()) >= MIN_WORDS]
-    if copy_share is not None and sum(b - a for a, b in kept) >= copy_share * len(text):
+            out.append((a, b))
+    return out
+
+
+def _repeated_spans(own: object, text: bytes, repeats: list[dict], copy_share: float | None) -> list[tuple[int, int]]:
+    """Byte spans of ``text`` whose words stand earlier, each up to the next word."""
+    words = text.split()
+    spans = _merged([(a, b) for _, _, a, b in _matches(own, words, repeats)])
+    if copy_share is not None and sum(b - a for a, b in spans) >= copy_share * len(words):
         return []
-    return kept
+    inside = ~SPACE[np.frombuffer(text, np.uint8)]
+    begins = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])))
+    start = [0, *begins[1:].tolist(), len(text)]
+    return [(start[a], start[b]) for a, b in spans]
 
 
 def _clean(text_column: str, copy_share: float | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeats = batch["_repeats"]
+            repeats, own = batch["_repeats"], batch["_repeated_in"]
             changed = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
             place = batch.schema.get_field_index(text_column)
             removed: list[list] = [[] for _ in range(batch.num_rows)]
@@ -109,53 +126,56 @@ def _clean(text_column: str, copy_share: float | None):
                 texts = list(column.cast(pa.binary()))
                 for i in changed.tolist():
                     text = texts[i].as_py()
-                    spans = _repeated_spans(text, repeats[i].as_py(), copy_share)
+                    spans = _repeated_spans(own[i].as_py(), text, repeats[i].as_py(), copy_share)
                     removed[i] = [{"start": a, "end": b} for a, b in spans]
                     for a, b in reversed(spans):
                         text = text[:a] + text[b:]
                     texts[i] = text
                 column = pa.array(texts, pa.binary()).cast(pa.string())
-            arrays = [column if k == place else batch.column(k) for k in range(batch.num_columns - 1)]
+            arrays = [column if k == place else batch.column(k) for k in range(batch.num_columns - 2)]
             yield pa.RecordBatch.from_arrays(
                 [*arrays, pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=[*batch.schema.names[:-1], "_removed"])
+                names=[*batch.schema.names[:-2], "_removed"])
     return run
 
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           copy_share: float | None = None) -> DataFrame:
-    """Remove every passage of at least two lines and 15 words whose text stands
-    earlier in the corpus, in the order the table is read.
+    """Remove every passage of at least 50 words that stands earlier in the corpus, in
+    the order the table is read. White space between words may differ. Of shorter
+    passages, those of 15 words or more go where an anchor lies in them.
+
+    A match grows along the first text that holds its anchor. Where only a later text
+    agrees further, up to 35 words between or beside anchors can stay.
 
     Returns all rows and columns with the shortened text, and ``_removed``: the
     spans taken out, as byte offsets in the old UTF-8 text. With ``copy_share``, a
     document of which at least this share repeats stays whole: it is a copy, which
-    near-duplicate removal can judge as a whole. NULL, empty and one-line texts stay
-    as they are, and so do rows whose id is NULL. A text may become empty. An empty
+    near-duplicate removal can judge as a whole. NULL texts and those of fewer than 15
+    words stay as they are, and so do rows whose id is NULL. A text may become empty. An empty
     table gives an empty result.
     """
     texts = documents.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     id_type = texts.schema["_id"].dataType.simpleString()
-    chunks = stored(texts.mapInArrow(_chunks, f"_id {id_type}, start int, end int, chunk long").withColumn(
+    anchors = stored(texts.mapInArrow(_anchors, f"_id {id_type}, at int, anchor long").withColumn(
         "place", F.monotonically_increasing_id()))
-    several = chunks.groupBy("chunk").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(
-        "n > 1").drop("n")
-    several = stored(several)
-    repeated = stored(marked(chunks, "chunk", several, "_again").where("_again").drop("_again").join(several, "chunk"))
+    several = stored(anchors.groupBy("anchor").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(
+        "n > 1").drop("n"))
+    repeated = stored(marked(anchors, "anchor", several, "_again").where("_again").drop("_again").join(several, "anchor"))
 
-    wanted = repeated.where("place = first").groupBy("_id").agg(
-        F.collect_list(F.struct("chunk", "start", "end")).alias("wanted"))
+    wanted = repeated.where("place = first").groupBy("_id").agg(F.collect_list(F.struct("anchor", "at")).alias("wanted"))
     firsts = repeated.where("place = first").select("_id")
-    contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select("_text", "wanted").mapInArrow(
-        _contents, "chunk long, content binary")
-    repeats = repeated.where("place != first").join(contents, "chunk").groupBy("_id").agg(
-        F.collect_list(F.struct("start", "content")).alias("_repeats"))
+    contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select(
+        "_id", "_text", "wanted").mapInArrow(
+        _contents, f"anchor long, source {id_type}, source_at int, source_size int, content binary")
+    repeats = repeated.where("place != first").join(contents, "anchor").groupBy("_id").agg(
+        F.collect_list(F.struct("at", "source", "source_at", "source_size", "content")).alias("_repeats"))
     repeats = repeats.withColumnRenamed("_id", "_repeated_in")
     later = repeated.where("place != first").select(F.col("_id").alias(id_column))
     split = marked(documents, id_column, later, "_changes")
     joined = split.where("_changes").drop("_changes").join(
-        repeats, F.col(id_column) == F.col("_repeated_in"), "left").drop("_repeated_in")
+        repeats, F.col(id_column) == F.col("_repeated_in"), "left")
     span = StructType().add("start", IntegerType()).add("end", IntegerType())
     schema = StructType(documents.schema.fields + [StructField("_removed", ArrayType(span))])
     untouched = split.where("not _changes").drop("_changes").withColumn("_removed", F.array().cast(schema["_removed"].dataType))

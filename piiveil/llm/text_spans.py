@@ -115,6 +115,15 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     return mix((sums[end] - sums[start]) * back + (end - start).astype(np.uint64))
 
 
+def run_hashes(hashed: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every run of ``words`` neighbours among the hashes of single words."""
+    if len(hashed) < words:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(hashed) + 1, dtype=np.uint64)
+    np.cumsum(hashed * _powers(len(hashed), _FACTOR), out=sums[1:])
+    return mix((sums[words:] - sums[:-words]) * _powers(len(hashed), _INVERSE)[:len(hashed) - words + 1])
+
+
 def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct word shingles.
 

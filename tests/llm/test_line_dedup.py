@@ -27,13 +27,25 @@ def test_passages_go_and_all_other_lines_stay(spark):
     assert found[0].text == texts[0]
     for i in range(1, 12):
         assert all(line in found[i].text for line in own[i])
-        assert sum(line in found[i].text for line in passage) <= 7
+        assert not any(line in found[i].text for line in passage)
         cut = texts[i].encode()
         for s in reversed(found[i]["_removed"]):
             cut = cut[:s["start"]] + cut[s["end"]:]
         assert cut.decode() == found[i].text
 
 
+def test_passages_of_fifty_words_go_with_and_without_line_ends(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(made_up_line(rng).split()[0] for _ in range(n))
+    passages = [words(50) for _ in range(40)]
+    texts = [f"{words(30)} {p} {words(30)}" for p in passages]
+    own = [(words(rng.randint(0, 60)), words(rng.randint(0, 60))) for _ in passages]
+    again = [f"{a}\n{p} {b}" for p, (a, b) in zip(passages, own)]
+    found = run(spark, texts + again)
+    assert [found[i].text for i in range(40)] == texts
+    assert [found[40 + i].text.split() for i in range(40)] == [f"{a} {b}".split() for a, b in own]
+
+
 def test_copies_short_repeats_and_odd_texts(spark):
     rng = random.Random(6)
     long = "\n".join(made_up_line(rng) for _ in range(30))
