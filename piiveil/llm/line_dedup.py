@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from piiveil.llm.groups import marked, stored
-from piiveil.llm.text_spans import SPACE, Texts, run_hashes, runs, span_hashes, text_slices
+from piiveil.llm.text_spans import SHINGLE_WORDS, SPACE, Texts, run_hashes, runs, span_hashes, text_slices
 
 MIN_WORDS = 15
 SURE_WORDS = 50
@@ -102,16 +102,29 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _copies_one(size: int, matches: list[tuple[object, int, int, int]], share: float) -> bool:
+    """Whether a text of ``size`` words shares at least ``share`` of all five-word
+    shingles with a single other text, counted on the confirmed matches."""
+    by_source: dict = {}
+    for source, source_size, a, b in matches:
+        by_source.setdefault((source, source_size), []).append((a, b))
+    for (_, source_size), spans in by_source.items():
+        common = sum(b - a - SHINGLE_WORDS + 1 for a, b in _merged(spans))
+        if common >= share * (size + source_size - 2 * (SHINGLE_WORDS - 1) - common):
+            return True
+    return False
+
+
 def _repeated_spans(own: object, text: bytes, repeats: list[dict], copy_share: float | None) -> list[tuple[int, int]]:
     """Byte spans of ``text`` whose words stand earlier, each up to the next word."""
     words = text.split()
-    spans = _merged([(a, b) for _, _, a, b in _matches(own, words, repeats)])
-    if copy_share is not None and sum(b - a for a, b in spans) >= copy_share * len(words):
+    matches = list(_matches(own, words, repeats))
+    if copy_share is not None and _copies_one(len(words), [m for m in matches if m[0] != own], copy_share):
         return []
     inside = ~SPACE[np.frombuffer(text, np.uint8)]
     begins = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])))
     start = [0, *begins[1:].tolist(), len(text)]
-    return [(start[a], start[b]) for a, b in spans]
+    return [(start[a], start[b]) for a, b in _merged([(a, b) for _, _, a, b in matches])]
 
 
 def _clean(text_column: str, copy_share: float | None):
@@ -150,10 +163,10 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
 
     Returns all rows and columns with the shortened text, and ``_removed``: the
     spans taken out, as byte offsets in the old UTF-8 text. With ``copy_share``, a
-    document of which at least this share repeats stays whole: it is a copy, which
-    near-duplicate removal can judge as a whole. NULL texts and those of fewer than 15
-    words stay as they are, and so do rows whose id is NULL. A text may become empty. An empty
-    table gives an empty result.
+    document stays whole if it shares at least this part of all five-word shingles
+    with one earlier document: near-duplicate removal drops such a copy as a whole.
+    NULL texts and those of fewer than 15 words stay as they are, and so do rows whose
+    id is NULL. A text may become empty. An empty table gives an empty result.
     """
     texts = documents.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))

@@ -57,5 +57,14 @@ def test_copies_short_repeats_and_odd_texts(spark):
     assert [kept[i].text for i in range(9)] == texts
 
 
+def test_only_copies_of_one_document_stay_whole(spark):
+    rng = random.Random(8)
+    a, b, c = ("\n".join(made_up_line(rng) for _ in range(30)) for _ in range(3))
+    part = "\n".join(a.split("\n")[5:15])
+    edited = a.replace(a.split("\n")[12], made_up_line(rng))
+    found = run(spark, [a, b, c, part, b + "\n" + c, edited], copy_share=0.8)
+    assert [found[i].text for i in range(6)] == [a, b, c, "", "", edited]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
