@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from piiveil.llm.groups import marked, stored
+from piiveil.llm.groups import marked, numbered, stored
 from piiveil.llm.text_spans import SHINGLE_WORDS, SPACE, Texts, run_hashes, runs, span_hashes, text_slices
 
 MIN_WORDS = 15
@@ -152,8 +152,8 @@ def _clean(text_column: str, copy_share: float | None):
     return run
 
 
-def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          copy_share: float | None = None) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_share: float | None = None,
+                          from_files: bool = False) -> DataFrame:
     """Remove every passage of at least 50 words that stands earlier in the corpus, in
     the order the table is read. White space between words may differ. Of shorter
     passages, those of 15 words or more go where an anchor lies in them.
@@ -165,13 +165,14 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     spans taken out, as byte offsets in the old UTF-8 text. With ``copy_share``, a
     document stays whole if it shares at least this part of all five-word shingles
     with one earlier document: near-duplicate removal drops such a copy as a whole.
-    NULL texts and those of fewer than 15 words stay as they are, and so do rows whose
-    id is NULL. A text may become empty. An empty table gives an empty result.
+    NULL texts and those of fewer than 15 words stay as they are. A text may become
+    empty. An empty table gives an empty result. Every row counts on its own, whatever
+    its id. ``from_files`` is for rows read straight from Parquet files: they needn't
+    be stored first to be numbered.
     """
-    texts = documents.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    id_type = texts.schema["_id"].dataType.simpleString()
-    anchors = stored(texts.mapInArrow(_anchors, f"_id {id_type}, at int, anchor long").withColumn(
+    rows = numbered(documents, "_row_number", from_files)
+    texts = rows.select(F.col("_row_number").alias("_id"), F.col(text_column).alias("_text"))
+    anchors = stored(texts.mapInArrow(_anchors, "_id long, at int, anchor long").withColumn(
         "place", F.monotonically_increasing_id()))
     several = stored(anchors.groupBy("anchor").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(
         "n > 1").drop("n"))
@@ -181,27 +182,27 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     firsts = repeated.where("place = first").select("_id")
     contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select(
         "_id", "_text", "wanted").mapInArrow(
-        _contents, f"anchor long, source {id_type}, source_at int, source_size int, content binary")
+        _contents, "anchor long, source long, source_at int, source_size int, content binary")
     repeats = repeated.where("place != first").join(contents, "anchor").groupBy("_id").agg(
         F.collect_list(F.struct("at", "source", "source_at", "source_size", "content")).alias("_repeats"))
     repeats = repeats.withColumnRenamed("_id", "_repeated_in")
-    later = repeated.where("place != first").select(F.col("_id").alias(id_column))
-    split = marked(documents, id_column, later, "_changes")
+    later = repeated.where("place != first").select(F.col("_id").alias("_row_number"))
+    split = marked(rows, "_row_number", later, "_changes")
     joined = split.where("_changes").drop("_changes").join(
-        repeats, F.col(id_column) == F.col("_repeated_in"), "left")
+        repeats, F.col("_row_number") == F.col("_repeated_in"), "left").drop("_row_number")
     span = StructType().add("start", IntegerType()).add("end", IntegerType())
     schema = StructType(documents.schema.fields + [StructField("_removed", ArrayType(span))])
-    untouched = split.where("not _changes").drop("_changes").withColumn("_removed", F.array().cast(schema["_removed"].dataType))
+    untouched = split.where("not _changes").drop("_changes", "_row_number").withColumn("_removed", F.array().cast(schema["_removed"].dataType))
     return joined.mapInArrow(_clean(text_column, copy_share), schema).unionByName(untouched)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every row of ``documents`` without the passages that stand earlier in the table."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_lines(documents).withColumnRenamed("_removed", "removed")
+    return remove_repeated_lines(documents, from_files=True).withColumnRenamed("_removed", "removed")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: remove repeated passages, but leave copies of whole documents
     to the near-duplicate stage."""
-    return remove_repeated_lines(docs, copy_share=COPY_SHARE).select(docs.columns)
+    return remove_repeated_lines(docs, copy_share=COPY_SHARE, from_files=True).select(docs.columns)

@@ -66,5 +66,13 @@ def test_only_copies_of_one_document_stay_whole(spark):
     assert [found[i].text for i in range(6)] == [a, b, c, "", "", edited]
 
 
+def test_rows_with_one_id_or_none_keep_the_first_copy(spark):
+    rng = random.Random(9)
+    a, b = ("\n".join(made_up_line(rng) for _ in range(20)) for _ in range(2))
+    rows = [(1, a, 1, "x"), (1, a, 1, "x"), (None, b, 1, "x"), (None, b, 1, "x")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted([(1, a), (1, ""), (0, b), (0, "")])
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
