@@ -22,6 +22,7 @@ from piiveil.llm.text_spans import mix, shingle_sets
 from piiveil.operators.components import connected_components
 
 MIN_SIMILARITY_PERCENT = 85
+STAGE_SIMILARITY_PERCENT = 80
 SKETCH_SIZE = 32
 RUN = 3
 ESTIMATE_MARGIN = 30
@@ -31,14 +32,18 @@ COLUMN_BLOCK = 4096
 
 def _runs(sketch: np.ndarray) -> np.ndarray:
     """Keys of the inverted lists: hashes of neighbouring sketch values. Two sets
-    with at least 85% in common always share such runs unless the few values
-    they don't share cut the whole sketch into pieces shorter than a run."""
+    with at least 80% in common always share such runs unless the few values
+    they don't share cut the whole sketch into pieces shorter than a run. One value
+    can do that to a set of five and its part of four, so these have runs of two as well."""
     if len(sketch) < RUN:
         return mix(np.array([sketch.sum() + np.uint64(len(sketch))], dtype=np.uint64))
-    keys = np.zeros(len(sketch) - RUN + 1, np.uint64)
-    for k in range(RUN):
-        keys = mix(keys + sketch[k:k + len(keys)])
-    return keys
+    found = []
+    for length in (RUN, RUN - 1) if len(sketch) in (4, 5) else (RUN,):
+        keys = np.zeros(len(sketch) - length + 1, np.uint64)
+        for k in range(length):
+            keys = mix(keys + sketch[k:k + len(keys)])
+        found.append(keys)
+    return np.concatenate(found)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,5 +172,6 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: of each group of near duplicates, keep the smallest id.
     Rows whose id is NULL can't be grouped and stay."""
-    groups = near_duplicate_documents(docs.where(F.col("doc_id").isNotNull()))
+    groups = near_duplicate_documents(docs.where(F.col("doc_id").isNotNull()),
+                                      min_similarity_percent=STAGE_SIMILARITY_PERCENT)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

@@ -4,7 +4,7 @@ import random
 import re
 
 from piiveil.llm import shingle_dedup
-from piiveil.llm.shingle_dedup import near_duplicate_documents
+from piiveil.llm.shingle_dedup import keep_one_of_each_group, near_duplicate_documents
 
 SCHEMA = "doc_id long, text string, component_id int"
 
@@ -63,5 +63,16 @@ def test_clusters_split_into_tiles_give_the_same_groups(spark, monkeypatch):
     assert found(spark, rows) == brute_force(rows)
 
 
+def test_stage_drops_copies_from_four_fifths_on(spark):
+    rows = []
+    for i in range(60):
+        words = [f"w{i}x{k}" for k in range(9)]
+        rows += [(2 * i, " ".join(words), 0), (2 * i + 1, " ".join(words[:8]), 0)]
+    long = [f"long{k}" for k in range(104)]
+    rows += [(500, " ".join(long), 0), (501, " ".join(long[:86]), 0), (502, " ".join(long[:80]), 0)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 120, 2), 500]
+
+
 def test_empty_table(spark):
     assert found(spark, []) == {}
