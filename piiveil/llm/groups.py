@@ -23,14 +23,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(rows: DataFrame, name: str, from_files: bool = False) -> DataFrame:
+def _straight_from_parquet(rows: DataFrame) -> bool:
+    """Whether each row is one row of a Parquet file, at most filtered or projected."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Add ``name``: a number of its own for every row, the same each time it is read.
 
     It is the place of the row in its Parquet file, counted from a hash of the file's
-    path. Rows that don't come straight from Parquet files (``from_files``) are stored
-    first, as a computed table may come in another order when it is read again.
+    path. Rows that don't come straight from Parquet files are stored first, as a
+    computed table may come in another order when it is read again.
     """
-    kept = rows if from_files else stored(rows)
+    kept = rows if _straight_from_parquet(rows) else stored(rows)
     return kept.withColumn(name, F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + F.col("_metadata.row_index"))
 
 

@@ -75,21 +75,26 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["anchor", "source", "source_at", "source_size", "content"])
 
 
-def _matches(own: object, words: list[bytes], repeats: list[dict]) -> Iterator[tuple[object, int, int, int]]:
+def _matches(own: int, words: list[bytes], repeats: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
     """Source, its size, and first and last word of each confirmed match, grown as
     far as the words agree. Inside one text, a match never grows into its source."""
-    for r in sorted(repeats, key=lambda r: r["at"]):
-        there, k = r["content"].split(), min(r["source_at"], WINDOW)
-        a, b = r["at"], r["at"] + MIN_WORDS
-        least = r["source_at"] + MIN_WORDS if r["source"] == own else 0
+    reached: dict[int, int] = {}
+    for a, source, source_at, source_size, content in sorted(repeats):
+        there, k, b = content.split(), min(source_at, WINDOW), a + MIN_WORDS
+        least = source_at + MIN_WORDS if source == own else 0
         if a < least or words[a:b] != there[k:k + MIN_WORDS]:
             continue
         end = k + MIN_WORDS
-        while b < len(words) and end < len(there) and words[b] == there[end]:
-            b, end = b + 1, end + 1
+        if words[b:b + len(there) - end] == there[end:]:
+            b += len(there) - end
+        else:
+            while b < len(words) and end < len(there) and words[b] == there[end]:
+                b, end = b + 1, end + 1
+        least = max(least, reached.get(source, 0))
         while a > least and k > 0 and words[a - 1] == there[k - 1]:
             a, k = a - 1, k - 1
-        yield r["source"], r["source_size"], a, b
+        reached[source] = max(b, reached.get(source, 0))
+        yield source, source_size, a, b
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -102,7 +107,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _copies_one(size: int, matches: list[tuple[object, int, int, int]], share: float) -> bool:
+def _copies_one(size: int, matches: list[tuple[int, int, int, int]], share: float) -> bool:
     """Whether a text of ``size`` words shares at least ``share`` of all five-word
     shingles with a single other text, counted on the confirmed matches."""
     by_source: dict = {}
@@ -115,7 +120,7 @@ def _copies_one(size: int, matches: list[tuple[object, int, int, int]], share: f
     return False
 
 
-def _repeated_spans(own: object, text: bytes, repeats: list[dict], copy_share: float | None) -> list[tuple[int, int]]:
+def _repeated_spans(own: int, text: bytes, repeats: list[tuple], copy_share: float | None) -> list[tuple[int, int]]:
     """Byte spans of ``text`` whose words stand earlier, each up to the next word."""
     words = text.split()
     matches = list(_matches(own, words, repeats))
@@ -137,9 +142,11 @@ def _clean(text_column: str, copy_share: float | None):
             column = batch.column(place)
             if len(changed):
                 texts = list(column.cast(pa.binary()))
+                fields = list(zip(*(f.to_pylist() for f in repeats.flatten().flatten())))
+                bounds = np.concatenate(([0], np.cumsum(repeats.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
                 for i in changed.tolist():
                     text = texts[i].as_py()
-                    spans = _repeated_spans(own[i].as_py(), text, repeats[i].as_py(), copy_share)
+                    spans = _repeated_spans(own[i].as_py(), text, fields[bounds[i]:bounds[i + 1]], copy_share)
                     removed[i] = [{"start": a, "end": b} for a, b in spans]
                     for a, b in reversed(spans):
                         text = text[:a] + text[b:]
@@ -152,8 +159,7 @@ def _clean(text_column: str, copy_share: float | None):
     return run
 
 
-def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_share: float | None = None,
-                          from_files: bool = False) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_share: float | None = None) -> DataFrame:
     """Remove every passage of at least 50 words that stands earlier in the corpus, in
     the order the table is read. White space between words may differ. Of shorter
     passages, those of 15 words or more go where an anchor lies in them.
@@ -167,10 +173,9 @@ def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_
     with one earlier document: near-duplicate removal drops such a copy as a whole.
     NULL texts and those of fewer than 15 words stay as they are. A text may become
     empty. An empty table gives an empty result. Every row counts on its own, whatever
-    its id. ``from_files`` is for rows read straight from Parquet files: they needn't
-    be stored first to be numbered.
+    its id.
     """
-    rows = numbered(documents, "_row_number", from_files)
+    rows = numbered(documents, "_row_number")
     texts = rows.select(F.col("_row_number").alias("_id"), F.col(text_column).alias("_text"))
     anchors = stored(texts.mapInArrow(_anchors, "_id long, at int, anchor long").withColumn(
         "place", F.monotonically_increasing_id()))
@@ -199,10 +204,10 @@ def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every row of ``documents`` without the passages that stand earlier in the table."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_lines(documents, from_files=True).withColumnRenamed("_removed", "removed")
+    return remove_repeated_lines(documents).withColumnRenamed("_removed", "removed")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: remove repeated passages, but leave copies of whole documents
     to the near-duplicate stage."""
-    return remove_repeated_lines(docs, copy_share=COPY_SHARE, from_files=True).select(docs.columns)
+    return remove_repeated_lines(docs, copy_share=COPY_SHARE).select(docs.columns)

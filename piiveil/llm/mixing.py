@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from piiveil.llm.groups import stored
+from piiveil.llm.groups import numbered, stored
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -87,7 +87,7 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return blocks.join(ranked, ["number", "block"], "left")
 
 
-def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, row_column: str | None = None) -> DataFrame:
     """What the mix takes of every document, and where.
 
     Returns one row per document and block that it lies in: ``doc_id``, ``size``
@@ -95,15 +95,18 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     ``slot`` (place of the block in the mix) and ``words`` taken there. A source
     whose target exceeds its size starts again from its first document. Documents
     of which nothing is taken have one row with NULL ``slot`` and 0 words. NULL is a
-    source of its own; an empty table gives an empty result. Ids should be unique.
+    source of its own; an empty table gives an empty result. Ids should be unique; if they
+    aren't, ``row_column`` names a number of each row, which is returned as ``doc_id``.
     """
+    known_by = F.col("doc_id").cast("long")
     sized = stored(documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source",
+        (F.col(row_column) if row_column else known_by).alias("doc_id"), "source",
+        (F.xxhash64(known_by, "text") if row_column else F.xxhash64(known_by)).alias("shuffled"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = stored(source_targets(sized))
     known = targets.select(F.col("source").alias("_source"), "number", "source_size", "target")
     dealt = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn(
-        "shuffled", F.xxhash64("doc_id")).withColumn("part", F.shiftrightunsigned("shuffled", 52))
+        "part", F.shiftrightunsigned("shuffled", 52))
     placed = running_total(dealt, "number", "part", ["shuffled", "doc_id", "size"], "size", "at")
     end = F.round("target").cast("long")
     passes = placed.withColumn("pass", F.explode(F.array(*(F.lit(k) for k in range(MOST_REPEATS))))).withColumn(
@@ -124,9 +127,10 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: each document as often as the mix takes it, to the nearest
-    whole time. Documents without words, or without an id, stay once."""
-    mixed = mix_sources(docs.where(F.col("doc_id").isNotNull())).groupBy("doc_id", "size").agg(F.sum("words").alias("words"))
-    times = mixed.select("doc_id", F.when(F.col("size") == 0, 1).otherwise(
+    whole time. Documents without words stay once. Rows may share an id or have none."""
+    rows = numbered(docs, "_row_number")
+    mixed = mix_sources(rows, row_column="_row_number").groupBy("doc_id", "size").agg(F.sum("words").alias("words"))
+    times = mixed.select(F.col("doc_id").alias("_row_number"), F.when(F.col("size") == 0, 1).otherwise(
         F.round(F.col("words") / F.col("size"))).cast("int").alias("_times"))
-    return docs.join(times, "doc_id", "left").withColumn("_times", F.coalesce("_times", F.lit(1))).where(
+    return rows.join(times, "_row_number", "left").withColumn("_times", F.coalesce("_times", F.lit(1))).where(
         "_times > 0").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piiveil.llm.groups import by_tile, local_components, marked, stored, tiled, whole_groups
+from piiveil.llm.groups import by_tile, local_components, marked, numbered, stored, tiled, whole_groups
 from piiveil.llm.text_spans import mix, shingle_sets
 from piiveil.operators.components import connected_components
 
@@ -170,8 +170,12 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline stage: of each group of near duplicates, keep the smallest id.
-    Rows whose id is NULL can't be grouped and stay."""
-    groups = near_duplicate_documents(docs.where(F.col("doc_id").isNotNull()),
-                                      min_similarity_percent=STAGE_SIMILARITY_PERCENT)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Pipeline stage: of each group of near duplicates, keep one row, that with the
+    smallest id. Rows may share an id or have none."""
+    rows = numbered(docs, "_row_number")
+    groups = near_duplicate_documents(rows, "_row_number", min_similarity_percent=STAGE_SIMILARITY_PERCENT)
+    members = groups.select(F.col("doc_id").alias("_row_number"), "component_id").join(
+        rows.select("_row_number", F.col("doc_id").alias("id")), "_row_number")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "_row_number")).alias("first")).select("first._row_number")
+    return rows.join(first, "_row_number", "left_semi").select(docs.columns)

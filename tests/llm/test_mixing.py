@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from piiveil.llm.mixing import mix_sources, schedule, source_targets
+from piiveil.llm.mixing import mix_sources, repeat_to_targets, schedule, source_targets
 
 SCHEMA = "doc_id long, text string, source string, size int"
 
@@ -55,5 +55,11 @@ def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
         assert all(abs(part.count(n) / 200 - s) < 0.05 for n, s in share.items())
 
 
+def test_rows_with_one_id_or_none_are_taken_on_their_own(spark):
+    rows = [(i, "a b c d", "s", 0) for i in (1, 1, None, None)]
+    taken = repeat_to_targets(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert taken.count() == 6
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -74,5 +74,12 @@ def test_stage_drops_copies_from_four_fifths_on(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 120, 2), 500]
 
 
+def test_stage_keeps_one_row_of_copies_with_one_id_or_none(spark):
+    a, b = ("%s one two three four five six" % w for w in "ab")
+    rows = [(1, a, 0), (1, a, 0), (None, a, 0), (None, b, 0), (None, b, 0)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (1, a)]
+
+
 def test_empty_table(spark):
     assert found(spark, []) == {}
