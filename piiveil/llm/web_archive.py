@@ -53,12 +53,17 @@ def url_key(url: str | None) -> str:
                   + (f"?{parts.query}" if parts.query else "")).lower(), safe=_URL_SAFE)
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _placed(key: str, page_id: int | None) -> tuple[str, float]:
+    """Sort order of the index: a missing page id comes first."""
+    return key, -math.inf if page_id is None else page_id
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record. A revisit keeps the headers of the response but not its payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-               f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {CAPTURED_AT}",
+               f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {CAPTURED_AT}",
                f"WARC-Target-URI: {quote(url or 'about:blank', safe=_URL_SAFE)}", f"WARC-Payload-Digest: sha1:{digest}",
                "Content-Type: application/http; msgtype=response"]
     if refers_to is None:
@@ -75,7 +80,7 @@ def read_record(data: bytes) -> dict:
     http, _, payload = rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    page = lambda name: int(headers[name].removeprefix("<urn:page:")[:-1]) if name in headers else None
+    page = lambda name: int(headers[name].removeprefix("<urn:page:")[:-1]) if headers.get(name, "<urn:page:>") != "<urn:page:>" else None
     if headers["WARC-Type"] == "response" and (
             len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
@@ -125,7 +130,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the
     largest id holds the payload, and the others refer to it. A NULL html is an
     empty payload. Returns one capture per record: ``url_key``, ``page_id``,
-    ``file``, ``offset`` and ``length``. Ids should be unique and not NULL.
+    ``file``, ``offset`` and ``length``. Ids should be unique. A page without an id
+    keeps its payload and is found by its URL; of several at one URL, the last is found.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     known = pages.select("page_id", F.unhex(F.sha2(payload, 256)).alias("same"), F.length(payload).alias("size"))
@@ -144,7 +150,7 @@ def _write_blocks(folder: str, block_lines: int):
             nonlocal name, out, at, lines
             if out is None:
                 name, out = _new_file(folder, "index")
-            data = zlib.compress("\n".join("\t".join(map(str, line)) for line in lines).encode())
+            data = zlib.compress("\n".join("\t".join("" if x is None else str(x) for x in line) for line in lines).encode())
             out.write(data)
             directory.append((*lines[0][:2], at, len(data)))
             at, lines = at + len(data), []
@@ -188,22 +194,23 @@ def _range(file: str, offset: int, length: int) -> bytes:
 
 @lru_cache(maxsize=4)
 def _directory(file: str, offset: int, length: int) -> list[tuple]:
-    return [tuple(entry) for entry in json.loads(zlib.decompress(_range(file, offset, length)))]
+    return [(*_placed(*entry[:2]), *entry[2:]) for entry in json.loads(zlib.decompress(_range(file, offset, length)))]
 
 
 @lru_cache(maxsize=4)
 def _block(file: str, offset: int, length: int) -> tuple[list[tuple], list[tuple]]:
     lines = [line.split("\t") for line in zlib.decompress(_range(file, offset, length)).decode().split("\n")]
-    return [(x[0], int(x[1])) for x in lines], [(x[0], int(x[1]), x[2], int(x[3]), int(x[4])) for x in lines]
+    found = [(x[0], int(x[1]) if x[1] else None, x[2], int(x[3]), int(x[4])) for x in lines]
+    return [_placed(*x[:2]) for x in found], found
 
 
 def _find(files: list[tuple]):
-    starts = [f[:2] for f in files]
+    starts = [_placed(*f[:2]) for f in files]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for request in zip(batch["url_key"].to_pylist(), batch["page_id"].to_pylist()):
+            for request in map(_placed, batch["url_key"].to_pylist(), batch["page_id"].to_pylist()):
                 file = bisect_right(starts, request) - 1
                 if file < 0:
                     continue
@@ -221,7 +228,7 @@ def find_captures(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Look up pages (``url``, ``page_id``) in the index. Returns their captures;
     pages that were never captured have none. Only the list of index files, one entry
     per task that wrote the index, goes to every task."""
-    files = sorted(tuple(row) for row in index.collect())
+    files = sorted((tuple(row) for row in index.collect()), key=lambda f: (*_placed(*f[:2]), *f[2:]))
     wanted = requests.mapInArrow(_keys, "url_key string, page_id long")
     return wanted.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id").mapInArrow(
         _find(files), CAPTURE)

@@ -52,6 +52,14 @@ def test_small_payloads_are_never_revisits(spark):
     assert as_dict(read_captures(find_captures(pages, index))) == expected(rows, 5)
 
 
+def test_pages_without_an_id_come_back(spark):
+    rows = [(None, "u", "ab", ""), (None, "v", "other", ""), (2, "u", "ab", ""), (3, "u", "ab", "")]
+    pages, index = archive(spark, rows, block_lines=1)
+    found = read_captures(find_captures(pages, index)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in found) == [
+        (0, 2, "response", 0), (0, 5, "response", 0), (2, 2, "revisit", 3), (3, 2, "response", 0)]
+
+
 def test_keys_put_pages_of_a_site_together():
     assert url_key("https://www.Example.com:8080/A?b") == "com,example:8080)/a?b"
     assert url_key("http://m.example.com") == "com,example,m)/"
