@@ -21,8 +21,6 @@ EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}"
 # IP addresses, misses national forms.
 PHONE_PATTERN = r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{4}"
 
-PATTERNS = {PII_EMAIL: EMAIL_PATTERN, PII_PHONE: PHONE_PATTERN}
-
 EMAIL_PLACEHOLDER = "[email]"
 PHONE_PLACEHOLDER = "[phone]"
 
@@ -40,11 +38,6 @@ def col_(c: str | Column) -> Column:
     return column(c) if isinstance(c, str) else c
 
 
-def as_text(c: str | Column) -> Column:
-    """The engine's standard cast to string."""
-    return col_(c).cast("string")
-
-
 def normalized(c: str | Column) -> Column:
     """Trimmed of leading and trailing spaces and lower-cased; plain equality
     on this form is how masking rules and erasure matching compare e-mails."""
@@ -83,12 +76,6 @@ def has_phone(c: str | Column) -> Column:
     return v.contains("+") & v.rlike(PHONE_PATTERN)
 
 
-def is_email(c: str | Column) -> Column:
-    """The whole value is one e-mail address."""
-    v = col_(c)
-    return v.contains("@") & v.rlike("^" + EMAIL_PATTERN + "$")
-
-
 def _count(c: str | Column, marker: str, pattern: str) -> Column:
     v = col_(c)
     return (F.when(v.isNull(), F.lit(None).cast("int"))
@@ -106,11 +93,15 @@ def count_phone(c: str | Column) -> Column:
     return _count(c, "+", PHONE_PATTERN)
 
 
+def redact_emails(c: str | Column) -> Column:
+    """E-mail addresses become [email]."""
+    v = col_(c)
+    return F.when(v.contains("@"), F.regexp_replace(v, EMAIL_PATTERN, EMAIL_PLACEHOLDER)).otherwise(v)
+
+
 def redact_text(c: str | Column) -> Column:
     """E-mail addresses become [email], then telephone numbers [phone]."""
-    v = col_(c)
-    step = F.when(v.contains("@"), F.regexp_replace(v, EMAIL_PATTERN, EMAIL_PLACEHOLDER)
-                  ).otherwise(v)
+    step = redact_emails(c)
     return F.when(step.contains("+"), F.regexp_replace(step, PHONE_PATTERN, PHONE_PLACEHOLDER)
                   ).otherwise(step)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from piiveil.operators.catalog import catalog_columns
 from piiveil.plans.rules import Rule, load_rules
 from piiveil.sources.database import load_database, read_table
 
@@ -13,10 +12,6 @@ def database(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return load_database(spark, root)
 
 
-def columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    return catalog_columns(spark, tables)
-
-
 def inventory(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "column_inventory")
 

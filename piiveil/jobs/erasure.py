@@ -121,3 +121,10 @@ def erasure_linked_contacts(spark: SparkSession, root: str) -> DataFrame:
     req_c = req_nodes.join(clusters, "node").select("request_id", "cluster").distinct()
     con_c = con_nodes.join(clusters, "node").select("contact_id", "cluster").distinct()
     return req_c.join(con_c, "cluster").select("request_id", "contact_id").distinct()
+
+
+def erasure_request_sla(spark: SparkSession, root: str, report_date: str = "2027-01-01") -> DataFrame:
+    """Follow up open requests: days each has waited at ``report_date``, and whether the
+    data it covers is masked already (NULL where that can't be judged)."""
+    t = common.database(spark, root)
+    return E.request_followup(t["erasure_requests"], t, report_date)

@@ -3,6 +3,7 @@ audits of what a real batch changed."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from piiveil.functions.pii import column
 from piiveil.jobs import common
+from piiveil.operators.ranges import followers
 from piiveil.plans.engine import (
     dry_run_report, has_matches, reached_rows, run_plans, run_rules, stage)
 from piiveil.plans.rules import Join, Rule
 from piiveil.plans.validate import require_valid, validate_rules
 from piiveil.session import new_run_dir
-from piiveil.sources.database import table_path
+from piiveil.sources.database import read_table, table_path
 from piiveil.sources.markers import first_record, put_record
-from piiveil.sources.sinks import publish_tables, read_manifest, write_new
+from piiveil.sources.sinks import finish_switch, publish_tables, read_manifest, roll_back, write_new
 
 # When set, a real batch also points the tables of this catalog database at
 # their masked locations (creating them as external tables when missing).
@@ -148,8 +150,10 @@ def masking_batch(spark: SparkSession, root: str, dry_run: bool = True,
 _COMMIT_SCHEMA = "report string"
 
 
-def real_batch(spark: SparkSession, root: str, run_id: str | None = None):
-    """(report, publication) of the real batch run ``run_id``."""
+def real_batch(spark: SparkSession, root: str, run_id: str | None = None, catalog: str | None = None):
+    """(report, publication) of the real batch run ``run_id``. ``catalog`` names the
+    database whose tables are switched, by default the configured one."""
+    catalog = catalog or spark.conf.get(CATALOG_CONF, None)
     out = new_run_dir(spark, "batch", run_id)
     committed = first_record(spark, f"{out}/_committed", _COMMIT_SCHEMA)
     if committed is not None:
@@ -163,7 +167,9 @@ def real_batch(spark: SparkSession, root: str, run_id: str | None = None):
         changed = {t: result.tables[t] for t in result.changed}
         old = {t: table_path(root, t) for t in changed}
         publication = publish_tables(spark, changed, old, f"{out}/tables", inputs=[root],
-                                     catalog_database=spark.conf.get(CATALOG_CONF, None))
+                                     catalog_database=catalog)
+    else:
+        finish_switch(spark, f"{out}/tables", catalog)
     put_record(spark, f"{out}/_committed", (report_path,), _COMMIT_SCHEMA)
     return spark.read.parquet(report_path), publication
 
@@ -180,6 +186,32 @@ def masked_tables_publish(spark: SparkSession, root: str, run_id: str | None = N
     return real_batch(spark, root, run_id)[1]
 
 
+def masking_plan_repeat_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Blank the personal data in repeat submissions of a guest review.
+
+    A review is a repeat if another one of the same booking came at most two minutes
+    earlier. Every row stays, and masking the result again changes nothing."""
+    reviews = read_table(spark, root, "guest_reviews")
+    blank = {"guest_name": F.lit("REDACTED"), "guest_email": F.lit(None), "review_text": F.lit(None)}
+    masked = followers(reviews, "booking_ref", "submitted_at", seconds=120).select([
+        F.when(F.col("follows"), blank[c]).otherwise(F.col(c)).alias(c) if c in blank else F.col(c)
+        for c in reviews.columns])
+    path = write_new(masked, f"{new_run_dir(spark, 'plan-repeat_reviews')}/guest_reviews")
+    return spark.read.schema(reviews.schema).parquet(path)
+
+
+def masking_plan_rollback(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Undo a published batch: every table it changed reads as before again.
+
+    Runs the batch ``run_id`` first unless it has run. Without a configured catalog
+    database the tables get one of their own. Returns where each table lies again,
+    where its masked version stays, and its rows."""
+    run_id = run_id or uuid.uuid4().hex
+    catalog = spark.conf.get(CATALOG_CONF, None) or "masked_" + re.sub(r"\W", "_", run_id)
+    real_batch(spark, root, run_id, catalog)
+    return roll_back(spark, f"{new_run_dir(spark, 'batch', run_id)}/tables", catalog)
+
+
 def masking_rules_validate(spark: SparkSession, root: str) -> DataFrame:
     """One row per rule: whether it can run as written, with the reasons.
 

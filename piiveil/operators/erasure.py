@@ -217,3 +217,20 @@ def subjects_per_property(sources: dict[str, DataFrame]) -> DataFrame:
     return ids.join(counts, "property_id", "left").select(
         "property_id", *[F.coalesce(f"n_{name}", z).alias(f"n_{name}") for name in sources],
         F.coalesce("n_all", z).alias("n_all"))
+
+
+def request_followup(requests: DataFrame, tables: dict[str, DataFrame], report_date: str) -> DataFrame:
+    """Per open request: ``days_open`` until ``report_date`` and ``is_masked``, false if a
+    column that its scope covers still holds the subject. It is NULL without a subject
+    and for other scopes."""
+    found = open_requests(requests).select("request_id", "scope", "received_at", identity("subject_email").alias("subject"))
+    wanted = found.select("subject").where("subject is not null").distinct()
+    held = []
+    for table, col, scopes in CHECKED_COLUMNS:
+        values = tables[table].select(identity(col).alias("subject")).join(wanted, "subject", "left_semi").distinct()
+        held.append(values.select("subject", F.explode(F.array(*map(F.lit, scopes))).alias("scope")))
+    left = reduce(DataFrame.unionByName, held).distinct().withColumn("held", F.lit(True))
+    known = F.col("subject").isNotNull() & F.col("scope").isin(*SCOPE_TARGETS, "all")
+    return found.join(left, ["subject", "scope"], "left").select(
+        "request_id", F.date_diff(F.lit(report_date).cast("date"), F.col("received_at").cast("date")).alias("days_open"),
+        F.when(known, F.col("held").isNull()).alias("is_masked"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piiveil.functions.pii import column
+from piiveil.operators.ranges import find_range, with_bins
 from piiveil.plans.rules import Plan, Rule, group_plans
 from piiveil.plans.validate import require_valid
 
@@ -43,11 +44,18 @@ _HIT = "__reached"
 
 
 def stage(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    """The rows a rule stages, one per joined match, under the fields' names."""
+    """The rows a rule stages, one per joined match, under the fields' names.
+
+    A join whose conditions hold a range but no equality runs on bins of the range."""
     df = tables[rule.table].alias(rule.alias)
-    for j in rule.joins:
+    for at, j in enumerate(rule.joins):
         cond = reduce(and_, [F.expr(c) for c in j.conditions])
-        df = df.join(tables[j.table].alias(j.alias), cond, "inner")
+        other = tables[j.table].alias(j.alias)
+        found = find_range(df, other, j.alias, j.conditions)
+        if found:
+            df, other, same_bin = with_bins(df, other, found, f"__range{at}")
+            cond = same_bin & cond
+        df = df.join(other, cond, "inner")
     for pred in rule.where:
         df = df.where(F.expr(pred))
     return df.select([F.expr(f) for f in rule.fields])
@@ -138,15 +146,18 @@ def mask_update(target: DataFrame, staged: DataFrame, rule: Rule) -> DataFrame:
     return _apply(target, reduce_staged(staged, rule), rule)
 
 
+def _reach(target: DataFrame, reduced: DataFrame, rule: Rule) -> DataFrame:
+    present = _present(reduced, rule).select(*[column(k) for k in _staged_keys(rule)])
+    return target.alias("tbl").join(present.alias("stg"), _key_condition(rule), "left_semi")
+
+
 def _counts(target: DataFrame, reduced: DataFrame, rule: Rule) -> DataFrame:
     keys = _staged_keys(rule)
     s = reduced.agg(
         F.coalesce(F.sum(_ROWS), F.lit(0)).alias("n_staged"),
         F.coalesce(F.sum(F.when(_any_null(keys), F.col(_ROWS)).otherwise(0)), F.lit(0))
         .alias("n_null_key"))
-    present = reduced.where(~_any_null(keys)).select(*[column(k) for k in keys])
-    a = (target.alias("tbl").join(present.alias("stg"), _key_condition(rule), "left_semi")
-         .agg(F.count("*").alias("n_affected")))
+    a = _reach(target, reduced, rule).agg(F.count("*").alias("n_affected"))
     zero = F.lit(0).cast("bigint")
     both = (s.select("n_staged", zero.alias("n_affected"), "n_null_key")
             .unionByName(a.select(zero.alias("n_staged"), "n_affected",
@@ -203,6 +214,7 @@ class RunResult:
     tables: dict[str, DataFrame]
     changed: list[str]
     report: DataFrame
+    reached: dict[str, list[DataFrame]]
 
 
 Snapshot = Callable[[DataFrame], DataFrame]
@@ -223,8 +235,8 @@ def run_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
     before its update (the snapshot keeps the plan of long rule chains
     linear and is all the update and the report read). A rule without staged rows
     changes nothing. Returns the new table mapping, the tables some rule
-    reached at least one row of, and the per-rule report (rules with staged
-    rows only).
+    reached at least one row of, the per-rule report (rules with staged
+    rows only) and, per table, the rows that each rule reached.
     """
     require_valid(tables, rules)
     from piiveil.session import checkpoint_dir
@@ -232,6 +244,7 @@ def run_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
     current = dict(tables)
     changed: list[str] = []
     assigned: set[tuple[str, str]] = set()
+    reached: dict[str, list[DataFrame]] = {}
     rows = []
     for rule in rules:
         reduced = snapshot(reduce_staged(stage(current, rule), rule))
@@ -243,12 +256,13 @@ def run_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[
         if counts["n_staged"] == 0:
             continue
         rows.append(tuple(counts))
+        reached.setdefault(rule.table, []).append(_reach(counted[rule.table], reduced, rule))
         current[rule.table] = _apply(current[rule.table], reduced, rule)
         assigned |= {(rule.table, c.lower()) for c, _ in rule.assign()}
         if counts["n_affected"] > 0 and rule.table not in changed:
             changed.append(rule.table)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    return RunResult(current, changed, report)
+    return RunResult(current, changed, report, reached)
 
 
 def run_plans(spark: SparkSession, tables: Mapping[str, DataFrame], rules: list[Rule],
