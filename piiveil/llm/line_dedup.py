@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from piiveil.llm.groups import marked, numbered, stored
-from piiveil.llm.text_spans import SHINGLE_WORDS, SPACE, Texts, run_hashes, runs, span_hashes, text_slices
+from piiveil.llm.shingle_dedup import STAGE_SIMILARITY_PERCENT, near_duplicate_documents
+from piiveil.llm.text_spans import SPACE, Texts, run_hashes, runs, span_hashes, text_slices
 
 MIN_WORDS = 15
 SURE_WORDS = 50
 WINDOW = SURE_WORDS - MIN_WORDS + 1
-COPY_SHARE = 0.8
 
 
 def _anchors_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,20 +66,21 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for i, (text, wanted) in enumerate(zip(batch["_text"].cast(pa.binary()).to_pylist(), batch["wanted"].to_pylist())):
             words = text.split()
-            found += [(w["anchor"], i, w["at"], len(words),
+            found += [(w["anchor"], i, w["at"],
                        b" ".join(words[max(0, w["at"] - WINDOW):w["at"] + MIN_WORDS + WINDOW])) for w in wanted]
-        anchor, row, at, size, content = zip(*found) if found else [()] * 5
+        anchor, row, at, content = zip(*found) if found else [()] * 4
+        rows = pa.array(row, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor, pa.int64()), batch["_id"].take(pa.array(row, pa.int64())), pa.array(at, pa.int32()),
-             pa.array(size, pa.int32()), pa.array(content, pa.binary())],
-            names=["anchor", "source", "source_at", "source_size", "content"])
+            [pa.array(anchor, pa.int64()), batch["_id"].take(rows), batch["group"].take(rows), pa.array(at, pa.int32()),
+             pa.array(content, pa.binary())],
+            names=["anchor", "source", "source_group", "source_at", "content"])
 
 
-def _matches(own: int, words: list[bytes], repeats: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
-    """Source, its size, and first and last word of each confirmed match, grown as
-    far as the words agree. Inside one text, a match never grows into its source."""
+def _matches(own: int, words: list[bytes], repeats: list[tuple]) -> Iterator[tuple[int, int]]:
+    """First and last word of each confirmed match, grown as far as the words agree.
+    Inside one text, a match never grows into its source."""
     reached: dict[int, int] = {}
-    for a, source, source_at, source_size, content in sorted(repeats):
+    for a, source, source_at, content in sorted(repeats):
         there, k, b = content.split(), min(source_at, WINDOW), a + MIN_WORDS
         least = source_at + MIN_WORDS if source == own else 0
         if a < least or words[a:b] != there[k:k + MIN_WORDS]:
@@ -94,7 +95,7 @@ def _matches(own: int, words: list[bytes], repeats: list[tuple]) -> Iterator[tup
         while a > least and k > 0 and words[a - 1] == there[k - 1]:
             a, k = a - 1, k - 1
         reached[source] = max(b, reached.get(source, 0))
-        yield source, source_size, a, b
+        yield a, b
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,32 +108,15 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _copies_one(size: int, matches: list[tuple[int, int, int, int]], share: float) -> bool:
-    """Whether a text of ``size`` words shares at least ``share`` of all five-word
-    shingles with a single other text, counted on the confirmed matches."""
-    by_source: dict = {}
-    for source, source_size, a, b in matches:
-        by_source.setdefault((source, source_size), []).append((a, b))
-    for (_, source_size), spans in by_source.items():
-        common = sum(b - a - SHINGLE_WORDS + 1 for a, b in _merged(spans))
-        if common >= share * (size + source_size - 2 * (SHINGLE_WORDS - 1) - common):
-            return True
-    return False
-
-
-def _repeated_spans(own: int, text: bytes, repeats: list[tuple], copy_share: float | None) -> list[tuple[int, int]]:
+def _repeated_spans(own: int, text: bytes, repeats: list[tuple]) -> list[tuple[int, int]]:
     """Byte spans of ``text`` whose words stand earlier, each up to the next word."""
-    words = text.split()
-    matches = list(_matches(own, words, repeats))
-    if copy_share is not None and _copies_one(len(words), [m for m in matches if m[0] != own], copy_share):
-        return []
     inside = ~SPACE[np.frombuffer(text, np.uint8)]
     begins = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])))
     start = [0, *begins[1:].tolist(), len(text)]
-    return [(start[a], start[b]) for a, b in _merged([(a, b) for _, _, a, b in matches])]
+    return [(start[a], start[b]) for a, b in _merged(list(_matches(own, text.split(), repeats)))]
 
 
-def _clean(text_column: str, copy_share: float | None):
+def _clean(text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             repeats, own = batch["_repeats"], batch["_repeated_in"]
@@ -146,7 +130,7 @@ def _clean(text_column: str, copy_share: float | None):
                 bounds = np.concatenate(([0], np.cumsum(repeats.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
                 for i in changed.tolist():
                     text = texts[i].as_py()
-                    spans = _repeated_spans(own[i].as_py(), text, fields[bounds[i]:bounds[i + 1]], copy_share)
+                    spans = _repeated_spans(own[i].as_py(), text, fields[bounds[i]:bounds[i + 1]])
                     removed[i] = [{"start": a, "end": b} for a, b in spans]
                     for a, b in reversed(spans):
                         text = text[:a] + text[b:]
@@ -159,7 +143,7 @@ def _clean(text_column: str, copy_share: float | None):
     return run
 
 
-def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_share: float | None = None) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Remove every passage of at least 50 words that stands earlier in the corpus, in
     the order the table is read. White space between words may differ. Of shorter
     passages, those of 15 words or more go where an anchor lies in them.
@@ -168,14 +152,20 @@ def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_
     agrees further, up to 35 words between or beside anchors can stay.
 
     Returns all rows and columns with the shortened text, and ``_removed``: the
-    spans taken out, as byte offsets in the old UTF-8 text. With ``copy_share``, a
-    document stays whole if it shares at least this part of all five-word shingles
-    with one earlier document: near-duplicate removal drops such a copy as a whole.
+    spans taken out, as byte offsets in the old UTF-8 text.
     NULL texts and those of fewer than 15 words stay as they are. A text may become
     empty. An empty table gives an empty result. Every row counts on its own, whatever
     its id.
     """
-    rows = numbered(documents, "_row_number")
+    nobody = documents.sparkSession.createDataFrame([], "_id long, group long")
+    return _without_repeats(numbered(documents, "_row_number"), text_column, nobody)
+
+
+def _without_repeats(rows: DataFrame, text_column: str, groups: DataFrame) -> DataFrame:
+    """Remove repeats from ``rows``, which have a ``_row_number`` of their own.
+
+    ``groups`` holds the ``group`` of rows that are copies of each other, by ``_id``. What
+    stands first in a row's own group is no repeat there."""
     texts = rows.select(F.col("_row_number").alias("_id"), F.col(text_column).alias("_text"))
     anchors = stored(texts.mapInArrow(_anchors, "_id long, at int, anchor long").withColumn(
         "place", F.monotonically_increasing_id()))
@@ -183,22 +173,24 @@ def remove_repeated_lines(documents: DataFrame, text_column: str = "text", copy_
         "n > 1").drop("n"))
     repeated = stored(marked(anchors, "anchor", several, "_again").where("_again").drop("_again").join(several, "anchor"))
 
-    wanted = repeated.where("place = first").groupBy("_id").agg(F.collect_list(F.struct("anchor", "at")).alias("wanted"))
+    wanted = repeated.where("place = first").groupBy("_id").agg(
+        F.collect_list(F.struct("anchor", "at")).alias("wanted")).join(groups, "_id", "left")
     firsts = repeated.where("place = first").select("_id")
     contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select(
-        "_id", "_text", "wanted").mapInArrow(
-        _contents, "anchor long, source long, source_at int, source_size int, content binary")
-    repeats = repeated.where("place != first").join(contents, "anchor").groupBy("_id").agg(
-        F.collect_list(F.struct("at", "source", "source_at", "source_size", "content")).alias("_repeats"))
-    repeats = repeats.withColumnRenamed("_id", "_repeated_in")
-    later = repeated.where("place != first").select(F.col("_id").alias("_row_number"))
-    split = marked(rows, "_row_number", later, "_changes")
+        "_id", "_text", "wanted", "group").mapInArrow(
+        _contents, "anchor long, source long, source_group long, source_at int, content binary")
+    later = repeated.where("place != first").join(groups, "_id", "left")
+    repeats = later.join(contents, "anchor").where("group is null or source_group is null or group != source_group").groupBy(
+        F.col("_id").alias("_repeated_in")).agg(
+        F.collect_list(F.struct("at", "source", "source_at", "content")).alias("_repeats"))
+    split = marked(rows, "_row_number", later.select(F.col("_id").alias("_row_number")), "_changes")
     joined = split.where("_changes").drop("_changes").join(
         repeats, F.col("_row_number") == F.col("_repeated_in"), "left").drop("_row_number")
     span = StructType().add("start", IntegerType()).add("end", IntegerType())
-    schema = StructType(documents.schema.fields + [StructField("_removed", ArrayType(span))])
+    kept = [f for f in rows.schema.fields if f.name != "_row_number"]
+    schema = StructType(kept + [StructField("_removed", ArrayType(span))])
     untouched = split.where("not _changes").drop("_changes", "_row_number").withColumn("_removed", F.array().cast(schema["_removed"].dataType))
-    return joined.mapInArrow(_clean(text_column, copy_share), schema).unionByName(untouched)
+    return joined.mapInArrow(_clean(text_column), schema).unionByName(untouched)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +200,13 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline stage: remove repeated passages, but leave copies of whole documents
-    to the near-duplicate stage."""
-    return remove_repeated_lines(docs, copy_share=COPY_SHARE).select(docs.columns)
+    """Pipeline stage: remove repeated passages.
+
+    Near duplicates are found first, on the whole texts. They keep what they have in
+    common and lose the same passages of other documents. So they still are near
+    duplicates afterwards, and of each group one document stays whole."""
+    rows = numbered(docs, "_row_number")
+    found = near_duplicate_documents(rows, "_row_number", min_similarity_percent=STAGE_SIMILARITY_PERCENT)
+    copies = stored(found.select(F.col("doc_id").alias("_id"), F.col("component_id").alias("group")))
+    several = copies.where("_id != group").select("group").distinct()
+    return _without_repeats(rows, "text", stored(copies.join(several, "group", "left_semi"))).select(docs.columns)

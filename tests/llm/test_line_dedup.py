@@ -2,7 +2,7 @@
 
 import random
 
-from piiveil.llm.line_dedup import remove_repeated_lines
+from piiveil.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, start int, _text string"
 
@@ -11,13 +11,18 @@ def made_up_line(rng: random.Random) -> str:
     return " ".join("".join(rng.choice("abcdefgé") for _ in range(5)) for _ in range(rng.randint(4, 9))) + "."
 
 
-def run(spark, texts, **options):
+def run(spark, texts):
     table = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
-    found = remove_repeated_lines(table, **options).collect()
+    found = remove_repeated_lines(table).collect()
     assert [f for f in found[0].asDict()] == ["doc_id", "text", "start", "_text", "_removed"]
     return {r.doc_id: r for r in found}
 
 
+def stage(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    return [r.text for r in sorted(drop_repeated_lines(spark, table, "").collect())]
+
+
 def test_passages_go_and_all_other_lines_stay(spark):
     rng = random.Random(5)
     passage = [made_up_line(rng) for _ in range(14)]
@@ -53,17 +58,15 @@ def test_copies_short_repeats_and_odd_texts(spark):
     found = run(spark, texts)
     assert (found[0].text, found[1].text) == (long, "")
     assert [found[i].text for i in range(2, 9)] == texts[2:]
-    kept = run(spark, texts, copy_share=0.8)
-    assert [kept[i].text for i in range(9)] == texts
+    assert stage(spark, texts) == texts
 
 
-def test_only_copies_of_one_document_stay_whole(spark):
+def test_only_near_duplicates_stay_whole_in_the_pipeline(spark):
     rng = random.Random(8)
     a, b, c = ("\n".join(made_up_line(rng) for _ in range(30)) for _ in range(3))
     part = "\n".join(a.split("\n")[5:15])
     edited = a.replace(a.split("\n")[12], made_up_line(rng))
-    found = run(spark, [a, b, c, part, b + "\n" + c, edited], copy_share=0.8)
-    assert [found[i].text for i in range(6)] == [a, b, c, "", "", edited]
+    assert stage(spark, [a, b, c, part, b + "\n" + c, edited]) == [a, b, c, "", "", edited]
 
 
 def test_rows_with_one_id_or_none_keep_the_first_copy(spark):
