@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piiveil.session import checkpoint_dir
+from piiveil.session import checkpoint_dir, release_finished
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -54,6 +54,7 @@ def connected_components(edges: DataFrame, source: str = "src", target: str = "d
     while before != after:
         current = _small_star(_large_star(current)).checkpoint()
         before, after = after, _state(current)
+        release_finished(edges.sparkSession)
     roots = current.select("v").unionByName(known.where("u = v").select("v")).distinct().join(
         current.select(F.col("u").alias("v")), "v", "left_anti")
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

@@ -76,6 +76,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files and checkpoints that nothing refers to any more.
+
+    It does so when the driver collects garbage, by itself only every half hour. A loop that
+    shuffles in every round would fill disks and the driver's heap until then."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def work_dir(spark: SparkSession) -> str:
     """Root folder for everything the jobs write.
 
