@@ -120,9 +120,11 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, row_column
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the mix takes of every row of ``documents``, repeats counted."""
+    """Words that the mix takes of every row of ``documents``, repeats counted, and the
+    first and last slot of the mix in which they stand."""
     mixed = mix_sources(spark.read.parquet(f"{root}/documents.parquet"))
-    return mixed.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return mixed.groupBy("doc_id", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
 
 
 def repeat_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
