@@ -59,7 +59,10 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
 
 def to_parquet(stream: DataFrame, out: str, checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
-    """Append ``stream`` to the Parquet folder ``out`` exactly once."""
+    """Append ``stream`` to the Parquet folder ``out`` exactly once.
+
+    State is kept on disk, so that it may outgrow the memory of the executors."""
+    stream.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     w = (stream.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
