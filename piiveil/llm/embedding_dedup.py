@@ -38,10 +38,10 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signs = (unit_rows(part["vector"], int(size)) @ planes > 0).reshape(-1, TABLES, BITS)
             codes = (signs * (1 << np.arange(BITS))).sum(axis=2).astype(np.int16)
             yield pa.RecordBatch.from_arrays(
-                [part["class_id"], part["copies"], part["vector"],
+                [part["class_id"], part["same"], part["lowest"], part["copies"], part["vector"],
                  pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * TABLES,
                                           pa.array(codes.reshape(-1)))],
-                names=["class_id", "copies", "vector", "codes"])
+                names=["class_id", "same", "lowest", "copies", "vector", "codes"])
 
 
 def _tile_links(tile: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -90,35 +90,40 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
     (true for that smallest id). Every reported link is exact; two vectors at the
     threshold share a code in one of the tables with a probability of 0.9996.
     Vectors that are NULL, empty, zero or hold a NULL or non-finite component, and
-    vectors of different lengths, link with nothing. An empty table gives an
-    empty result; columns besides the two named ones are ignored.
+    vectors of different lengths, link with nothing. Every row counts on its own,
+    whatever its id. A row without an id is kept only if no row of its group has one;
+    then ``component_id`` is NULL. An empty table gives an empty result; columns
+    besides the two named ones are ignored.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                           F.col(vector_column).alias("vector"))
     usable_rows = rows.where(usable("vector")).select(
         "vec_id", "vector", F.struct(F.xxhash64("vector"), F.hash("vector")).alias("same"))
     classes = usable_rows.groupBy("same").agg(
-        F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        F.min("vec_id").alias("lowest"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     element = usable_rows.schema["vector"].dataType.simpleString()
-    hashed = stored(classes.select("class_id", "copies", "vector").mapInArrow(
-        _codes, f"class_id long, copies long, vector {element}, codes array<smallint>"))
+    same = usable_rows.schema["same"].dataType.simpleString()
+    hashed = stored(classes.withColumn("class_id", F.monotonically_increasing_id()).mapInArrow(
+        _codes, f"class_id long, same {same}, lowest long, copies long, vector {element}, codes array<smallint>"))
     met = hashed.select("class_id", F.posexplode("codes").alias("table", "code"), F.size("vector").alias("n"),
                         "copies", "vector", "codes").withColumn("bucket", F.xxhash64("table", "code", "n"))
     tiles = by_tile(tiled(met, "bucket", "class_id", TILE_ROWS).select(
         "tile", "side", "pair", "table", "class_id", "copies", "vector", "codes"))
     links = stored(tiles.mapInArrow(_links(min_cosine), "class_id long, other long, links long"))
 
-    component = connected_components(links.select("class_id", "other"), "class_id", "other")
+    component = connected_components(links.select("class_id", "other"), "class_id", "other").withColumnRenamed(
+        "node", "class_id")
+    smallest = component.join(hashed.select("class_id", "lowest"), "class_id").groupBy("component").agg(
+        F.min("lowest").alias("smallest"))
     counted = links.groupBy("class_id").agg(F.sum("links").alias("links"))
-    sizes = usable_rows.groupBy("same").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
-    known = sizes.join(counted, "class_id", "left").join(
-        component.withColumnRenamed("node", "class_id"), "class_id", "left")
+    known = hashed.select("class_id", "same", "lowest", "copies").join(counted, "class_id", "left").join(
+        component.join(smallest, "component"), "class_id", "left")
     linked = usable_rows.select("vec_id", "same").join(known, "same").select(
         "vec_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "class_id").alias("component_id"))
+        F.when(F.col("component").isNull(), F.col("lowest")).otherwise(F.col("smallest")).alias("component_id"))
     alone = rows.where(~usable("vector")).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,18 @@ def test_large_buckets_split_into_tiles_give_the_same_links(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_with_one_id_or_none_count_on_their_own(spark):
+    a, near, b, c = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(7, a), (None, near), (None, near), (3, a), (3, b), (5, b), (None, c), (None, c)]
+    found = near_duplicate_vectors(spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 1, 0, True), (0, 1, 0, True), (0, 3, 3, False), (0, 3, 3, False),
+        (3, 1, 3, True), (3, 3, 3, True), (5, 1, 3, False), (7, 3, 3, False)]
+
+
+def test_long_vectors(spark):
+    long = [float(k % 7 - 3) for k in range(20000)]
+    found = near_duplicate_vectors(spark.createDataFrame([(1, long, 1, ""), (2, long[:-1] + [9.0], 1, "")], SCHEMA))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [(1, 1, 1), (2, 1, 1)]
