@@ -36,7 +36,7 @@ def _pack(ids: np.ndarray, rows: np.ndarray) -> dict:
 
 def _blocks(keep: int | None):
     """Pack rows into blocks. With ``keep``, of equal vectors in a block only the
-    ``keep`` smallest ids stay: they win every tie against the others."""
+    ``keep`` smallest different ids stay: they win every tie against the others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["vector"].value_lengths().to_numpy()
@@ -47,8 +47,10 @@ def _blocks(keep: int | None):
                 if keep is not None:
                     _, same = np.unique(rows.view(f"V{rows.itemsize * size}").ravel(), return_inverse=True)
                     by_same = np.argsort(same, kind="stable")
+                    again = (np.diff(same[by_same]) == 0) & (np.diff(ids[by_same]) == 0)
+                    by_same = by_same[np.concatenate(([True], ~again))]
                     first = np.searchsorted(same[by_same], same[by_same])
-                    chosen = np.sort(by_same[np.arange(len(ids)) - first < keep])
+                    chosen = np.sort(by_same[np.arange(len(by_same)) - first < keep])
                     ids, rows = ids[chosen], rows[chosen]
                 packed = [_pack(ids[a:a + BLOCK_ROWS], rows[a:a + BLOCK_ROWS])
                           for a in range(0, len(ids), BLOCK_ROWS)]
@@ -69,14 +71,31 @@ class _Block:
         self.errors = np.frombuffer(row[prefix + "errors"], np.float64)
 
 
+def _offer(heap: list, k: int, entry: tuple[float, int]) -> None:
+    """Keep the ``k`` best entries, each id once with its largest score."""
+    if len(heap) == k and entry <= heap[0]:
+        return
+    for at, (score, other) in enumerate(heap):
+        if other == entry[1]:
+            if entry[0] > score:
+                heap[at] = entry
+                heapq.heapify(heap)
+            return
+    if len(heap) < k:
+        heapq.heappush(heap, entry)
+    else:
+        heapq.heapreplace(heap, entry)
+
+
 def _tile(queries: _Block, others: _Block, best: dict[int, list], k: int) -> None:
     """Push every pair of the tile that can still be among a query's k nearest."""
     near = (queries.codes @ others.codes.T) * queries.scales[:, None] * others.scales[None, :]
     slack = queries.errors[:, None] + (1 + queries.errors[:, None]) * others.errors[None, :] + 1e-9
     low = np.where(queries.ids[:, None] == others.ids[None, :], -np.inf, near - slack)
     floor = np.full(len(queries.ids), -np.inf)
-    if low.shape[1] > k:
-        floor = np.partition(low, -k, axis=1)[:, -k]
+    different = low[:, np.concatenate(([True], np.diff(others.ids) != 0))]
+    if different.shape[1] > k:
+        floor = np.partition(different, -k, axis=1)[:, -k]
     for i, query in enumerate(queries.ids.tolist()):
         heap = best.setdefault(query, [])
         if len(heap) == k:
@@ -86,11 +105,7 @@ def _tile(queries: _Block, others: _Block, best: dict[int, list], k: int) -> Non
         i, j = a[at:at + PAIR_ROWS], b[at:at + PAIR_ROWS]
         scores = (queries.units[i] * others.units[j]).sum(axis=1)
         for query, other, score in zip(queries.ids[i].tolist(), others.ids[j].tolist(), scores.tolist()):
-            heap = best[query]
-            if len(heap) < k:
-                heapq.heappush(heap, (score, -other))
-            elif (score, -other) > heap[0]:
-                heapq.heapreplace(heap, (score, -other))
+            _offer(best[query], k, (score, -other))
 
 
 def _search(k: int):
@@ -117,17 +132,20 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = NEAREST,
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the cosine
     in double precision), ties going to the smaller id. Vectors that are NULL,
     empty, zero or hold a NULL or non-finite component take no part, and vectors
-    are compared only with those of equal length. Empty tables give an empty
-    result; other columns are ignored.
+    are compared only with those of equal length. Rows without an id can't be named in
+    a result and take no part. Rows that share an id count as one: each query lists an
+    id once, with the largest cosine. Empty tables give an empty result; other columns
+    are ignored.
     """
     def packed(rows: DataFrame, keep: int | None) -> DataFrame:
         return rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector")).where(
-            usable("vector")).mapInArrow(_blocks(keep), PACKED)
+            usable("vector") & F.col("vec_id").isNotNull()).mapInArrow(_blocks(keep), PACKED)
 
     asked = stored(packed(queries.repartition(F.xxhash64(id_column)), None)).select(
         *(F.col(c).alias(f"q_{c}") for c in ("size", "ids", "units", "codes", "scales", "errors")))
     # Every block of vectors meets every block of queries; the rows inside never pair up in Spark.
-    found = packed(vectors, k + 1).crossJoin(asked).mapInArrow(_search(k), "query_id long, vec_id long, score double")
+    found = packed(vectors, k + 1).crossJoin(asked).mapInArrow(_search(k), "query_id long, vec_id long, score double").groupBy(
+        "query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

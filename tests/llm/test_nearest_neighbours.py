@@ -29,3 +29,11 @@ def test_fewer_candidates_than_asked_for(spark):
     found = nearest_vectors(table, table, 5).collect()
     assert sorted((r.query_id, r.vec_id, r.rank) for r in found) == [(0, 1, 1), (1, 0, 1)]
     assert nearest_vectors(table.limit(0), table, 5).count() == 0
+
+
+def test_repeated_ids_are_listed_once_and_missing_ids_never(spark):
+    rows = [(0, [1.0, 0.0])] * 9 + [(None, [1.0, 0.0])] + [(1, [1.0, 0.1])] * 9 + [(2, [1.0, 0.3]), (2, [0.0, 1.0]), (3, [1.0, 1.0])]
+    table = spark.createDataFrame([(*r, "") for r in rows], SCHEMA).repartition(3)
+    found = nearest_vectors(table.where("vec_id = 0"), table, 2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2)]
+    assert abs(max(r.score for r in found if r.vec_id == 2) - 1 / 1.09 ** 0.5) < 1e-7
