@@ -57,10 +57,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(_runs(found[:SKETCH_SIZE]).view(np.int64) if len(found) else np.zeros(0, np.int64))
         bounds = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(same, np.uint64).view(np.int64)),
+            [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(same, np.uint64).view(np.int64)),
              pa.array(np.array(other, np.uint64).view(np.int64)),
              pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))],
-            names=["doc_id", "n_shingles", "same", "same_too", "runs"])
+            names=["row", "doc_id", "n_shingles", "same", "same_too", "runs"])
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -113,7 +113,7 @@ def _links(percent: int):
         for tile in whole_groups(batches, "tile"):
             if tile.num_rows < 2:
                 continue
-            ids, side = tile["doc_id"].to_numpy(), tile["side"].to_numpy()
+            ids, side = tile["row"].to_numpy(), tile["side"].to_numpy()
             allowed = np.ones((len(ids), len(ids)), bool)
             if tile["pair"][0].as_py():
                 allowed = side[:, None] != side[None, :]
@@ -123,7 +123,7 @@ def _links(percent: int):
                 root = local_components(len(ids), a, b)
                 moved = np.flatnonzero(root != np.arange(len(ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])],
-                                                 names=["doc_id", "other"])
+                                                 names=["row", "other"])
     return run
 
 
@@ -135,33 +135,37 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     Returns one row per document: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest id reachable by links) and ``kept`` (true for that
     smallest id). A document with fewer than five words has its whole sequence as
-    its one shingle. Documents without words, or NULL, link with nothing. An
-    empty table gives an empty result; other columns are ignored.
+    its one shingle. Documents without words, or NULL, link with nothing. Every row
+    counts on its own, whatever its id. A row without an id is kept only if no row of
+    its group has one; then ``component_id`` is NULL. An empty table gives an empty
+    result; other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = numbered(documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")), "row")
     described = stored(texts.mapInArrow(
-        _describe, "doc_id long, n_shingles long, same long, same_too long, runs array<long>"))
+        _describe, "row long, doc_id long, n_shingles long, same long, same_too long, runs array<long>"))
     filled = described.where("n_shingles > 0")
     equal = ["n_shingles", "same", "same_too"]
-    classes = stored(filled.groupBy(*equal).agg(F.min("doc_id").alias("class_id")))
-    first = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-
-    listed = first.select("doc_id", F.explode("runs").alias("run"))
-    heads = listed.groupBy("run").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    near = listed.join(heads, "run").where("doc_id != head").select("doc_id", "head").distinct()
-    clusters = stored(connected_components(near, "doc_id", "head").withColumnRenamed("node", "doc_id"))
-
-    tiles = tiled(clusters, "component", "doc_id", TILE_DOCUMENTS).select("doc_id", "tile", "side", "pair")
-    clustered = marked(texts, "doc_id", clusters, "_near").where("_near").drop("_near")
-    links = by_tile(clustered.join(tiles, "doc_id")).mapInArrow(
-        _links(min_similarity_percent), "doc_id long, other long")
-    components = connected_components(links, "doc_id", "other").withColumnRenamed("node", "class_id")
-
-    grouped = classes.join(components, "class_id", "left").select(
-        *equal, F.coalesce("component", "class_id").alias("component_id"))
+    classes = stored(filled.groupBy(*equal).agg(F.min("row").alias("class"), F.min("doc_id").alias("lowest")))
+    first = filled.join(classes.select(F.col("class").alias("row")), "row", "left_semi")
+
+    listed = first.select("row", F.explode("runs").alias("run"))
+    heads = listed.groupBy("run").agg(F.min("row").alias("head"), F.count("*").alias("n")).where("n > 1")
+    near = listed.join(heads, "run").where("row != head").select("row", "head").distinct()
+    clusters = stored(connected_components(near, "row", "head").withColumnRenamed("node", "row"))
+
+    tiles = tiled(clusters, "component", "row", TILE_DOCUMENTS).select("row", "tile", "side", "pair")
+    clustered = marked(texts.select("row", "text"), "row", clusters, "_near").where("_near").drop("_near")
+    links = by_tile(clustered.join(tiles, "row")).mapInArrow(
+        _links(min_similarity_percent), "row long, other long")
+    components = connected_components(links, "row", "other").withColumnRenamed("node", "class")
+
+    smallest = components.join(classes.select("class", "lowest"), "class").groupBy("component").agg(
+        F.min("lowest").alias("smallest"))
+    grouped = classes.join(components.join(smallest, "component"), "class", "left").select(
+        *equal, F.when(F.col("component").isNull(), F.col("lowest")).otherwise(F.col("smallest")).alias("component_id"))
     linked = filled.join(grouped, equal).select("doc_id", "n_shingles", "component_id")
     empty = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.unionByName(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return linked.unionByName(empty).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

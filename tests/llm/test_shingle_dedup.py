@@ -83,3 +83,11 @@ def test_stage_keeps_one_row_of_copies_with_one_id_or_none(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == {}
+
+
+def test_rows_with_one_id_or_none_count_on_their_own(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven", "a b c d e f g")
+    rows = [(7, a, 0), (None, a, 0), (3, b, 0), (3, c, 0), (5, c, 0), (None, "x y z", 0), (None, "x y z", 0)]
+    found = near_duplicate_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(((r.doc_id or 0, r.component_id or 0, r.kept) for r in found)) == [
+        (0, 0, True), (0, 0, True), (0, 7, False), (3, 3, True), (3, 3, True), (5, 3, False), (7, 7, True)]
