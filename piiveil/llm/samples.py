@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
+LABEL_PARTS = 512
 T = TypeVar("T")
 
 
@@ -23,12 +24,16 @@ def fit_on_sample(texts: DataFrame, labels: DataFrame, per_label: int, fit: Call
     """Fit a model on at most ``per_label`` rows of each label, in one task.
 
     ``texts`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``. The
-    rows are chosen and ordered by a hash of the id, so reruns agree. ``fit`` gets
+    rows are chosen and ordered by a hash of the id, so reruns agree; a label is cut
+    into parts first, so that no task sorts a whole label. ``fit`` gets
     them as ``text`` and ``label``; only the model comes back to the driver.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where("label is not null").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= per_label)
+    def smallest(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+
+    parts = labels.where("label is not null").withColumn("part", F.pmod(F.hash("doc_id"), F.lit(LABEL_PARTS)))
+    chosen = smallest(smallest(parts, "label", "part"), "label").drop("part")
     rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
