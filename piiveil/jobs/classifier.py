@@ -9,6 +9,7 @@ from piiveil.jobs import common
 from piiveil.operators import classifier as C
 from piiveil.operators.catalog import catalog_columns
 from piiveil.operators.inventory import current_labels
+from piiveil.operators.labeling import deciding_answers
 from piiveil.operators.profiling import long_form
 
 
@@ -34,3 +35,16 @@ def pii_column_classifier(spark: SparkSession, root: str) -> DataFrame:
             .select("table_name", "column_name",
                     F.col("label").cast("int").alias("known_code"),
                     "predicted_code", "confidence"))
+
+
+def pii_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """For every column with a valid answer: how often the column classifier, having
+    learned from other columns only, predicts the reviewers' deciding answer.
+
+    Shows whether its suggestions can be trusted before reviewers are shown them."""
+    tables = common.database(spark, root)
+    cols = catalog_columns(spark, tables).select("table_name", "column_name")
+    saved, answers = common.inventory(spark, root), common.answers(spark, root)
+    labels = C.single_code(current_labels(cols, saved, answers))
+    predictions = C.held_out_predictions(C.column_features(long_form(tables)), labels)
+    return C.label_agreement(predictions, deciding_answers(answers))

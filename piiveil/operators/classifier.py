@@ -10,11 +10,13 @@ with map-side combined counters; the model itself sees one row per column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piiveil.functions.pii import EMAIL_PATTERN, has_email, has_phone
@@ -79,3 +81,50 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     return out.select("table_name", "column_name",
                       F.col("prediction").cast("int").alias("predicted_code"),
                       F.array_max(vector_to_array("probability")).alias("confidence"))
+
+
+def held_out_predictions(features: DataFrame, labels: DataFrame, folds: int = 4,
+                         repeats: int = 2) -> DataFrame:
+    """Predict every column of ``features`` by models that never saw its label.
+
+    Columns are dealt into ``folds`` parts, anew for every repeat, and each part is
+    predicted by a model fitted on the labels of all other parts. Returns
+    table_name, column_name, repeat and predicted_code. Where no other column has a
+    label, the code is 0 (no personal data), as for a column nobody objected to.
+    """
+    place = Window.partitionBy("repeat").orderBy(
+        F.xxhash64("repeat", "table_name", "column_name"), "table_name", "column_name")
+    # One row per database column. Labels don't decide the parts either.
+    dealt = (features.join(labels, ["table_name", "column_name"], "left")
+             .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+             .withColumn("fold", F.row_number().over(place) % folds)
+             .coalesce(1).cache())
+    labelled = {(r.repeat, r.fold): r.n for r in dealt.groupBy("repeat", "fold").agg(
+        F.count("label").alias("n")).collect()}
+    found = []
+    for (repeat, fold), own in sorted(labelled.items()):
+        same = dealt.where(F.col("repeat") == repeat)
+        asked = same.where(F.col("fold") == fold).drop("label")
+        others = sum(n for (r, _), n in labelled.items() if r == repeat) - own
+        if others:
+            model = fit(same.where((F.col("fold") != fold) & F.col("label").isNotNull()))
+            asked = predict(model, asked)
+        else:
+            asked = asked.withColumn("predicted_code", F.lit(0))
+        found.append(asked.select("table_name", "column_name", F.lit(repeat).alias("repeat"),
+                                  "predicted_code"))
+    if not found:
+        return dealt.select("table_name", "column_name", "repeat", F.lit(0).alias("predicted_code"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def label_agreement(predictions: DataFrame, answers: DataFrame) -> DataFrame:
+    """How often the predictions of each answered column equal its deciding answer.
+
+    ``answers`` has table_name, column_name and pii_code. Returns answer_code,
+    n_predictions, n_agree and agreement (their share) per column."""
+    agrees = F.count_if(F.col("predicted_code") == F.col("pii_code"))
+    return (predictions.join(answers, ["table_name", "column_name"])
+            .groupBy("table_name", "column_name", F.col("pii_code").alias("answer_code"))
+            .agg(F.count("*").alias("n_predictions"), agrees.alias("n_agree"))
+            .withColumn("agreement", F.col("n_agree") / F.col("n_predictions")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from piiveil.jobs import common
-from piiveil.jobs.classifier import pii_column_classifier
+from piiveil.jobs.classifier import pii_column_classifier, pii_label_agreement
 from piiveil.operators import classifier as C
 from piiveil.operators.catalog import catalog_columns
 from piiveil.operators.inventory import current_labels
@@ -41,3 +41,25 @@ def test_job_covers_every_column(spark, sf001):
     emails = {(r.table_name, r.column_name): r.predicted_code for r in out}
     assert emails[("properties", "owner_email")] == 1
     assert emails[("property_contacts", "email")] == 1
+
+
+def test_agreement_beats_the_commonest_answer(spark, sf001):
+    out = pii_label_agreement(spark, sf001).collect()
+    assert all(r.n_predictions == 2 and r.agreement == r.n_agree / 2 for r in out)
+    codes = [r.answer_code for r in out]
+    assert sum(r.agreement for r in out) / len(out) > max(codes.count(c) for c in codes) / len(out)
+
+
+def test_no_column_is_predicted_from_its_own_label(spark):
+    """All columns look alike, and only one has code 1: a model that saw it could learn it."""
+    names = [f"c{k}" for k in range(8)]
+    features = spark.createDataFrame([("t", n, *[float(n == "c3")] * len(C.FEATURES)) for n in names],
+                                     ["table_name", "column_name", *C.FEATURES])
+    labels = spark.createDataFrame([("t", n, float(n == "c3")) for n in names],
+                                   ["table_name", "column_name", "label"])
+    found = C.held_out_predictions(features, labels, folds=4, repeats=3).collect()
+    assert len(found) == 24
+    assert {r.predicted_code for r in found} == {0}
+    alone = C.held_out_predictions(features, labels.where("column_name = 'c3'"), repeats=2)
+    assert {r.predicted_code for r in alone.where("column_name = 'c3'").collect()} == {0}
+    assert C.held_out_predictions(features.limit(0), labels).count() == 0
