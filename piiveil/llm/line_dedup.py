@@ -1,14 +1,20 @@
 """Remove passages that repeat anywhere in the corpus.
 
-Of the runs of 15 words in a text, the one with the smallest hash in every window
-of 36 neighbouring runs is an anchor. The choice depends on the words alone, so two
-texts that share 50 words in a row share an anchor there, with or without line ends.
-Anchors with equal hashes are compared word by word with the first of them, and the
-match grows in both directions as far as the words agree. That first one stays.
+Texts are cut into short lines, and the hashes of the lines into chunks:
+
+* A line ends at a line break where there is one within three words, and otherwise
+  where the two words around the gap have the smallest hash. So texts without line
+  breaks have lines too, and the same words give the same lines wherever they stand.
+* A rolling hash covers every five lines in a row. The smallest in every window of ten
+  sets a boundary, and the five lines that begin there are a chunk. Two texts that
+  share 50 words in a row share a chunk there.
+* Chunks with equal hashes are compared byte by byte with the first of them, and the
+  match grows in both directions as far as the bytes agree. That first one stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,83 +25,121 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from piiveil.llm.groups import marked, numbered, stored
 from piiveil.llm.shingle_dedup import STAGE_SIMILARITY_PERCENT, near_duplicate_documents
-from piiveil.llm.text_spans import SPACE, Texts, run_hashes, runs, span_hashes, text_slices
+from piiveil.llm.text_spans import SPACE, Texts, mix, run_hashes, runs, span_hashes, text_slices
 
 MIN_WORDS = 15
-SURE_WORDS = 50
-WINDOW = SURE_WORDS - MIN_WORDS + 1
-
-
-def _anchors_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word and hash of every anchor. A text too short for a whole
-    window has one anchor, and one of fewer than ``MIN_WORDS`` words has none."""
-    start, end, owner = runs(texts, ~SPACE[texts.data])
-    hashed = run_hashes(span_hashes(texts.data, start, end, lower=False), MIN_WORDS)
-    first = np.searchsorted(owner, np.arange(len(texts.starts) + 1))
-    count = np.diff(first) - MIN_WORDS + 1
-    # The upper half orders the runs, the lower half is the place; of equal runs the last one wins.
+LINE_WORDS = 3
+CHUNK_LINES = 5
+WINDOW_LINES = 10
+# Two texts that agree further than this before or after the beginning of a chunk share another one there.
+WORDS_BEFORE = LINE_WORDS * (WINDOW_LINES + 2)
+WORDS_AFTER = LINE_WORDS * (WINDOW_LINES + CHUNK_LINES + 1)
+_LINE_BREAK = 0x0A
+_PLACE_IN_LINE = mix(np.arange(1, LINE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _smallest(values: np.ndarray, owner: np.ndarray, first: np.ndarray, count: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest value of every ``window`` neighbours in a text. Text i has
+    ``count[i]`` values from place ``first[i]`` on; if they don't fill a window, the
+    smallest of them counts. ``owner`` is the text of each place."""
+    # The upper half orders the values, the lower half is the place; of equal values the last one wins.
     low = np.uint64(0xFFFFFFFF)
-    least = (hashed & ~low) | (low - np.arange(len(hashed), dtype=np.uint64))
-    short = np.flatnonzero((count > 0) & (count < WINDOW))
+    least = (values & ~low) | (low - np.arange(len(values), dtype=np.uint64))
+    short = np.flatnonzero((count > 0) & (count < window))
     bounds = np.stack([first[short], first[short] + count[short]], axis=1).ravel()
     chosen = [np.minimum.reduceat(np.append(least, low), bounds)[::2] if len(short) else least[:0]]
     width = 1
-    while width < WINDOW and len(least) > 0:
-        step = min(width, WINDOW - width)
+    while width < window and len(least) > 0:
+        step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     begin = np.arange(len(least))
-    chosen.append(least[begin + WINDOW + MIN_WORDS - 1 <= first[owner[begin] + 1]])
-    place = np.unique((low - (np.concatenate(chosen) & low)).astype(np.int64))
-    return owner[place], place - first[owner[place]], hashed[place]
+    text = owner[begin]
+    chosen.append(least[(begin >= first[text]) & (begin + window <= (first + count)[text])])
+    return np.unique((low - (np.concatenate(chosen) & low)).astype(np.int64))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first byte and hash of every chunk. A text too short for a whole window
+    has one chunk, and one of fewer than ``CHUNK_LINES`` lines has none."""
+    start, end, owner = runs(texts, ~SPACE[texts.data])
+    if not len(start):
+        return start, start, np.zeros(0, np.uint64)
+    words = span_hashes(texts.data, start, end, lower=False)
+    first = np.searchsorted(owner, np.arange(len(texts.starts) + 1))
+    count = np.diff(first)
+
+    breaks = np.searchsorted(np.flatnonzero(texts.data == _LINE_BREAK), start)
+    gaps = np.zeros(len(words), np.uint64)
+    gaps[1:] = mix(words[:-1] * _PLACE_IN_LINE[0] + words[1:]) >> np.uint64(1)
+    gaps[1:] |= (breaks[1:] == breaks[:-1]).astype(np.uint64) << np.uint64(63)
+    cuts = _smallest(gaps, owner, first[:-1] + 1, count - 1, LINE_WORDS)
+    begins = np.zeros(len(words), bool)
+    begins[cuts] = True
+    begins[first[:-1][count > 0]] = True
+    line = np.flatnonzero(begins)
+    place = np.arange(len(words)) - line[np.cumsum(begins) - 1]
+    hashed = run_hashes(mix(np.add.reduceat(words * _PLACE_IN_LINE[place], line)), CHUNK_LINES)
+
+    first_line = np.searchsorted(line, first)
+    chunk = _smallest(hashed, owner[line], first_line[:-1], np.diff(first_line) - CHUNK_LINES + 1, WINDOW_LINES)
+    text = owner[line[chunk]]
+    return text, start[line[chunk]] - texts.starts[text], hashed[chunk]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch["_text"]):
-            owner, at, hashed = _anchors_of(texts)
+            owner, at, hashed = _chunks_of(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch["_id"].take(pa.array(owner + texts.first)), pa.array(at.astype(np.int32)),
-                 pa.array(hashed.view(np.int64))], names=["_id", "at", "anchor"])
+                 pa.array(hashed.view(np.int64))], names=["_id", "at", "chunk"])
+
+
+def _words(text: bytes) -> tuple[list[int], list[int]]:
+    """First byte of every word, and the byte after it."""
+    inside = np.concatenate(([False], ~SPACE[np.frombuffer(text, np.uint8)], [False]))
+    return np.flatnonzero(inside[1:] & ~inside[:-1]).tolist(), np.flatnonzero(inside[:-1] & ~inside[1:]).tolist()
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the wanted anchors of each text, with those around them that a
-    match can grow over before it meets another anchor."""
+    """The bytes before and after the beginning of each wanted chunk, as far as a match
+    can grow before it meets another chunk."""
     for batch in batches:
         found = []
         for i, (text, wanted) in enumerate(zip(batch["_text"].cast(pa.binary()).to_pylist(), batch["wanted"].to_pylist())):
-            words = text.split()
-            found += [(w["anchor"], i, w["at"],
-                       b" ".join(words[max(0, w["at"] - WINDOW):w["at"] + MIN_WORDS + WINDOW])) for w in wanted]
-        anchor, row, at, content = zip(*found) if found else [()] * 4
-        rows = pa.array(row, pa.int64())
+            begins = _words(text)[0]
+            for w in wanted:
+                k = bisect_left(begins, w["at"])
+                stop = begins[k + WORDS_AFTER] if k + WORDS_AFTER < len(begins) else len(text)
+                found.append((w["chunk"], i, text[begins[max(0, k - WORDS_BEFORE)]:w["at"]], text[w["at"]:stop]))
+        chunk, row, before, after = zip(*found) if found else [()] * 4
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor, pa.int64()), batch["_id"].take(rows), batch["group"].take(rows), pa.array(at, pa.int32()),
-             pa.array(content, pa.binary())],
-            names=["anchor", "source", "source_group", "source_at", "content"])
-
-
-def _matches(own: int, words: list[bytes], repeats: list[tuple]) -> Iterator[tuple[int, int]]:
-    """First and last word of each confirmed match, grown as far as the words agree.
-    Inside one text, a match never grows into its source."""
-    reached: dict[int, int] = {}
-    for a, source, source_at, content in sorted(repeats):
-        there, k, b = content.split(), min(source_at, WINDOW), a + MIN_WORDS
-        least = source_at + MIN_WORDS if source == own else 0
-        if a < least or words[a:b] != there[k:k + MIN_WORDS]:
-            continue
-        end = k + MIN_WORDS
-        if words[b:b + len(there) - end] == there[end:]:
-            b += len(there) - end
-        else:
-            while b < len(words) and end < len(there) and words[b] == there[end]:
-                b, end = b + 1, end + 1
-        least = max(least, reached.get(source, 0))
-        while a > least and k > 0 and words[a - 1] == there[k - 1]:
-            a, k = a - 1, k - 1
-        reached[source] = max(b, reached.get(source, 0))
-        yield a, b
+            [pa.array(chunk, pa.int64()), batch["group"].take(pa.array(row, pa.int64())),
+             pa.array(before, pa.binary()), pa.array(after, pa.binary())],
+            names=["chunk", "source_group", "before", "after"])
+
+
+def _agreeing(a: bytes, b: bytes, order: str) -> int:
+    """Number of equal bytes from the beginning (``big``) or the end (``little``) of two
+    equally long strings."""
+    differing = int.from_bytes(a, order) ^ int.from_bytes(b, order)
+    return len(a) - (differing.bit_length() + 7) // 8
+
+
+def _matches(text: bytes, begins: list[int], ends: list[int], repeats: list[tuple]) -> Iterator[tuple[int, int]]:
+    """First word and the word after each confirmed match, grown as far as whole words agree."""
+    for at, before, after in repeats:
+        n = min(at, len(before))
+        left = _agreeing(text[at - n:at], before[len(before) - n:], "little")
+        n = min(len(text) - at, len(after))
+        right = _agreeing(text[at:at + n], after[:n], "big")
+        # Where the first copy goes on within a word, that word differs.
+        cut_left = left < len(before) and not SPACE[before[-left - 1]]
+        cut_right = right < len(after) and not SPACE[after[right]]
+        a, b = bisect_left(begins, at - left + cut_left), bisect_right(ends, at + right - cut_right)
+        if b - a >= MIN_WORDS:
+            yield a, b
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,18 +152,17 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _repeated_spans(own: int, text: bytes, repeats: list[tuple]) -> list[tuple[int, int]]:
+def _repeated_spans(text: bytes, repeats: list[tuple]) -> list[tuple[int, int]]:
     """Byte spans of ``text`` whose words stand earlier, each up to the next word."""
-    inside = ~SPACE[np.frombuffer(text, np.uint8)]
-    begins = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])))
-    start = [0, *begins[1:].tolist(), len(text)]
-    return [(start[a], start[b]) for a, b in _merged(list(_matches(own, text.split(), repeats)))]
+    begins, ends = _words(text)
+    start = [0, *begins[1:], len(text)]
+    return [(start[a], start[b]) for a, b in _merged(list(_matches(text, begins, ends, repeats)))]
 
 
 def _clean(text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeats, own = batch["_repeats"], batch["_repeated_in"]
+            repeats = batch["_repeats"]
             changed = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
             place = batch.schema.get_field_index(text_column)
             removed: list[list] = [[] for _ in range(batch.num_rows)]
@@ -130,26 +173,26 @@ def _clean(text_column: str):
                 bounds = np.concatenate(([0], np.cumsum(repeats.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
                 for i in changed.tolist():
                     text = texts[i].as_py()
-                    spans = _repeated_spans(own[i].as_py(), text, fields[bounds[i]:bounds[i + 1]])
+                    spans = _repeated_spans(text, fields[bounds[i]:bounds[i + 1]])
                     removed[i] = [{"start": a, "end": b} for a, b in spans]
                     for a, b in reversed(spans):
                         text = text[:a] + text[b:]
                     texts[i] = text
                 column = pa.array(texts, pa.binary()).cast(pa.string())
-            arrays = [column if k == place else batch.column(k) for k in range(batch.num_columns - 2)]
+            arrays = [column if k == place else batch.column(k) for k in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(
                 [*arrays, pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=[*batch.schema.names[:-2], "_removed"])
+                names=[*batch.schema.names[:-1], "_removed"])
     return run
 
 
 def remove_repeated_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Remove every passage of at least 50 words that stands earlier in the corpus, in
-    the order the table is read. White space between words may differ. Of shorter
-    passages, those of 15 words or more go where an anchor lies in them.
+    the order the table is read, byte for byte the same. Of shorter passages, those of
+    15 words or more go where a whole chunk lies in them.
 
-    A match grows along the first text that holds its anchor. Where only a later text
-    agrees further, up to 35 words between or beside anchors can stay.
+    A match grows along the first text that holds its chunk. Where only a later text
+    agrees further, fewer than 50 words beside the outermost chunks can stay.
 
     Returns all rows and columns with the shortened text, and ``_removed``: the
     spans taken out, as byte offsets in the old UTF-8 text.
@@ -167,25 +210,25 @@ def _without_repeats(rows: DataFrame, text_column: str, groups: DataFrame) -> Da
     ``groups`` holds the ``group`` of rows that are copies of each other, by ``_id``. What
     stands first in a row's own group is no repeat there."""
     texts = rows.select(F.col("_row_number").alias("_id"), F.col(text_column).alias("_text"))
-    anchors = stored(texts.mapInArrow(_anchors, "_id long, at int, anchor long").withColumn(
+    chunks = stored(texts.mapInArrow(_chunks, "_id long, at int, chunk long").withColumn(
         "place", F.monotonically_increasing_id()))
-    several = stored(anchors.groupBy("anchor").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(
+    several = stored(chunks.groupBy("chunk").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(
         "n > 1").drop("n"))
-    repeated = stored(marked(anchors, "anchor", several, "_again").where("_again").drop("_again").join(several, "anchor"))
+    repeated = stored(marked(chunks, "chunk", several, "_again").where("_again").drop("_again").join(several, "chunk"))
 
     wanted = repeated.where("place = first").groupBy("_id").agg(
-        F.collect_list(F.struct("anchor", "at")).alias("wanted")).join(groups, "_id", "left")
+        F.collect_list(F.struct("chunk", "at")).alias("wanted")).join(groups, "_id", "left")
     firsts = repeated.where("place = first").select("_id")
     contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select(
         "_id", "_text", "wanted", "group").mapInArrow(
-        _contents, "anchor long, source long, source_group long, source_at int, content binary")
+        _contents, "chunk long, source_group long, before binary, after binary")
     later = repeated.where("place != first").join(groups, "_id", "left")
-    repeats = later.join(contents, "anchor").where("group is null or source_group is null or group != source_group").groupBy(
+    repeats = later.join(contents, "chunk").where("group is null or source_group is null or group != source_group").groupBy(
         F.col("_id").alias("_repeated_in")).agg(
-        F.collect_list(F.struct("at", "source", "source_at", "content")).alias("_repeats"))
+        F.collect_list(F.struct("at", "before", "after")).alias("_repeats"))
     split = marked(rows, "_row_number", later.select(F.col("_id").alias("_row_number")), "_changes")
     joined = split.where("_changes").drop("_changes").join(
-        repeats, F.col("_row_number") == F.col("_repeated_in"), "left").drop("_row_number")
+        repeats, F.col("_row_number") == F.col("_repeated_in"), "left").drop("_row_number", "_repeated_in")
     span = StructType().add("start", IntegerType()).add("end", IntegerType())
     kept = [f for f in rows.schema.fields if f.name != "_row_number"]
     schema = StructType(kept + [StructField("_removed", ArrayType(span))])

@@ -51,6 +51,33 @@ def test_passages_of_fifty_words_go_with_and_without_line_ends(spark):
     assert [found[40 + i].text.split() for i in range(40)] == [f"{a} {b}".split() for a, b in own]
 
 
+def test_no_passage_of_fifty_words_stands_twice(spark):
+    rng = random.Random(12)
+    pool = [made_up_line(rng) for _ in range(400)]
+    texts = []
+    for _ in range(120):
+        lines = []
+        while len(lines) < 40:
+            # Stretches of all lengths from a common pool, between lines of the text's own.
+            k = rng.randrange(len(pool))
+            lines += pool[k:k + rng.randint(1, 25)] + [made_up_line(rng) for _ in range(rng.randint(1, 4))]
+        texts.append("".join(line + rng.choice(" \n") for line in lines[:-1]) + lines[-1])
+    found = run(spark, [t.replace("\n", " ") if i % 3 else t for i, t in enumerate(texts)])
+    seen = set()
+    for i in range(len(texts)):
+        old, kept, at = found[i]["_removed"], [], 0
+        whole = (texts[i].replace("\n", " ") if i % 3 else texts[i]).encode()
+        for span in [*old, {"start": len(whole), "end": len(whole)}]:
+            kept.append(whole[at:span["start"]])
+            at = span["end"]
+        mine = set()
+        for part in kept:
+            words = part.decode().replace("\n", "\n ").split(" ")
+            mine |= {" ".join(words[k:k + 50]) for k in range(len(words) - 49)}
+        assert not mine & seen
+        seen |= mine
+
+
 def test_copies_short_repeats_and_odd_texts(spark):
     rng = random.Random(6)
     long = "\n".join(made_up_line(rng) for _ in range(30))
