@@ -8,8 +8,9 @@ Texts are cut into short lines, and the hashes of the lines into chunks:
 * A rolling hash covers every five lines in a row. The smallest in every window of ten
   sets a boundary, and the five lines that begin there are a chunk. Two texts that
   share 50 words in a row share a chunk there.
-* Chunks with equal hashes are compared byte by byte with the first of them, and the
-  match grows in both directions as far as the bytes agree. That first one stays.
+* Of chunks with equal hashes, the first one stays. Chunks that two texts share in the same
+  order are compared as one piece, byte by byte, with the text around them. So a match
+  grows in both directions as far as whole words agree.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ WINDOW_LINES = 10
 # Two texts that agree further than this before or after the beginning of a chunk share another one there.
 WORDS_BEFORE = LINE_WORDS * (WINDOW_LINES + 2)
 WORDS_AFTER = LINE_WORDS * (WINDOW_LINES + CHUNK_LINES + 1)
+PIECES_AT_ONCE = 100
 _LINE_BREAK = 0x0A
 _PLACE_IN_LINE = mix(np.arange(1, LINE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -103,43 +105,39 @@ def _words(text: bytes) -> tuple[list[int], list[int]]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes before and after the beginning of each wanted chunk, as far as a match
-    can grow before it meets another chunk."""
+    """The bytes of each wanted piece of a text: from its first to its last chunk, and
+    as far around them as a match can grow before it meets another chunk."""
     for batch in batches:
-        found = []
-        for i, (text, wanted) in enumerate(zip(batch["_text"].cast(pa.binary()).to_pylist(), batch["wanted"].to_pylist())):
-            begins = _words(text)[0]
-            for w in wanted:
-                k = bisect_left(begins, w["at"])
-                stop = begins[k + WORDS_AFTER] if k + WORDS_AFTER < len(begins) else len(text)
-                found.append((w["chunk"], i, text[begins[max(0, k - WORDS_BEFORE)]:w["at"]], text[w["at"]:stop]))
-        chunk, row, before, after = zip(*found) if found else [()] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(chunk, pa.int64()), batch["group"].take(pa.array(row, pa.int64())),
-             pa.array(before, pa.binary()), pa.array(after, pa.binary())],
-            names=["chunk", "source_group", "before", "after"])
-
-
-def _agreeing(a: bytes, b: bytes, order: str) -> int:
-    """Number of equal bytes from the beginning (``big``) or the end (``little``) of two
-    equally long strings."""
-    differing = int.from_bytes(a, order) ^ int.from_bytes(b, order)
-    return len(a) - (differing.bit_length() + 7) // 8
+        for row, text, wanted in zip(batch["_id"].to_pylist(), batch["_text"].cast(pa.binary()).to_pylist(),
+                                     batch["wanted"].to_pylist()):
+            begins = [*_words(text)[0], len(text)]
+            for at in range(0, len(wanted), PIECES_AT_ONCE):
+                found = wanted[at:at + PIECES_AT_ONCE]
+                low, high = [w["low"] for w in found], [w["high"] for w in found]
+                first = [begins[max(0, bisect_left(begins, k) - WORDS_BEFORE)] for k in low]
+                last = [begins[min(len(begins) - 1, bisect_left(begins, k) + WORDS_AFTER)] for k in high]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row] * len(found), pa.int64()), pa.array(low, pa.int32()), pa.array(high, pa.int32()),
+                     pa.array(first, pa.int32()), pa.array([text[a:b] for a, b in zip(first, last)], pa.binary())],
+                    names=["source", "low", "high", "begin", "content"])
 
 
 def _matches(text: bytes, begins: list[int], ends: list[int], repeats: list[tuple]) -> Iterator[tuple[int, int]]:
-    """First word and the word after each confirmed match, grown as far as whole words agree."""
-    for at, before, after in repeats:
-        n = min(at, len(before))
-        left = _agreeing(text[at - n:at], before[len(before) - n:], "little")
-        n = min(len(text) - at, len(after))
-        right = _agreeing(text[at:at + n], after[:n], "big")
-        # Where the first copy goes on within a word, that word differs.
-        cut_left = left < len(before) and not SPACE[before[-left - 1]]
-        cut_right = right < len(after) and not SPACE[after[right]]
-        a, b = bisect_left(begins, at - left + cut_left), bisect_right(ends, at + right - cut_right)
-        if b - a >= MIN_WORDS:
-            yield a, b
+    """First word and the word after each stretch of whole words that agrees byte by
+    byte with an earlier text, whose ``content`` lies over this text from ``at`` on."""
+    for at, content in repeats:
+        content, at = content[max(0, -at):], max(0, at)
+        size = min(len(text) - at, len(content))
+        differing = np.frombuffer(text, np.uint8, size, at) != np.frombuffer(content, np.uint8, size)
+        bounds = np.concatenate(([-1], np.flatnonzero(differing), [size]))
+        for k in np.flatnonzero(np.diff(bounds) >= 2 * MIN_WORDS).tolist():
+            first, last = int(bounds[k]) + 1, int(bounds[k + 1])
+            # Where the earlier text has a longer word at an end, that word differs.
+            cut_first = first > 0 and not SPACE[content[first - 1]]
+            cut_last = last < len(content) and not SPACE[content[last]]
+            a, b = bisect_left(begins, at + first + cut_first), bisect_right(ends, at + last - cut_last)
+            if b - a >= MIN_WORDS:
+                yield a, b
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -216,17 +214,21 @@ def _without_repeats(rows: DataFrame, text_column: str, groups: DataFrame) -> Da
         "n > 1").drop("n"))
     repeated = stored(marked(chunks, "chunk", several, "_again").where("_again").drop("_again").join(several, "chunk"))
 
-    wanted = repeated.where("place = first").groupBy("_id").agg(
-        F.collect_list(F.struct("chunk", "at")).alias("wanted")).join(groups, "_id", "left")
-    firsts = repeated.where("place = first").select("_id")
-    contents = marked(texts, "_id", firsts, "_holds").where("_holds").join(wanted, "_id").select(
-        "_id", "_text", "wanted", "group").mapInArrow(
-        _contents, "chunk long, source_group long, before binary, after binary")
-    later = repeated.where("place != first").join(groups, "_id", "left")
-    repeats = later.join(contents, "chunk").where("group is null or source_group is null or group != source_group").groupBy(
-        F.col("_id").alias("_repeated_in")).agg(
-        F.collect_list(F.struct("at", "before", "after")).alias("_repeats"))
-    split = marked(rows, "_row_number", later.select(F.col("_id").alias("_row_number")), "_changes")
+    firsts = repeated.where("place = first").join(groups, "_id", "left").select(
+        "chunk", F.col("_id").alias("source"), F.col("at").alias("source_at"), F.col("group").alias("source_group"))
+    later = repeated.where("place != first").join(groups, "_id", "left").join(firsts, "chunk")
+    pieces = stored(later.where("group is null or source_group is null or group != source_group").groupBy(
+        "_id", "source", (F.col("at") - F.col("source_at")).alias("shift")).agg(
+        F.min("source_at").alias("low"), F.max("source_at").alias("high")))
+
+    wanted = pieces.select(F.col("source").alias("_id"), "low", "high").distinct().groupBy("_id").agg(
+        F.collect_list(F.struct("low", "high")).alias("wanted"))
+    sources = pieces.select(F.col("source").alias("_id"))
+    contents = marked(texts, "_id", sources, "_holds").where("_holds").join(wanted, "_id").select(
+        "_id", "_text", "wanted").mapInArrow(_contents, "source long, low int, high int, begin int, content binary")
+    repeats = pieces.join(contents, ["source", "low", "high"]).groupBy(F.col("_id").alias("_repeated_in")).agg(
+        F.collect_list(F.struct((F.col("begin") + F.col("shift")).alias("at"), "content")).alias("_repeats"))
+    split = marked(rows, "_row_number", pieces.select(F.col("_id").alias("_row_number")), "_changes")
     joined = split.where("_changes").drop("_changes").join(
         repeats, F.col("_row_number") == F.col("_repeated_in"), "left").drop("_row_number", "_repeated_in")
     span = StructType().add("start", IntegerType()).add("end", IntegerType())
