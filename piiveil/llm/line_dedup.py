@@ -35,7 +35,9 @@ WINDOW_LINES = 10
 # Two texts that agree further than this before or after the beginning of a chunk share another one there.
 WORDS_BEFORE = LINE_WORDS * (WINDOW_LINES + 2)
 WORDS_AFTER = LINE_WORDS * (WINDOW_LINES + CHUNK_LINES + 1)
+# Long texts and their repeats pass through a task in small parts, to keep its memory low.
 PIECES_AT_ONCE = 100
+ROWS_AT_ONCE = 500
 _LINE_BREAK = 0x0A
 _PLACE_IN_LINE = mix(np.arange(1, LINE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -108,8 +110,8 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each wanted piece of a text: from its first to its last chunk, and
     as far around them as a match can grow before it meets another chunk."""
     for batch in batches:
-        for row, text, wanted in zip(batch["_id"].to_pylist(), batch["_text"].cast(pa.binary()).to_pylist(),
-                                     batch["wanted"].to_pylist()):
+        for row, text, wanted in zip(batch["_id"], batch["_text"].cast(pa.binary()), batch["wanted"]):
+            row, text, wanted = row.as_py(), text.as_py(), wanted.as_py()
             begins = [*_words(text)[0], len(text)]
             for at in range(0, len(wanted), PIECES_AT_ONCE):
                 found = wanted[at:at + PIECES_AT_ONCE]
@@ -159,7 +161,7 @@ def _repeated_spans(text: bytes, repeats: list[tuple]) -> list[tuple[int, int]]:
 
 def _clean(text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             repeats = batch["_repeats"]
             changed = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
             place = batch.schema.get_field_index(text_column)
