@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -35,6 +35,8 @@ WINDOW_LINES = 10
 # Two texts that agree further than this before or after the beginning of a chunk share another one there.
 WORDS_BEFORE = LINE_WORDS * (WINDOW_LINES + 2)
 WORDS_AFTER = LINE_WORDS * (WINDOW_LINES + CHUNK_LINES + 1)
+# Chunks further apart than this many bytes are compared in pieces of their own.
+PIECE_GAP = 500
 # Long texts and their repeats pass through a task in small parts, to keep its memory low.
 PIECES_AT_ONCE = 100
 ROWS_AT_ONCE = 500
@@ -126,8 +128,8 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _matches(text: bytes, begins: list[int], ends: list[int], repeats: list[tuple]) -> Iterator[tuple[int, int]]:
     """First word and the word after each stretch of whole words that agrees byte by
-    byte with an earlier text, whose ``content`` lies over this text from ``at`` on."""
-    for at, content in repeats:
+    byte with an earlier one, whose ``content`` is laid over this text at each shift."""
+    for at, content in ((begin + shift, content) for begin, shifts, content in repeats for shift in shifts):
         content, at = content[max(0, -at):], max(0, at)
         size = min(len(text) - at, len(content))
         differing = np.frombuffer(text, np.uint8, size, at) != np.frombuffer(content, np.uint8, size)
@@ -219,9 +221,14 @@ def _without_repeats(rows: DataFrame, text_column: str, groups: DataFrame) -> Da
     firsts = repeated.where("place = first").join(groups, "_id", "left").select(
         "chunk", F.col("_id").alias("source"), F.col("at").alias("source_at"), F.col("group").alias("source_group"))
     later = repeated.where("place != first").join(groups, "_id", "left").join(firsts, "chunk")
-    pieces = stored(later.where("group is null or source_group is null or group != source_group").groupBy(
-        "_id", "source", (F.col("at") - F.col("source_at")).alias("shift")).agg(
-        F.min("source_at").alias("low"), F.max("source_at").alias("high")))
+    shifted = later.where("group is null or source_group is null or group != source_group").select(
+        "_id", "source", "source_at", (F.col("at") - F.col("source_at")).alias("shift"))
+    in_order = Window.partitionBy("_id", "source", "shift").orderBy("source_at")
+    far = F.col("source_at") - F.lag("source_at").over(in_order) > PIECE_GAP
+    pieces = stored(shifted.withColumn("far", F.coalesce(far.cast("int"), F.lit(0))).withColumn(
+        "piece", F.sum("far").over(in_order)).groupBy("_id", "source", "shift", "piece").agg(
+        F.min("source_at").alias("low"), F.max("source_at").alias("high")).groupBy("_id", "source", "low", "high").agg(
+        F.collect_list("shift").alias("shifts")))
 
     wanted = pieces.select(F.col("source").alias("_id"), "low", "high").distinct().groupBy("_id").agg(
         F.collect_list(F.struct("low", "high")).alias("wanted"))
@@ -229,7 +236,7 @@ def _without_repeats(rows: DataFrame, text_column: str, groups: DataFrame) -> Da
     contents = marked(texts, "_id", sources, "_holds").where("_holds").join(wanted, "_id").select(
         "_id", "_text", "wanted").mapInArrow(_contents, "source long, low int, high int, begin int, content binary")
     repeats = pieces.join(contents, ["source", "low", "high"]).groupBy(F.col("_id").alias("_repeated_in")).agg(
-        F.collect_list(F.struct((F.col("begin") + F.col("shift")).alias("at"), "content")).alias("_repeats"))
+        F.collect_list(F.struct("begin", "shifts", "content")).alias("_repeats"))
     split = marked(rows, "_row_number", pieces.select(F.col("_id").alias("_row_number")), "_changes")
     joined = split.where("_changes").drop("_changes").join(
         repeats, F.col("_row_number") == F.col("_repeated_in"), "left").drop("_row_number", "_repeated_in")
