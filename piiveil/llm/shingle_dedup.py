@@ -6,6 +6,8 @@ documents into loose clusters. Inside a cluster the sketch of each union
 estimates the similarity, and the full shingle sets confirm every link. Documents
 with equal sets are folded into one first, and large clusters are compared in
 tiles, so a group of any size is spread over tasks and pairs are never written.
+Tables with a row per document or group are joined by sorting and never broadcast, so
+the driver holds none of them.
 """
 
 from __future__ import annotations
@@ -146,24 +148,24 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     filled = described.where("n_shingles > 0")
     equal = ["n_shingles", "same", "same_too"]
     classes = stored(filled.groupBy(*equal).agg(F.min("row").alias("class"), F.min("doc_id").alias("lowest")))
-    first = filled.join(classes.select(F.col("class").alias("row")), "row", "left_semi")
+    first = filled.join(classes.select(F.col("class").alias("row")).hint("merge"), "row", "left_semi")
 
     listed = first.select("row", F.explode("runs").alias("run"))
     heads = listed.groupBy("run").agg(F.min("row").alias("head"), F.count("*").alias("n")).where("n > 1")
-    near = listed.join(heads, "run").where("row != head").select("row", "head").distinct()
+    near = listed.join(heads.hint("merge"), "run").where("row != head").select("row", "head").distinct()
     clusters = stored(connected_components(near, "row", "head").withColumnRenamed("node", "row"))
 
     tiles = tiled(clusters, "component", "row", TILE_DOCUMENTS).select("row", "tile", "side", "pair")
     clustered = marked(texts.select("row", "text"), "row", clusters, "_near").where("_near").drop("_near")
-    links = by_tile(clustered.join(tiles, "row")).mapInArrow(
+    links = by_tile(clustered.join(tiles.hint("merge"), "row")).mapInArrow(
         _links(min_similarity_percent), "row long, other long")
     components = connected_components(links, "row", "other").withColumnRenamed("node", "class")
 
-    smallest = components.join(classes.select("class", "lowest"), "class").groupBy("component").agg(
+    smallest = components.join(classes.select("class", "lowest").hint("merge"), "class").groupBy("component").agg(
         F.min("lowest").alias("smallest"))
-    grouped = classes.join(components.join(smallest, "component"), "class", "left").select(
+    grouped = classes.join(components.join(smallest.hint("merge"), "component").hint("merge"), "class", "left").select(
         *equal, F.when(F.col("component").isNull(), F.col("lowest")).otherwise(F.col("smallest")).alias("component_id"))
-    linked = filled.join(grouped, equal).select("doc_id", "n_shingles", "component_id")
+    linked = filled.join(grouped.hint("merge"), equal).select("doc_id", "n_shingles", "component_id")
     empty = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(empty).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -179,7 +181,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     rows = numbered(docs, "_row_number")
     groups = near_duplicate_documents(rows, "_row_number", min_similarity_percent=STAGE_SIMILARITY_PERCENT)
     members = groups.select(F.col("doc_id").alias("_row_number"), "component_id").join(
-        rows.select("_row_number", F.col("doc_id").alias("id")), "_row_number")
+        rows.select("_row_number", F.col("doc_id").alias("id")).hint("merge"), "_row_number")
     first = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "_row_number")).alias("first")).select("first._row_number")
-    return rows.join(first, "_row_number", "left_semi").select(docs.columns)
+    return rows.join(first.hint("merge"), "_row_number", "left_semi").select(docs.columns)

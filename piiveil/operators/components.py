@@ -6,6 +6,7 @@ and a small star does the same for the smaller neighbours. The number of steps
 grows slowly (about the square of the logarithm of the longest path), the number
 of edges does not grow, and every step is a join and an aggregation. Each step
 is checkpointed to the shared folder, so lost executors cost one step at most.
+Both sides of every join grow with the graph, so none is ever broadcast.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = around.groupBy("u").agg(F.min("v").alias("low")).select(
         F.col("u").alias("v"), F.least("u", "low").alias("low"))
-    return edges.join(lowest, "v").select("u", F.col("low").alias("v")).distinct()
+    return edges.join(lowest.hint("merge"), "v").select("u", F.col("low").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """(u, v) with u > v: u and its smaller neighbours move to the smallest of them."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
-    moved = edges.join(lowest, "u").where(F.col("v") != F.col("low")).select(
+    moved = edges.join(lowest.hint("merge"), "u").where(F.col("v") != F.col("low")).select(
         F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
 
@@ -56,6 +57,6 @@ def connected_components(edges: DataFrame, source: str = "src", target: str = "d
         before, after = after, _state(current)
         release_finished(edges.sparkSession)
     roots = current.select("v").unionByName(known.where("u = v").select("v")).distinct().join(
-        current.select(F.col("u").alias("v")), "v", "left_anti")
+        current.select(F.col("u").alias("v")).hint("merge"), "v", "left_anti")
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select(F.col("v").alias("node"), F.col("v").alias("component")))

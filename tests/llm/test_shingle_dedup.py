@@ -91,3 +91,9 @@ def test_rows_with_one_id_or_none_count_on_their_own(spark):
     found = near_duplicate_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(((r.doc_id or 0, r.component_id or 0, r.kept) for r in found)) == [
         (0, 0, True), (0, 0, True), (0, 7, False), (3, 3, True), (3, 3, True), (5, 3, False), (7, 7, True)]
+
+
+def test_no_table_of_documents_is_broadcast(spark):
+    rows = [(k, f"these six words stand in {k // 2}") for k in range(20)]
+    found = near_duplicate_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
