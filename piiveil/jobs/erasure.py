@@ -10,6 +10,7 @@ from piiveil.jobs import common
 from piiveil.jobs.masking import masked_batch_tables
 from piiveil.operators import erasure as E
 from piiveil.operators.identity_graph import identity_clusters as clusters_of
+from piiveil.operators.identity_graph import pairs_in_clusters
 from piiveil.functions.pii import email_identifier, phone_identifier
 from piiveil.session import new_run_dir
 from piiveil.sources.sinks import write_new
@@ -118,9 +119,11 @@ def erasure_linked_contacts(spark: SparkSession, root: str) -> DataFrame:
         F.concat(F.lit("phone:"), phone_identifier("phone")).alias("n2"))
         .select("contact_id", F.explode(F.array("n1", "n2")).alias("node"))
         .where(F.col("node").isNotNull()))
-    req_c = req_nodes.join(clusters, "node").select("request_id", "cluster").distinct()
-    con_c = con_nodes.join(clusters, "node").select("contact_id", "cluster").distinct()
-    return req_c.join(con_c, "cluster").select("request_id", "contact_id").distinct()
+    nodes = req_nodes.select(F.lit(True).alias("asks"), F.col("request_id").alias("id"), "node").unionByName(
+        con_nodes.select(F.lit(False).alias("asks"), F.col("contact_id").alias("id"), "node"))
+    placed = nodes.join(clusters.hint("merge"), "node").select("asks", "id", "cluster").distinct().checkpoint()
+    return pairs_in_clusters(placed.where("asks").select(F.col("id").alias("request_id"), "cluster"),
+                             placed.where("not asks").select(F.col("id").alias("contact_id"), "cluster"))
 
 
 def erasure_request_sla(spark: SparkSession, root: str, report_date: str = "2027-01-01") -> DataFrame:

@@ -7,7 +7,9 @@ import random
 import pytest
 
 from piiveil.jobs import erasure
+from piiveil.operators import identity_graph
 from piiveil.operators.components import connected_components
+from piiveil.operators.identity_graph import pairs_in_clusters
 from piiveil.sources.database import load_database
 
 
@@ -77,3 +79,28 @@ def test_clusters_match_union_find(spark, sf001):
     want = union_find(pairs, nodes)
     got = {f"{r.kind}:{r.value}": r.cluster for r in erasure.identity_clusters(spark, sf001).collect()}
     assert got == want
+
+
+def test_pairs_in_clusters_come_once(spark):
+    members = [(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "b")]
+    others = [(7, "a"), (7, "b"), (8, "b"), (None, "a"), (9, "c")]
+    got = pairs_in_clusters(spark.createDataFrame(members, "m long, cluster string"),
+                            spark.createDataFrame(others, "o long, cluster string"))
+    want = {(m, o) for m, c in members for o, d in others if c == d}
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+def test_only_shared_identifiers_are_linked(spark, monkeypatch):
+    """Rows that share nothing are clusters without any search for links."""
+    seen = []
+
+    def counted(edges, *ends):
+        seen.append(edges.count())
+        return connected_components(edges, *ends)
+
+    monkeypatch.setattr(identity_graph, "connected_components", counted)
+    rows = [(f"p{k}@example.org", f"+{k}") for k in range(1, 6)] + [("p1@example.org", "+9"), ("none", None)]
+    found = identity_graph.identity_clusters([(spark.createDataFrame(rows, "e string, p string"), "e", "p")]).collect()
+    assert seen == [1]
+    assert {r.value for r in found if r.cluster == "email:p1@example.org"} == {"p1@example.org", "1", "9"}
+    assert len(found) == 11
