@@ -269,7 +269,7 @@ def pii_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
 def column_stats_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per column: rows, NULLs, distinct values and text length range."""
     tables = common.database(spark, root)
-    return P.column_stats(P.long_form(tables), catalog_columns(spark, tables))
+    return P.column_stats(tables, catalog_columns(spark, tables))
 
 
 def column_distinct_estimate(spark: SparkSession, root: str) -> DataFrame:

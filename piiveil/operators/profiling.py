@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 from piiveil.functions.pii import column, has_email, has_phone
 
 LONG_COLUMNS = ("table_name", "column_name", "value")
+COUNTED_ROWS = 50_000
+PARTS_PER_SPLIT = 16
+MOST_PARTS = 200
 
 
 def long_form(tables: Mapping[str, DataFrame],
@@ -172,10 +175,47 @@ def value_counts(long: DataFrame) -> DataFrame:
     return long.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("cnt"))
 
 
-def column_stats(long: DataFrame, columns: DataFrame) -> DataFrame:
+def table_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of :func:`value_counts` for all cells of ``tables``, for tables of any size.
+
+    A task counts the cells of some ten thousand rows at a time and holds no others. The
+    counts are then added up in shuffled parts. There are ``PARTS_PER_SPLIT`` of them for each
+    part in which the tables are read, up to ``MOST_PARTS``: so many are written straight
+    to files, more would be sorted in memory first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches, COUNTED_ROWS):
+            for name in rows.schema.names:
+                values, counts = rows[name].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), values, counts],
+                                                 names=["column_name", "value", "cnt"])
+
+    parts = [df.select([column(c).cast("string").alias(c) for c in df.columns]).mapInArrow(
+        count, "column_name string, value string, cnt long").select(F.lit(name).alias("table_name"), "*")
+        for name, df in tables.items() if df.columns]
+    if not parts:
+        raise ValueError("no columns to profile")
+    splits = sum(df.rdd.getNumPartitions() for df in tables.values())
+    shuffled = min(MOST_PARTS, PARTS_PER_SPLIT * splits)
+    return reduce(DataFrame.unionByName, parts).repartition(shuffled, *LONG_COLUMNS).groupBy(*LONG_COLUMNS).agg(
+        F.sum("cnt").alias("cnt"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches put together into tables of about ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def column_stats(tables: Mapping[str, DataFrame], columns: DataFrame) -> DataFrame:
     """Per catalog column: n_rows, n_nulls, n_distinct (non-NULL, exact) and
     min/max text length of non-NULL values."""
-    vc = value_counts(long)
+    vc = table_value_counts(tables)
     stats = vc.groupBy("table_name", "column_name").agg(
         F.sum("cnt").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("n_nulls"),

@@ -40,3 +40,10 @@ def test_rule_updates_are_equi_joins_with_pushed_filters(spark, sf001):
         assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
     p = plan_of(masking.rule_dry_run_rows(spark, sf001))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,open)" in p
+
+
+def test_cells_are_shuffled_before_they_are_counted_by_value(spark, sf001):
+    """No task that reads a table holds all of its distinct cells."""
+    p = plan_of(discovery.column_stats_profile(spark, sf001))
+    shuffled = p.index("REPARTITION_BY_NUM")
+    assert "value#" not in "".join(re.findall(r"HashAggregate\(keys=\[[^\]]*\]", p[shuffled:]))
