@@ -1,8 +1,8 @@
 """Words, sets of word shingles and characters of whole Arrow text columns.
 
 Everything works on the UTF-8 bytes of many texts at once with numpy, so the
-cost per text is a few array operations. Texts are taken in slices of a few
-megabytes; a longer text forms a slice of its own and is still read whole.
+cost per text is a few array operations. Texts are taken in slices of a quarter of a
+megabyte, as the arrays take many times that; a longer text forms a slice of its own and is still read whole.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
