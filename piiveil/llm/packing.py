@@ -10,11 +10,11 @@ sequences, so what it may leave open at its end hardly counts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,14 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 1 << 15
-REMEMBERED_WORDS = 100_000
-BETWEEN_WORDS = " \0 "
+WORD_SLOTS = 1 << 20
+REMEMBERED_IDS = 1 << 22
+BETWEEN_WORDS = b" \0 "
 
 ASCII_LETTER = np.zeros(256, dtype=bool)
 ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 MARK = np.zeros(256, dtype=bool)
-MARK[[ord(c) for c in ".,;:!?"]] = True
+MARK[[ord(c) for c in string.punctuation if c not in "'|"]] = True
 
 
 def default_tokenizer() -> str:
@@ -40,41 +41,57 @@ def default_tokenizer() -> str:
 
 
 class _Words:
-    """A tokenizer that remembers the ids of the words it met lately, by their hash."""
+    """A tokenizer that remembers the ids of words by their hash. Every hash has one
+    slot in a table of fixed size, and a new word takes the place of the old one."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent: dict[int, bytes] = {}
-        self.older: dict[int, bytes] = {}
         self.between = self._read(BETWEEN_WORDS)
-
-    def _read(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Reading them as one text is faster; the token between
-        them shows where each ends. If a word holds that token too, each is read alone."""
+        self.word = np.zeros(WORD_SLOTS, np.uint64)
+        self.begin = np.zeros(WORD_SLOTS, np.int64)
+        self.size = np.zeros(WORD_SLOTS, np.int64)
+        self.ids = np.zeros(REMEMBERED_IDS, np.uint32)
+        self.used = 0
+
+    def _read(self, text: bytes) -> np.ndarray:
+        read = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(read[0].ids, np.uint32)
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and the number of ids of each. Reading them as one
+        text is faster; the token between them shows where each ends. If a word holds
+        that token too, each is read alone."""
         ids = self._read(BETWEEN_WORDS.join(words))
-        ends = np.flatnonzero(np.isin(ids, self.between)) * 4
+        ends = np.flatnonzero(np.isin(ids, self.between))
         if len(ends) != len(words) - 1:
-            return [self._read(word).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(data)])]
-
-    def ids(self, words: list[int], spell) -> list[bytes]:
-        """Ids of each word as 32-bit numbers; ``spell`` gives the strings of the
-        positions asked for."""
-        if len(self.recent) > REMEMBERED_WORDS:
-            self.recent, self.older = {}, self.recent
-        found = [self.recent.get(word) or self.older.get(word) for word in words]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            for i, ids in zip(missing, self._encode(spell(missing))):
-                found[i] = ids
-        self.recent.update(zip(words, found))
-        return found
+            read = [self._read(word) for word in words]
+            return np.concatenate(read), np.array([len(x) for x in read], np.int64)
+        return np.delete(ids, ends), np.diff(np.concatenate(([-1], ends, [len(ids)]))) - 1
+
+    def places(self, words: np.ndarray, spell: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word begin in ``ids``, and how many they are; ``spell``
+        gives the bytes of the positions asked for."""
+        slot = (words & np.uint64(WORD_SLOTS - 1)).astype(np.int64)
+        begin, size = self.begin[slot], self.size[slot]
+        missing = np.flatnonzero(self.word[slot] != words)
+        if not len(missing):
+            return begin, size
+        new, first, codes = np.unique(words[missing], return_index=True, return_inverse=True)
+        ids, sizes = self._encode(spell(missing[first]))
+        if self.used + len(ids) > len(self.ids):
+            self.word[:], self.used = 0, 0
+            if len(missing) < len(words):
+                return self.places(words, spell)
+            self.ids = np.zeros(max(REMEMBERED_IDS, len(ids)), np.uint32)
+        begins = self.used + np.cumsum(sizes) - sizes
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
+        begin[missing], size[missing] = begins[codes], sizes[codes]
+        slot = slot[missing]
+        self.word[slot], self.begin[slot], self.size[slot] = words[missing], begin[missing], size[missing]
+        return begin, size
 
 
 @lru_cache(maxsize=2)
@@ -84,7 +101,8 @@ def _words(path: str) -> _Words:
 
 def _word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Parts of the texts that no token reaches across: words between ASCII white
-    space, cut again where a punctuation mark follows an ASCII letter."""
+    space, cut again where a punctuation mark follows an ASCII letter. Apostrophes join
+    endings to words, and bars stand inside special tokens, so there is no cut before them."""
     start, end, _ = runs(texts, ~SPACE[texts.data])
     cut = np.flatnonzero(ASCII_LETTER[texts.data[:-1]] & MARK[texts.data[1:]]) + 1
     places = np.zeros((2, len(texts.data) + 1), bool)
@@ -94,27 +112,18 @@ def _word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _token_ids(texts: Texts, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row and the number of ids of each text. Each distinct
-    word is tokenized once."""
+    """Ids of all texts in a row and the number of ids of each text."""
     start, end, owner = _word_spans(texts)
-    codes, words = pd.factorize(span_hashes(texts.data, start, end, lower=False))
-    first = np.zeros(len(words), np.int64)
-    first[codes[::-1]] = np.arange(len(codes))[::-1]
 
-    def spell(which: list[int]) -> list[str]:
+    def spell(which: np.ndarray) -> list[bytes]:
         data = texts.data.tobytes()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(start[first[which]].tolist(), end[first[which]].tolist())]
-
-    ids = _words(path).ids(words.tolist(), spell)
-    sizes = np.array([len(x) for x in ids], np.int64) // 4
-    flat = np.frombuffer(b"".join(ids), np.uint32)
-    begin = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-    if not len(codes):
-        return flat, np.zeros(len(texts.starts), np.int64)
-    lengths = sizes[codes]
-    before = np.concatenate(([0], np.cumsum(lengths)))
-    place = np.repeat(begin[codes] - before[:-1], lengths) + np.arange(before[-1])
-    return flat[place], np.bincount(owner, lengths, len(texts.starts)).astype(np.int64)
+        return [data[a:b] for a, b in zip(start[which].tolist(), end[which].tolist())]
+
+    known = _words(path)
+    begin, sizes = known.places(span_hashes(texts.data, start, end, lower=False), spell)
+    before = np.cumsum(sizes) - sizes
+    place = np.repeat(begin - before, sizes) + np.arange(sizes.sum())
+    return known.ids[place], np.bincount(owner, sizes, len(texts.starts)).astype(np.int64)
 
 
 def _pieces(path: str, capacity: int):

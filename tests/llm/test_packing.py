@@ -4,9 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from piiveil.llm import packing
 from piiveil.llm.packing import best_fit_decreasing, pack_pieces, tokenized_pieces
+from piiveil.llm.text_spans import text_slices
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, offset string"
@@ -35,6 +38,36 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert sum(n for _, n in places) <= 64
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
+def test_known_words_are_not_tokenized_again(monkeypatch):
+    # Made-up words, more than one text ever holds.
+    column = pa.array([" ".join(f"{k:x}" for k in range(i, i + 5000)) for i in range(0, 250_000, 5000)])
+    reader, asked = packing._Words(TOKENIZER), []
+    encode = reader._encode
+    monkeypatch.setattr(packing, "_words", lambda path: reader)
+    monkeypatch.setattr(reader, "_encode", lambda words: asked.append(len(words)) or encode(words))
+
+    def read():
+        asked.clear()
+        return [packing._token_ids(texts, TOKENIZER) for texts in text_slices(column)], sum(asked)
+
+    (first, all_words), (second, again) = read(), read()
+    assert all_words == 250_000 and again < all_words / 4
+    assert all(np.array_equal(a, b) for x, y in zip(first, second) for a, b in zip(x, y))
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
+def test_full_word_memory_starts_anew(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_IDS", 64)
+    monkeypatch.setattr(packing, "WORD_SLOTS", 16)
+    reader = packing._Words(TOKENIZER)
+    monkeypatch.setattr(packing, "_words", lambda path: reader)
+    texts = ["one two three", "four, five's *six* a|b (seven)$8 <|endoftext|>* x_y~", "one two " * 9, " ".join(map(str, range(90))), "", "one two six"]
+    for text in texts * 2:
+        ids, sizes = packing._token_ids(next(text_slices(pa.array([text]))), TOKENIZER)
+        assert ids.tolist() == reader.tokenizer.encode(text, add_special_tokens=False).ids and sizes.tolist() == [len(ids)]
+
+
 def test_best_fit_matches_a_plain_search():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 101, 3000)
