@@ -159,7 +159,7 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     clustered = marked(texts.select("row", "text"), "row", clusters, "_near").where("_near").drop("_near")
     links = by_tile(clustered.join(tiles.hint("merge"), "row")).mapInArrow(
         _links(min_similarity_percent), "row long, other long")
-    components = connected_components(links, "row", "other").withColumnRenamed("node", "class")
+    components = stored(connected_components(links, "row", "other").withColumnRenamed("node", "class"))
 
     smallest = components.join(classes.select("class", "lowest").hint("merge"), "class").groupBy("component").agg(
         F.min("lowest").alias("smallest"))
@@ -179,7 +179,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     """Pipeline stage: of each group of near duplicates, keep one row, that with the
     smallest id. Rows may share an id or have none."""
     rows = numbered(docs, "_row_number")
-    groups = near_duplicate_documents(rows, "_row_number", min_similarity_percent=STAGE_SIMILARITY_PERCENT)
+    groups = stored(near_duplicate_documents(rows, "_row_number", min_similarity_percent=STAGE_SIMILARITY_PERCENT))
     members = groups.select(F.col("doc_id").alias("_row_number"), "component_id").join(
         rows.select("_row_number", F.col("doc_id").alias("id")).hint("merge"), "_row_number")
     first = members.groupBy("component_id").agg(

@@ -19,7 +19,7 @@ from piiveil.session import checkpoint_dir, release_finished
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """(u, v) with u > v: v's larger neighbours move to v's smallest neighbour."""
-    around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    around = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
     lowest = around.groupBy("u").agg(F.min("v").alias("low")).select(
         F.col("u").alias("v"), F.least("u", "low").alias("low"))
     return edges.join(lowest.hint("merge"), "v").select("u", F.col("low").alias("v")).distinct()
@@ -28,9 +28,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """(u, v) with u > v: u and its smaller neighbours move to the smallest of them."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
-    moved = edges.join(lowest.hint("merge"), "u").where(F.col("v") != F.col("low")).select(
-        F.col("v").alias("u"), F.col("low").alias("v"))
-    return moved.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
+    return edges.join(lowest.hint("merge"), "u").select(
+        F.when(F.col("v") == F.col("low"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("low").alias("v")).distinct()
 
 
 def _state(edges: DataFrame) -> tuple:

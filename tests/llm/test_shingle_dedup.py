@@ -97,3 +97,10 @@ def test_no_table_of_documents_is_broadcast(spark):
     rows = [(k, f"these six words stand in {k // 2}") for k in range(20)]
     found = near_duplicate_documents(spark.createDataFrame(rows, "doc_id long, text string"))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_last_step_does_not_search_again(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six seven {i // 2}") for i in range(6)], "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
